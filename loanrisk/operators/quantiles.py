@@ -47,6 +47,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a portfolio total, a set of
+    edges) to every row of ``df`` with a broadcast join."""
+    return (df.withColumn("_j", F.lit(0))
+            .join(F.broadcast(one_row.withColumn("_j", F.lit(0))), "_j", "left").drop("_j"))
+
+
 def running_totals(df: DataFrame, order_col: str, weights: Sequence[str],
                    by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
                    tiebreak: Sequence[str] = ()) -> DataFrame:

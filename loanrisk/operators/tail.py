@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import lgd_multiplier, pd_multiplier
-from .quantiles import exact_quantiles
+from .quantiles import attach_one_row, exact_quantiles
 
 
 def scenario_multipliers(scenarios: DataFrame,
@@ -39,12 +39,6 @@ def portfolio_base(scored: DataFrame, balance: str = "original_upb") -> DataFram
                       F.sum(bal).alias("total_balance"))
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (broadcast)."""
-    return (df.withColumn("_j", F.lit(0))
-            .join(F.broadcast(one_row.withColumn("_j", F.lit(0))), "_j", "left").drop("_j"))
-
-
 def scenario_losses(scenarios: DataFrame, base: DataFrame) -> DataFrame:
     """Portfolio loss = PD multiplier × LGD multiplier × base EL, and its rate.
     Multipliers are applied to the aggregate, so no per-loan caps apply."""

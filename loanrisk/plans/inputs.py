@@ -9,6 +9,7 @@ from ..operators.features import build_loan_table, loan_features
 from ..operators.macro import macro_monthly
 from ..operators.panel import fold_panel
 from ..operators.scoring import rule_based_score
+from ..session import materialize
 from ..sources.tables import read_panel, read_table
 
 
@@ -28,6 +29,8 @@ def loans(spark: SparkSession, data_dir: str, with_macro: bool = False) -> DataF
     return loan_features(fold_panel(panel(spark, data_dir)))
 
 
-def rule_scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan table with rule PD and LGD (``pd_12m``, ``lgd_predicted``)."""
-    return rule_based_score(loans(spark, data_dir))
+def rule_scored_loans(spark: SparkSession, data_dir: str, stored: bool = True) -> DataFrame:
+    """Loan table with rule PD and LGD (``pd_12m``, ``lgd_predicted``),
+    stored once in the checkpoint folder when ``stored``."""
+    out = rule_based_score(loans(spark, data_dir))
+    return materialize(out) if stored else out

@@ -98,3 +98,15 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one loan-level table feeds several branches of a job: the
+    branches read the stored copy instead of recomputing the panel fold,
+    and the lineage is cut, so a lost executor costs a re-read, not a
+    recomputation from raw data.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -52,7 +52,7 @@ def _typed(name: str, dtype, raw: Column) -> Column:
     if t == "date":
         # Exactly six digits MMyyyy; anything else (132005, 12006) is unknown.
         ok = raw.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}$")
-        return F.when(ok, F.try_to_date(raw, F.lit(DATE_FORMAT))).alias(name)
+        return F.when(ok, F.try_to_date(raw, DATE_FORMAT)).alias(name)
     if t == "int":
         # Delinquency months: digits only; 'XX' and other text are unknown.
         return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int")).alias(name)
