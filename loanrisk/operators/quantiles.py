@@ -13,6 +13,8 @@ a continuous column over billions of rows.  The operators here:
    groups × buckets rows.
 
 The result is exact; the approximation only decides where buckets split.
+Groups whose distinct values are few enough (checked first) use Spark's
+exact in-memory ``percentile`` instead, which is one aggregation.
 Small tables in steps 2–3 are joined without a hint, so adaptive execution
 broadcasts them when their measured size is small and shuffles otherwise.
 """
@@ -105,17 +107,36 @@ def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (),
             .groupBy(*by, "_v").agg(F.sum("_w").cast("long").alias("_c")))
 
 
-def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
-                    by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Linearly interpolated quantiles (as numpy's default) per group.
+# Above this many distinct values in a group, quantiles are located with
+# bucketed running counts instead of Spark's in-memory ``percentile``.
+IN_MEMORY_DISTINCT_LIMIT = 200_000
 
-    Returns ``by``…, ``n`` and one column per probability (``names`` or
-    ``q0``, ``q1``, …).  Groups without non-NULL values are absent.
+
+def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequence[float],
+                          by: Sequence[str] = (), names: Sequence[str] | None = None,
+                          buckets: int = DEFAULT_BUCKETS,
+                          in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+    """Interpolated quantiles from a table of (group…, value, count) rows
+    with one row per distinct value.
+
+    When every group has at most ``in_memory_limit`` distinct values (checked
+    with one small aggregation), Spark's exact ``percentile`` with the counts
+    as frequencies is used: its state is one entry per distinct value.
+    Beyond that bound the ranks are located with bucketed running counts.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    counts = value_counts(df, value, by)
-    cum = running_totals(counts, "_v", ["_c"], by, buckets)
+    x = counts.select(*by, F.col(value).cast("double").alias("_v"),
+                      F.col(count).cast("long").alias("_c"))
+    sizes = (x.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")) if by
+             else x.agg(F.count(F.lit(1)).alias("_d")))
+    widest = sizes.agg(F.max("_d")).first()[0] or 0
+    if widest <= in_memory_limit:
+        aggs = [F.sum("_c").cast("long").alias("n"),
+                F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_c")).alias("_q")]
+        out = x.groupBy(*by).agg(*aggs) if by else x.agg(*aggs)
+        out = out.filter(F.col("n") > 0)
+        return out.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    cum = running_totals(x, "_v", ["_c"], by, buckets)
     n = F.col("_c_total")
     aggs = [F.first(n).cast("long").alias("n")]
     for p, name in zip(probs, names):
@@ -132,6 +153,19 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     return out.select(*by, "n", *names)
 
 
+def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
+                    by: Sequence[str] = (), names: Sequence[str] | None = None,
+                    buckets: int = DEFAULT_BUCKETS,
+                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+    """Linearly interpolated quantiles (as numpy's default) per group.
+
+    Returns ``by``…, ``n`` and one column per probability (``names`` or
+    ``q0``, ``q1``, …).  Groups without non-NULL values are absent.
+    """
+    counts = value_counts(df, value, by)
+    return quantiles_from_counts(counts, "_v", "_c", probs, by, names, buckets, in_memory_limit)
+
+
 def exact_median(df: DataFrame, value: str | Column, by: Sequence[str] = (),
                  name: str = "median") -> DataFrame:
     return exact_quantiles(df, value, [0.5], by, [name])
