@@ -70,7 +70,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
                         F.regexp_extract("source_file", VINTAGE_PATTERN, 1)))
 
 
-def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False) -> DataFrame:
     """Typed panel rows from raw lines (``source_file``, ``line``).
 
     One row per distinct line within its vintage; short lines are padded
@@ -92,6 +92,8 @@ def parse_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
             cols.append(F.col("vintage_quarter"))
         else:
             cols.append(_typed(name, dtype, _field(F.col("fields"), LAYOUT[name])))
+    if line_hash:
+        cols.append(F.sha2(F.col("line"), 256).alias("line_sha"))
     return x.select(*cols)
 
 
