@@ -1,6 +1,6 @@
 """Fold the loan-month panel into one row per loan.
 
-The fold is two aggregations joined on ``loan_id``:
+The fold is three aggregations joined on ``loan_id``:
 
 * a wide one over the raw panel for everything that exact repeated rows
   cannot change (earliest known origination fields, worst status, default
@@ -11,9 +11,12 @@ The fold is two aggregations joined on ``loan_id``:
   periods: months observed and the balance on the second-latest period
   (exposure at default).  Copies are combined map-side first; the window
   then sees at most one row per loan and month, a bound set by the
-  calendar, not by the row count.
+  calendar, not by the row count;
+* one over the text codes unpivoted to (loan, field, value), reduced with
+  the value as a grouping key, so that no aggregate holds a string buffer
+  (which would make Spark sort the panel instead of hashing it).
 
-Both sides come out hash-partitioned on ``loan_id``, so the join adds no
+All sides come out hash-partitioned on ``loan_id``, so the joins add no
 exchange.
 """
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions import clip, flag
 from ..sources.tables import (COST_COLUMNS, LOSS_COLUMNS, PROCEEDS_COLUMNS, STATIC_COLUMNS,
-                              STATIC_DOUBLES)
+                              STATIC_DOUBLES, STATIC_STRINGS)
 
 PERIOD = "monthly_reporting_period"
 
@@ -46,9 +49,9 @@ def default_condition(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
 
 def origination_snapshot(panel: DataFrame) -> DataFrame:
     """Per loan, the earliest known value of each of the 22 static fields."""
-    aggs = [_earliest_known(c) for c in STATIC_COLUMNS]
-    aggs.append(F.min("vintage_quarter").alias("origination_quarter"))
-    return panel.groupBy("loan_id").agg(*aggs)
+    nums = panel.groupBy("loan_id").agg(
+        *[_earliest_known(c) for c in STATIC_COLUMNS if c not in STATIC_STRINGS])
+    return nums.join(string_facts(panel), "loan_id", "inner").drop("last_zero_balance_code")
 
 
 def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
@@ -61,9 +64,11 @@ def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRE
 
 
 def _wide_aggregates() -> list[Column]:
-    aggs = [_earliest_known(c) for c in STATIC_COLUMNS]
+    """Numeric and date aggregates only: their buffers are fixed-width, so
+    Spark keeps them in a hash aggregate (string buffers would force a sort
+    of the whole panel)."""
+    aggs = [_earliest_known(c) for c in STATIC_COLUMNS if c not in STATIC_STRINGS]
     aggs += [
-        F.min("vintage_quarter").alias("origination_quarter"),
         F.coalesce(F.max("current_loan_delinquency_status"), F.lit(0)).cast("int")
         .alias("max_delinquency_status"),
         F.max(flag(default_condition())).cast("int").alias("default_flag"),
@@ -79,11 +84,40 @@ def _wide_aggregates() -> list[Column]:
         F.max("loan_age").alias("max_loan_age"),
         F.max(flag(F.col("net_sale_proceeds").isNotNull())).cast("int")
         .alias("has_sale_proceeds"),
-        F.max_by(F.col("zero_balance_code"), F.col(PERIOD)).alias("last_zero_balance_code"),
     ]
     return aggs
 
 
+def string_facts(panel: DataFrame) -> DataFrame:
+    """Per loan: earliest known value of each static code, the vintage and
+    the exit code on the latest row.
+
+    The codes are unpivoted to (loan, field, value) rows and reduced with
+    the value as a grouping key (a hash aggregate that folds repeats
+    map-side), leaving about one row per loan and field; each loan then
+    picks from its short list (one entry per distinct value of a field).
+    """
+    period_days = F.datediff(F.col(PERIOD), F.lit("1970-01-01"))
+    items = [F.struct(F.lit(c).alias("f"), F.col(c).alias("v"), period_days.alias("k"))
+             for c in STATIC_STRINGS]
+    items.append(F.struct(F.lit("origination_quarter").alias("f"),
+                          F.col("vintage_quarter").alias("v"), F.lit(0).alias("k")))
+    items.append(F.struct(F.lit("last_zero_balance_code").alias("f"),
+                          F.col("zero_balance_code").alias("v"), (-period_days).alias("k")))
+    long = (panel.select("loan_id", F.explode(F.array(*items)).alias("x"))
+            .select("loan_id", "x.f", "x.v", "x.k")
+            .filter(F.col("v").isNotNull() | (F.col("f") == "last_zero_balance_code")))
+    reduced = long.groupBy("loan_id", "f", "v").agg(F.min("k").alias("k"))
+    per_loan = reduced.groupBy("loan_id").agg(
+        F.collect_list(F.struct("f", F.struct("k", "v").alias("kv"))).alias("xs"))
+    names = list(STATIC_STRINGS) + ["origination_quarter", "last_zero_balance_code"]
+    def pick(name):
+        entries = F.filter("xs", lambda x: x["f"] == F.lit(name))
+        return F.array_min(F.transform(entries, lambda x: x["kv"]))["v"].alias(name)
+
+    return per_loan.select("loan_id", *[pick(n) for n in names])
+
+
 def period_facts(panel: DataFrame) -> DataFrame:
     """Per loan: distinct months observed and the balance on the
     second-latest distinct period (NULL with a single period)."""
@@ -127,7 +161,7 @@ def fold_panel(panel: DataFrame) -> DataFrame:
     """
     wide = panel.groupBy("loan_id").agg(*_wide_aggregates())
     narrow = period_facts(panel)
-    loans = wide.join(narrow, "loan_id", "inner")
+    loans = wide.join(narrow, "loan_id", "inner").join(string_facts(panel), "loan_id", "inner")
     defaulted = F.col("default_flag") == 1
     loans = loans.withColumn("ead", F.when(defaulted, F.col("ead_candidate")))
     loans = loss_columns(loans)
