@@ -11,6 +11,30 @@ from ..session import fresh_path
 from ..sources import performance as perf
 from ..sources.tables import PANEL_COLUMNS, read_table
 
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# layout check returns; the tests compare the job with it.  Field k of a line
+# is element k + 1 of its split (the line starts with a delimiter).
+_LAYOUT_FIELDS = "\n".join(f"COALESCE(f[{pos + 1}], '') AS {rule}," for rule, pos, _ in perf.LAYOUT_RULES)
+_LAYOUT_OK = {
+    "loan_id_digits": "regexp_full_match(loan_id_digits, '[0-9]{8,}')",
+    "channel_code": "channel_code IN ('R', 'C', 'B')",
+    "property_type_code": "property_type_code IN ('SF', 'CO', 'PU', 'MH', 'CP')",
+    "occupancy_code": "occupancy_code IN ('P', 'S', 'I', 'U')",
+    "purpose_code": "purpose_code IN ('P', 'R', 'C', 'U')",
+    "loan_term_value": "COALESCE(TRY_CAST(loan_term_value AS DOUBLE) IN (120, 180, 240, 360), false)",
+    "fico_range": "fico_range = '' OR COALESCE(TRY_CAST(fico_range AS DOUBLE) BETWEEN 300 AND 850, false)",
+    "ltv_range": "COALESCE(TRY_CAST(ltv_range AS DOUBLE) BETWEEN 1 AND 200, false)",
+    "state_letters": "regexp_full_match(state_letters, '[A-Z]{2}')",
+}
+LAYOUT_VIOLATIONS_SQL = (
+    "WITH fields AS (SELECT " + _LAYOUT_FIELDS.rstrip(",")
+    + " FROM (SELECT string_split(line, '|') AS f FROM perf_lines)) "
+    + " UNION ALL ".join(
+        f"SELECT '{rule}' AS rule, COUNT(*) AS checked, "
+        f"COUNT(*) FILTER (WHERE NOT ({ok})) AS violations, "
+        f"COUNT(*) FILTER (WHERE NOT ({ok})) / COUNT(*) AS share FROM fields"
+        for rule, ok in _LAYOUT_OK.items()))
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "perf_lines")

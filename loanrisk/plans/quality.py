@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config as C
 from ..operators import profile as Pr
 from ..operators.features import FLAG_COLUMNS
 from ..operators.panel import fold_panel, origination_snapshot, realised_lgd
@@ -12,12 +13,94 @@ from ..operators.segments import segment_table
 from ..session import fresh_path
 from ..sources.tables import PANEL_COLUMNS
 from . import inputs
+from .loans import DEFAULT_EXIT_CODES_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL
 
 NUMERIC_PROFILE_COLUMNS = ("borrower_credit_score", "original_ltv", "original_cltv", "dti",
                            "original_interest_rate", "original_upb", "original_loan_term")
 CODE_COLUMNS = ("channel", "occupancy_status", "loan_purpose", "property_type",
                 "first_time_home_buyer")
 
+# Reference SQL (DuckDB, over the stored tables as views) stating what some
+# of these jobs return; the tests compare each job with its statement.
+
+INGEST_SUMMARY_SQL = """
+SELECT vintage_quarter, COUNT(*) AS "rows", COUNT(DISTINCT loan_id) AS loans
+FROM loan_months GROUP BY vintage_quarter
+UNION ALL
+SELECT 'TOTAL', COUNT(*), COUNT(DISTINCT loan_id) FROM loan_months
+"""
+
+MISSING_PROFILE_SQL = (
+    "WITH counts AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS null_count, "
+                         "COUNT(*) AS n FROM loan_months" for c in PANEL_COLUMNS)
+    + ") SELECT column_name, null_count, 100.0 * null_count / n AS null_pct, "
+      "CAST(ROW_NUMBER() OVER (ORDER BY 100.0 * null_count / n DESC, column_name) AS INTEGER)"
+      " AS rank FROM counts")
+
+DEFAULT_RECONCILIATION_SQL = f"""
+WITH per_loan AS (
+    SELECT loan_id,
+           MAX(CASE WHEN current_loan_delinquency_status >= 3 THEN 1 ELSE 0 END) AS by_status,
+           MAX(CASE WHEN zero_balance_code IN {DEFAULT_EXIT_CODES_SQL} THEN 1 ELSE 0 END)
+               AS by_code
+    FROM loan_months GROUP BY loan_id)
+SELECT COUNT(*) AS loans, SUM(by_status) AS by_delinquency, SUM(by_code) AS by_exit_code,
+       SUM(GREATEST(by_status, by_code)) AS by_either,
+       SUM(GREATEST(by_status, by_code)) / COUNT(*) AS default_rate
+FROM per_loan
+"""
+
+TERMINATION_DISTRIBUTION_SQL = """
+WITH latest AS (
+    SELECT loan_id, COALESCE(zero_balance_code, 'ACTIVE') AS code,
+           ROW_NUMBER() OVER (PARTITION BY loan_id ORDER BY monthly_reporting_period DESC) AS r
+    FROM loan_months),
+codes AS (SELECT code FROM latest WHERE r = 1)
+SELECT code, COUNT(*) AS loans, COUNT(*) / (SELECT COUNT(*) FROM codes) AS share
+FROM codes GROUP BY code ORDER BY loans DESC, code LIMIT 10
+"""
+
+def _label_sql(column: str) -> str:
+    labels = C.CODE_LABELS.get(column, {})
+    if not labels:
+        return column
+    arms = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+    return f"CASE {column} {arms} ELSE {column} END"
+
+
+CODE_FREQUENCIES_SQL = (
+    f"WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS code, {_label_sql(c)} AS label, "
+        f"COUNT(*) AS count, COUNT(*) / (SELECT COUNT(*) FROM snapshot) AS share "
+        f"FROM snapshot GROUP BY {c}" for c in CODE_COLUMNS))
+
+BAND_DISTRIBUTION_SQL = (
+    f"WITH bands AS ({RISK_BANDS_FLAGS_SQL}), "
+    "labels AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{b.name}', '{lab}')" for b in C.ALL_BANDS for lab in b.labels)
+    + ") AS t(band_column, band)), counts AS ("
+    + " UNION ALL ".join(f"SELECT '{b.name}' AS band_column, {b.name} AS band, COUNT(*) AS n "
+                         f"FROM bands WHERE {b.name} IS NOT NULL GROUP BY {b.name}"
+                         for b in C.ALL_BANDS)
+    + "), totals AS (SELECT band_column, SUM(n) AS total FROM counts GROUP BY band_column) "
+    "SELECT l.band_column, l.band, COALESCE(c.n, 0) AS count, COALESCE(c.n, 0) / t.total AS share "
+    "FROM labels l LEFT JOIN counts c ON c.band_column = l.band_column AND c.band = l.band "
+    "LEFT JOIN totals t ON t.band_column = l.band_column")
+
+DELINQUENCY_DISTRIBUTION_SQL = """
+SELECT CAST(current_loan_delinquency_status AS INTEGER) AS status,
+       CAST(30 * current_loan_delinquency_status AS INTEGER) AS days_past_due,
+       COUNT(*) AS "rows",
+       COUNT(*) / (SELECT COUNT(*) FROM loan_months) AS share
+FROM loan_months
+WHERE current_loan_delinquency_status IS NOT NULL
+GROUP BY current_loan_delinquency_status
+ORDER BY status LIMIT 10
+"""
+
+
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and share of every panel column, worst first."""

@@ -18,6 +18,25 @@ from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
 from ..session import fresh_path
 from . import inputs
+from .loans import ORIGINATION_SNAPSHOT_SQL
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# exposure schedule returns; the tests compare the job with it.
+EXPOSURE_SCHEDULE_SQL = f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+terms AS (
+    SELECT loan_id, COALESCE(original_upb, 0) AS p,
+           LEAST(GREATEST(COALESCE(original_interest_rate, 6), 0.1), 20) / 1200 AS r,
+           trunc(LEAST(GREATEST(COALESCE(original_loan_term, 360), 12), 480)) AS n
+    FROM snapshot),
+months AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13))
+SELECT loan_id, month,
+       CASE WHEN month >= n THEN 0.0
+            WHEN r = 0 THEN p * (1 - month / n)
+            ELSE GREATEST(p * (pow(1 + r, n) - pow(1 + r, month)) / (pow(1 + r, n) - 1), 0.0)
+       END AS balance
+FROM terms CROSS JOIN months
+"""
 
 
 def _rule_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

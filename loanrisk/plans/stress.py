@@ -18,6 +18,25 @@ from ..session import fresh_path
 from ..sources.tables import read_table
 from . import inputs
 
+# Reference SQL (DuckDB, over the stored tables as views) stating what a job
+# returns; the tests compare the job with its statement.
+
+STRESS_MULTIPLIERS_SQL = """
+WITH steps AS (
+    SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY scenario ORDER BY quarter) AS INTEGER) AS step
+    FROM stress_scenarios),
+base AS (
+    SELECT step AS base_step, unemployment_rate AS base_u, house_price_index AS base_h
+    FROM steps WHERE scenario = 'baseline'),
+last_step AS (SELECT MAX(base_step) AS m FROM base)
+SELECT s.scenario, s.quarter, s.step,
+       1 + 0.25 * GREATEST(s.unemployment_rate - b.base_u, 0)
+         + 0.05 * GREATEST(COALESCE(-s.real_gdp_growth, 0), 0) AS pd_multiplier,
+       1 + 0.015 * GREATEST(-(100 * (s.house_price_index / b.base_h - 1)), 0) AS lgd_multiplier
+FROM steps s CROSS JOIN last_step
+JOIN base b ON b.base_step = LEAST(s.step, last_step.m)
+"""
+
 
 def paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stress_scenarios")

@@ -11,6 +11,47 @@ from ..operators.scoring import rule_based_score
 from ..session import fresh_path
 from ..sources.tables import read_table
 from . import inputs
+from .. import config as C
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what some
+# of these jobs return; the tests compare each job with its statement.
+
+MACRO_MONTHLY_SQL = f"""
+WITH bounds AS (
+    SELECT date_trunc('month', MIN(observation_date)) AS lo,
+           date_trunc('month', MAX(observation_date)) AS hi
+    FROM macro_observations),
+grid AS (
+    SELECT CAST(g.generate_series AS DATE) AS month
+    FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 MONTH) AS g),
+last_in_month AS (
+    SELECT series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month,
+           arg_max(value, observation_date) AS value
+    FROM macro_observations WHERE value IS NOT NULL
+    GROUP BY series_id, date_trunc('month', observation_date)),
+filled AS (
+    SELECT grid.month,
+           {", ".join(f"last_value(m_{c}.value IGNORE NULLS) OVER (ORDER BY grid.month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}" for c in C.MACRO_SERIES)}
+    FROM grid
+    {" ".join(f"LEFT JOIN last_in_month m_{c} ON m_{c}.month = grid.month AND m_{c}.series_id = '{c}'" for c in C.MACRO_SERIES)})
+SELECT *,
+       unemployment_rate - lag(unemployment_rate, 12) OVER (ORDER BY month)
+           AS unemployment_change_12m,
+       100.0 * (hpi_national / NULLIF(lag(hpi_national, 12) OVER (ORDER BY month), 0) - 1)
+           AS hpi_change_12m_pct,
+       100.0 * (gdp / NULLIF(lag(gdp, 4) OVER (ORDER BY month), 0) - 1) AS gdp_growth_pct
+FROM filled
+"""
+
+SCENARIO_MULTIPLIERS_SQL = """
+SELECT scenario_id,
+       LEAST(GREATEST(1 + 0.25 * GREATEST(COALESCE(unemployment_rate - 4.3, 0), 0)
+                        + 0.05 * GREATEST(COALESCE(-gdp_growth_annual, 0), 0), 0.5), 5.0)
+           AS pd_multiplier,
+       LEAST(GREATEST(1 + 0.015 * GREATEST(COALESCE(-(hpi_change_annual - 0), 0), 0), 0.5), 3.0)
+           AS lgd_multiplier
+FROM macro_draws
+"""
 
 
 def macro_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
