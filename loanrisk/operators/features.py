@@ -3,7 +3,7 @@ vintage split, and the assembled loan table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -20,16 +20,15 @@ FLAG_COLUMNS = (
 BAND_COLUMNS = tuple(b.name for b in C.ALL_BANDS)
 
 
-def risk_buckets(loans: DataFrame, specs=C.ALL_BANDS) -> DataFrame:
+def band_columns(specs=C.ALL_BANDS) -> dict[str, Column]:
     """FICO, LTV and DTI bands; right-closed, lowest edge included."""
-    return loans.withColumns({s.name: band(s.column, s) for s in specs})
+    return {s.name: band(s.column, s) for s in specs}
 
 
-def indicator_flags(loans: DataFrame,
-                    refi_no_cashout_codes=C.REFI_NO_CASHOUT_CODES) -> DataFrame:
+def flag_columns(refi_no_cashout_codes=C.REFI_NO_CASHOUT_CODES) -> dict[str, Column]:
     """Fifteen 0/1 flags from codes and missingness; NULL compares as 0."""
     col = F.col
-    return loans.withColumns({
+    return {
         "has_coborrower": flag(col("coborrower_credit_score").isNotNull()),
         "has_mortgage_insurance": flag(col("mortgage_insurance_pct").isNotNull()),
         "dti_missing": flag(col("dti").isNull()),
@@ -45,17 +44,16 @@ def indicator_flags(loans: DataFrame,
         "is_condo": code_is("property_type", "CO"),
         "is_manufactured_housing": code_is("property_type", "MH"),
         "is_multi_unit": flag(col("number_of_units") > 1),
-    })
+    }
 
 
-def interaction_features(loans: DataFrame) -> DataFrame:
+def interaction_columns() -> dict[str, Column]:
     """Credit score times LTV and times DTI (NULL if either is NULL)."""
     fico = F.col("borrower_credit_score")
-    return loans.withColumns({"fico_x_ltv": fico * F.col("original_ltv"),
-                              "fico_x_dti": fico * F.col("dti")})
+    return {"fico_x_ltv": fico * F.col("original_ltv"), "fico_x_dti": fico * F.col("dti")}
 
 
-def vintage_split(loans: DataFrame, years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> DataFrame:
+def split_columns(years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> dict[str, Column]:
     """Origination year and month, and the train/validation/test split.
 
     Years outside the mapping, and unknown dates, go to ``unknown_to``
@@ -63,22 +61,40 @@ def vintage_split(loans: DataFrame, years=None, unknown_to: str = C.UNKNOWN_SPLI
     """
     years = C.SPLIT_BY_YEAR if years is None else years
     y = F.year("origination_date")
-    split = F.lit(unknown_to)
     expr = None
     for yr, name in years.items():
         expr = (F.when(y == yr, F.lit(name)) if expr is None
                 else expr.when(y == yr, F.lit(name)))
-    split = expr.otherwise(F.lit(unknown_to)) if expr is not None else split
-    return loans.withColumns({
-        "origination_year": y.cast("int"),
-        "origination_month": F.month("origination_date").cast("int"),
-        "data_split": split,
-    })
+    split = expr.otherwise(F.lit(unknown_to)) if expr is not None else F.lit(unknown_to)
+    return {"origination_year": y.cast("int"),
+            "origination_month": F.month("origination_date").cast("int"),
+            "data_split": split}
+
+
+def risk_buckets(loans: DataFrame, specs=C.ALL_BANDS) -> DataFrame:
+    return loans.withColumns(band_columns(specs))
+
+
+def indicator_flags(loans: DataFrame,
+                    refi_no_cashout_codes=C.REFI_NO_CASHOUT_CODES) -> DataFrame:
+    return loans.withColumns(flag_columns(refi_no_cashout_codes))
+
+
+def interaction_features(loans: DataFrame) -> DataFrame:
+    return loans.withColumns(interaction_columns())
+
+
+def vintage_split(loans: DataFrame, years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> DataFrame:
+    return loans.withColumns(split_columns(years, unknown_to))
 
 
 def loan_features(loans: DataFrame) -> DataFrame:
-    """Bands, flags, interactions and split on per-loan origination fields."""
-    return vintage_split(interaction_features(indicator_flags(risk_buckets(loans))))
+    """Bands, flags, interactions and split on per-loan origination fields.
+
+    All of them read origination columns only, so they are added in one
+    projection (the plan is analysed once, not once per step)."""
+    return loans.withColumns({**band_columns(), **flag_columns(), **interaction_columns(),
+                              **split_columns()})
 
 
 def build_loan_table(panel: DataFrame, macro: DataFrame | None = None) -> DataFrame:

@@ -26,25 +26,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions import clip, flag
 from ..sources.tables import (COST_COLUMNS, LOSS_COLUMNS, PROCEEDS_COLUMNS, STATIC_COLUMNS,
                               STATIC_DOUBLES, STATIC_STRINGS)
 
 PERIOD = "monthly_reporting_period"
 
+# The aggregates are written as SQL expressions: a fold has about sixty of
+# them, and building each through the Column API costs a round trip to the
+# JVM, which on small inputs took longer than the aggregation itself.
+_EXIT_CODES_SQL = ", ".join(f"'{c}'" for c in C.DEFAULT_EXIT_CODES)
+
+
+def _flag_sql(cond: str) -> str:
+    return f"CAST(COALESCE({cond}, false) AS INT)"
+
+
+def _default_sql(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
+                 codes=C.DEFAULT_EXIT_CODES) -> str:
+    listed = ", ".join(f"'{c}'" for c in codes)
+    return (f"(current_loan_delinquency_status >= {threshold} "
+            f"OR zero_balance_code IN ({listed}))")
+
 
 def _earliest_known(c: str) -> Column:
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(PERIOD))).alias(c)
+    return F.expr(f"min_by({c}, CASE WHEN {c} IS NOT NULL THEN {PERIOD} END) AS {c}")
 
 
 def _latest_known(c: str, alias: str | None = None) -> Column:
-    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(PERIOD))).alias(alias or c)
+    return F.expr(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {PERIOD} END) AS {alias or c}")
 
 
 def default_condition(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
                       codes=C.DEFAULT_EXIT_CODES) -> Column:
-    return ((F.col("current_loan_delinquency_status") >= threshold)
-            | F.col("zero_balance_code").isin(list(codes)))
+    """Row-level default test: status at or past the threshold, or a default
+    exit code (a NULL status or code never triggers it on its own)."""
+    return F.expr(_default_sql(threshold, codes))
 
 
 def origination_snapshot(panel: DataFrame) -> DataFrame:
@@ -58,9 +74,9 @@ def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRE
                    codes=C.DEFAULT_EXIT_CODES) -> DataFrame:
     """Worst delinquency (0 when always unknown) and the ever-defaulted flag."""
     return panel.groupBy("loan_id").agg(
-        F.coalesce(F.max("current_loan_delinquency_status"), F.lit(0)).cast("int")
-        .alias("max_delinquency_status"),
-        F.max(flag(default_condition(threshold, codes))).cast("int").alias("default_flag"))
+        F.expr("CAST(COALESCE(MAX(current_loan_delinquency_status), 0) AS INT) "
+               "AS max_delinquency_status"),
+        F.expr(f"CAST(MAX({_flag_sql(_default_sql(threshold, codes))}) AS INT) AS default_flag"))
 
 
 def _wide_aggregates() -> list[Column]:
@@ -68,23 +84,22 @@ def _wide_aggregates() -> list[Column]:
     Spark keeps them in a hash aggregate (string buffers would force a sort
     of the whole panel)."""
     aggs = [_earliest_known(c) for c in STATIC_COLUMNS if c not in STATIC_STRINGS]
-    aggs += [
-        F.coalesce(F.max("current_loan_delinquency_status"), F.lit(0)).cast("int")
-        .alias("max_delinquency_status"),
-        F.max(flag(default_condition())).cast("int").alias("default_flag"),
-        F.max(flag(F.col("current_loan_delinquency_status") >= C.DEFAULT_DELINQUENCY_THRESHOLD))
-        .cast("int").alias("defaulted_by_delinquency"),
-        F.max(flag(F.col("zero_balance_code").isin(list(C.DEFAULT_EXIT_CODES))))
-        .cast("int").alias("defaulted_by_exit_code"),
-    ]
+    status = "current_loan_delinquency_status"
+    aggs += [F.expr(e) for e in (
+        f"CAST(COALESCE(MAX({status}), 0) AS INT) AS max_delinquency_status",
+        f"CAST(MAX({_flag_sql(_default_sql())}) AS INT) AS default_flag",
+        f"CAST(MAX({_flag_sql(f'{status} >= {C.DEFAULT_DELINQUENCY_THRESHOLD}')}) AS INT) "
+        "AS defaulted_by_delinquency",
+        f"CAST(MAX({_flag_sql(f'zero_balance_code IN ({_EXIT_CODES_SQL})')}) AS INT) "
+        "AS defaulted_by_exit_code",
+    )]
     aggs += [_latest_known(c) for c in LOSS_COLUMNS]
-    aggs += [
-        _latest_known("loan_age", "loan_age_at_default"),
-        F.max(flag(F.col("modification_flag") == "Y")).cast("int").alias("was_modified"),
-        F.max("loan_age").alias("max_loan_age"),
-        F.max(flag(F.col("net_sale_proceeds").isNotNull())).cast("int")
-        .alias("has_sale_proceeds"),
-    ]
+    aggs.append(_latest_known("loan_age", "loan_age_at_default"))
+    aggs += [F.expr(e) for e in (
+        "CAST(MAX(CAST(COALESCE(modification_flag = 'Y', false) AS INT)) AS INT) AS was_modified",
+        "MAX(loan_age) AS max_loan_age",
+        f"CAST(MAX({_flag_sql('net_sale_proceeds IS NOT NULL')}) AS INT) AS has_sale_proceeds",
+    )]
     return aggs
 
 
@@ -97,25 +112,22 @@ def string_facts(panel: DataFrame) -> DataFrame:
     map-side), leaving about one row per loan and field; each loan then
     picks from its short list (one entry per distinct value of a field).
     """
-    period_days = F.datediff(F.col(PERIOD), F.lit("1970-01-01"))
-    items = [F.struct(F.lit(c).alias("f"), F.col(c).alias("v"), period_days.alias("k"))
-             for c in STATIC_STRINGS]
-    items.append(F.struct(F.lit("origination_quarter").alias("f"),
-                          F.col("vintage_quarter").alias("v"), F.lit(0).alias("k")))
-    items.append(F.struct(F.lit("last_zero_balance_code").alias("f"),
-                          F.col("zero_balance_code").alias("v"), (-period_days).alias("k")))
-    long = (panel.select("loan_id", F.explode(F.array(*items)).alias("x"))
-            .select("loan_id", "x.f", "x.v", "x.k")
-            .filter(F.col("v").isNotNull() | (F.col("f") == "last_zero_balance_code")))
+    days = f"datediff({PERIOD}, DATE'1970-01-01')"
+    items = [f"named_struct('f', '{c}', 'v', {c}, 'k', {days})" for c in STATIC_STRINGS]
+    items.append("named_struct('f', 'origination_quarter', 'v', vintage_quarter, 'k', 0)")
+    items.append(f"named_struct('f', 'last_zero_balance_code', 'v', zero_balance_code, "
+                 f"'k', -{days})")
+    long = (panel.selectExpr("loan_id", f"explode(array({', '.join(items)})) AS x")
+            .selectExpr("loan_id", "x.f", "x.v", "x.k")
+            .filter("v IS NOT NULL OR f = 'last_zero_balance_code'"))
     reduced = long.groupBy("loan_id", "f", "v").agg(F.min("k").alias("k"))
     per_loan = reduced.groupBy("loan_id").agg(
-        F.collect_list(F.struct("f", F.struct("k", "v").alias("kv"))).alias("xs"))
+        F.expr("collect_list(named_struct('f', f, 'kv', named_struct('k', k, 'v', v))) AS xs"))
     names = list(STATIC_STRINGS) + ["origination_quarter", "last_zero_balance_code"]
-    def pick(name):
-        entries = F.filter("xs", lambda x: x["f"] == F.lit(name))
-        return F.array_min(F.transform(entries, lambda x: x["kv"]))["v"].alias(name)
-
-    return per_loan.select("loan_id", *[pick(n) for n in names])
+    return per_loan.selectExpr(
+        "loan_id",
+        *[f"array_min(transform(filter(xs, x -> x.f = '{n}'), x -> x.kv)).v AS {n}"
+          for n in names])
 
 
 def period_facts(panel: DataFrame) -> DataFrame:
@@ -131,45 +143,50 @@ def period_facts(panel: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("rn") == 2, F.col("upb"))).alias("ead_candidate")))
 
 
-def loss_columns(df: DataFrame) -> DataFrame:
-    """Realised loss arithmetic on per-loan workout fields.
+def loss_sql(ead: str = "ead") -> dict[str, str]:
+    """Realised loss arithmetic on per-loan workout fields, as SQL
+    expressions over the workout columns and the ``ead`` expression.
 
     Costs treat NULL as 0.  Recovery is NULL when net sale proceeds are
     unknown, otherwise the other NULL proceeds count as 0.  LGD is defined
     only for a positive EAD and a known recovery, then clipped to
     [0, 1.5] keeping NULL.
     """
-    total_costs = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in COST_COLUMNS), F.lit(0.0))
-    others = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in PROCEEDS_COLUMNS[1:]), F.lit(0.0))
-    total_recovery = F.when(F.col("net_sale_proceeds").isNotNull(),
-                            F.col("net_sale_proceeds") + others)
-    total_loss = F.col("ead") - F.col("total_recovery") + F.col("total_costs")
-    lgd_raw = F.when((F.col("ead") > 0) & F.col("total_recovery").isNotNull(),
-                     F.col("total_loss") / F.col("ead"))
-    return (df.withColumn("total_costs", total_costs)
-            .withColumn("total_recovery", total_recovery)
-            .withColumn("total_loss", total_loss)
-            .withColumn("lgd_raw", lgd_raw)
-            .withColumn("lgd", clip("lgd_raw", *C.LGD_CLIP_FIT)))
+    lo, hi = C.LGD_CLIP_FIT
+    costs = " + ".join(f"COALESCE({c}, 0D)" for c in COST_COLUMNS)
+    others = " + ".join(f"COALESCE({c}, 0D)" for c in PROCEEDS_COLUMNS[1:])
+    recovery = f"CASE WHEN net_sale_proceeds IS NOT NULL THEN net_sale_proceeds + {others} END"
+    loss = f"(({ead}) - ({recovery}) + ({costs}))"
+    lgd_raw = f"CASE WHEN ({ead}) > 0 AND ({recovery}) IS NOT NULL THEN {loss} / ({ead}) END"
+    lgd = (f"CAST(CASE WHEN ({lgd_raw}) < {lo} THEN {lo} WHEN ({lgd_raw}) > {hi} THEN {hi} "
+           f"ELSE ({lgd_raw}) END AS DOUBLE)")
+    return {"total_costs": f"CAST({costs} AS DOUBLE)", "total_recovery": recovery,
+            "total_loss": loss, "lgd_raw": lgd_raw, "lgd": lgd}
+
+
+def loss_columns(df: DataFrame) -> DataFrame:
+    """``df`` with the realised loss columns of :func:`loss_sql`."""
+    return df.withColumns({c: F.expr(e) for c, e in loss_sql().items()})
 
 
 def fold_panel(panel: DataFrame) -> DataFrame:
     """One row per loan with origination, outcome, workout and lifetime facts.
 
     Loss columns (ead … was_modified) are kept for defaulted loans only and
-    NULL for the others.
+    NULL for the others.  Everything after the three aggregations is one
+    projection, so the plan is analysed once rather than once per column.
     """
     wide = panel.groupBy("loan_id").agg(*_wide_aggregates())
     narrow = period_facts(panel)
     loans = wide.join(narrow, "loan_id", "inner").join(string_facts(panel), "loan_id", "inner")
-    defaulted = F.col("default_flag") == 1
-    loans = loans.withColumn("ead", F.when(defaulted, F.col("ead_candidate")))
-    loans = loss_columns(loans)
-    for c in ("total_costs", "total_recovery", "total_loss", "lgd_raw", "lgd",
-              "loan_age_at_default"):
-        loans = loans.withColumn(c, F.when(defaulted, F.col(c)))
-    loans = loans.withColumn("was_modified", F.when(defaulted, F.col("was_modified")))
-    return loans.drop("ead_candidate")
+    ead = "CASE WHEN default_flag = 1 THEN ead_candidate END"
+    masked = {c: f"CASE WHEN default_flag = 1 THEN {c} END AS {c}"
+              for c in ("loan_age_at_default", "was_modified")}
+    added = {"ead": ead}
+    added.update({c: f"CASE WHEN default_flag = 1 THEN {e} END"
+                  for c, e in loss_sql("ead_candidate").items()})
+    kept = [masked.get(c, f"`{c}`") for c in loans.columns if c != "ead_candidate"]
+    return loans.selectExpr(*kept, *[f"{e} AS {c}" for c, e in added.items()])
 
 
 def realised_lgd(loans: DataFrame) -> DataFrame:
