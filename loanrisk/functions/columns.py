@@ -55,6 +55,26 @@ def band(c: str | Column, spec: C.BandSpec) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def band_sql(c: str, spec: C.BandSpec) -> str:
+    """SQL text of :func:`band` for a column name."""
+    e, labels = spec.edges, spec.labels
+    arms = [f"WHEN {c} >= {e[0]} AND {c} <= {e[1]} THEN '{labels[0]}'"]
+    arms += [f"WHEN {c} > {e[i]} AND {c} <= {e[i + 1]} THEN '{labels[i]}'"
+             for i in range(1, len(labels))]
+    return "CASE " + " ".join(arms) + " END"
+
+
+def flag_sql(cond: str) -> str:
+    """SQL text of :func:`flag`: 1 when the condition holds, else 0."""
+    return f"CAST(COALESCE({cond}, false) AS INT)"
+
+
+def code_is_sql(c: str, codes: str | Iterable[str]) -> str:
+    """SQL text of :func:`code_is`."""
+    values = [codes] if isinstance(codes, str) else list(codes)
+    return flag_sql(f"{c} IN ({', '.join(repr(v) for v in values)})")
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL."""
     return F.try_divide(num, den)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions import band, code_is, flag
+from ..functions.columns import band_sql, code_is_sql, flag_sql
 from .macro import join_macro
 from .panel import fold_panel
 
@@ -22,35 +22,35 @@ BAND_COLUMNS = tuple(b.name for b in C.ALL_BANDS)
 
 def band_columns(specs=C.ALL_BANDS) -> dict[str, Column]:
     """FICO, LTV and DTI bands; right-closed, lowest edge included."""
-    return {s.name: band(s.column, s) for s in specs}
+    return {s.name: F.expr(band_sql(s.column, s)) for s in specs}
 
 
 def flag_columns(refi_no_cashout_codes=C.REFI_NO_CASHOUT_CODES) -> dict[str, Column]:
     """Fifteen 0/1 flags from codes and missingness; NULL compares as 0."""
-    col = F.col
-    return {
-        "has_coborrower": flag(col("coborrower_credit_score").isNotNull()),
-        "has_mortgage_insurance": flag(col("mortgage_insurance_pct").isNotNull()),
-        "dti_missing": flag(col("dti").isNull()),
-        "fico_missing": flag(col("borrower_credit_score").isNull()),
-        "is_first_time_buyer": code_is("first_time_home_buyer", "Y"),
-        "is_investment_property": code_is("occupancy_status", "I"),
-        "is_second_home": code_is("occupancy_status", "S"),
-        "is_cashout_refi": code_is("loan_purpose", "C"),
-        "is_refi_nocashout": code_is("loan_purpose", refi_no_cashout_codes),
-        "channel_broker": code_is("channel", "B"),
-        "channel_correspondent": code_is("channel", "C"),
-        "channel_retail": code_is("channel", "R"),
-        "is_condo": code_is("property_type", "CO"),
-        "is_manufactured_housing": code_is("property_type", "MH"),
-        "is_multi_unit": flag(col("number_of_units") > 1),
+    sql = {
+        "has_coborrower": flag_sql("coborrower_credit_score IS NOT NULL"),
+        "has_mortgage_insurance": flag_sql("mortgage_insurance_pct IS NOT NULL"),
+        "dti_missing": flag_sql("dti IS NULL"),
+        "fico_missing": flag_sql("borrower_credit_score IS NULL"),
+        "is_first_time_buyer": code_is_sql("first_time_home_buyer", "Y"),
+        "is_investment_property": code_is_sql("occupancy_status", "I"),
+        "is_second_home": code_is_sql("occupancy_status", "S"),
+        "is_cashout_refi": code_is_sql("loan_purpose", "C"),
+        "is_refi_nocashout": code_is_sql("loan_purpose", refi_no_cashout_codes),
+        "channel_broker": code_is_sql("channel", "B"),
+        "channel_correspondent": code_is_sql("channel", "C"),
+        "channel_retail": code_is_sql("channel", "R"),
+        "is_condo": code_is_sql("property_type", "CO"),
+        "is_manufactured_housing": code_is_sql("property_type", "MH"),
+        "is_multi_unit": flag_sql("number_of_units > 1"),
     }
+    return {c: F.expr(e) for c, e in sql.items()}
 
 
 def interaction_columns() -> dict[str, Column]:
     """Credit score times LTV and times DTI (NULL if either is NULL)."""
-    fico = F.col("borrower_credit_score")
-    return {"fico_x_ltv": fico * F.col("original_ltv"), "fico_x_dti": fico * F.col("dti")}
+    return {"fico_x_ltv": F.expr("borrower_credit_score * original_ltv"),
+            "fico_x_dti": F.expr("borrower_credit_score * dti")}
 
 
 def split_columns(years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> dict[str, Column]:
