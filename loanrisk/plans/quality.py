@@ -13,7 +13,8 @@ from ..operators.segments import segment_table
 from ..session import fresh_path
 from ..sources.tables import PANEL_COLUMNS
 from . import inputs
-from .loans import DEFAULT_EXIT_CODES_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL
+from .loans import (DEFAULT_EXIT_CODES_SQL, DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL,
+                    RISK_BANDS_FLAGS_SQL, VINTAGE_SPLIT_SQL)
 
 NUMERIC_PROFILE_COLUMNS = ("borrower_credit_score", "original_ltv", "original_cltv", "dti",
                            "original_interest_rate", "original_upb", "original_loan_term")
@@ -89,6 +90,16 @@ BAND_DISTRIBUTION_SQL = (
     "FROM labels l LEFT JOIN counts c ON c.band_column = l.band_column AND c.band = l.band "
     "LEFT JOIN totals t ON t.band_column = l.band_column")
 
+DEFAULT_RATE_BY_SEGMENT_SQL = (
+    f"WITH bands AS ({RISK_BANDS_FLAGS_SQL}), split AS ({VINTAGE_SPLIT_SQL}), "
+    f"labels AS ({DEFAULT_LABELS_SQL}), x AS (SELECT b.fico_bucket, b.ltv_bucket, "
+    "s.origination_year, s.data_split, l.default_flag FROM bands b "
+    "JOIN split s ON s.loan_id = b.loan_id JOIN labels l ON l.loan_id = b.loan_id) "
+    + " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment, COUNT(*) AS loans, "
+        f"AVG(default_flag) AS default_rate FROM x WHERE {d} IS NOT NULL GROUP BY {d}"
+        for d in ("fico_bucket", "ltv_bucket", "origination_year", "data_split")))
+
 DELINQUENCY_DISTRIBUTION_SQL = """
 SELECT CAST(current_loan_delinquency_status AS INTEGER) AS status,
        CAST(30 * current_loan_delinquency_status AS INTEGER) AS days_past_due,

@@ -18,7 +18,7 @@ from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
 from ..session import fresh_path
 from . import inputs
-from .loans import ORIGINATION_SNAPSHOT_SQL
+from .loans import DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # exposure schedule returns; the tests compare the job with it.
@@ -39,6 +39,72 @@ FROM terms CROSS JOIN months
 """
 
 
+_SEASONING_ROWS = ", ".join(f"({t}, {w})" for t, w in enumerate(C.SEASONING_FIRST_60, 1))
+_YEAR_ONE = sum(C.SEASONING_FIRST_60[:12])
+
+# Per loan and month 1..min(term, 360): valuation inputs at age 0, hazard,
+# survival (a product, taken as the exponential of a running sum of logs)
+# and scheduled balance, over the stored tables.
+_MONTHLY_TERMS_SQL = f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+inputs AS (
+    SELECT s.loan_id, COALESCE(s.original_upb, 0) AS p,
+           LEAST(GREATEST(COALESCE(s.original_interest_rate, 6), 0.1), 20) AS rate,
+           trunc(LEAST(GREATEST(COALESCE(s.original_loan_term, 360), 12), 480)) AS n,
+           LEAST(GREATEST(COALESCE(r.pd_12m, 0), 0), 1) AS pd,
+           LEAST(GREATEST(COALESCE(r.lgd_predicted, 0), 0), 1.5) AS lgd
+    FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id),
+first_years AS (SELECT * FROM (VALUES {_SEASONING_ROWS}) AS v(t, w)),
+seasoning AS (
+    SELECT CAST(g.range AS INTEGER) AS t,
+           COALESCE(f.w, GREATEST(0.35 * exp(-0.005 * (g.range - 60)), 0.05)) AS w
+    FROM range(1, 361) AS g LEFT JOIN first_years f ON f.t = g.range),
+hazards AS (
+    SELECT i.*, se.t AS month, LEAST(i.pd * se.w / {_YEAR_ONE!r}, 0.05) AS hazard
+    FROM inputs i JOIN seasoning se ON se.t <= LEAST(i.n, 360))
+SELECT *,
+       exp(COALESCE(SUM(ln(1 - hazard)) OVER (PARTITION BY loan_id ORDER BY month
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS survival,
+       CASE WHEN month >= n THEN 0.0
+            ELSE GREATEST(p * (pow(1 + rate / 1200, n) - pow(1 + rate / 1200, month))
+                          / (pow(1 + rate / 1200, n) - 1), 0.0) END AS balance
+FROM hazards
+"""
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# reserve jobs return; the tests compare each job with its statement.
+PD_TERM_STRUCTURE_SQL = f"""
+SELECT loan_id, month, hazard, survival, hazard * survival AS marginal_pd
+FROM ({_MONTHLY_TERMS_SQL})
+"""
+
+LIFETIME_ECL_SQL = f"""
+WITH terms AS ({_MONTHLY_TERMS_SQL}),
+per_loan AS (
+    SELECT loan_id, MAX(p) AS p,
+           SUM(hazard * survival * lgd * balance / pow(1 + rate / 1200, month)) AS ecl
+    FROM terms GROUP BY loan_id),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+labels AS ({DEFAULT_LABELS_SQL})
+SELECT e.loan_id, r.pd_12m, r.lgd_predicted, GREATEST(e.p, 0.0) AS current_balance,
+       e.ecl AS ecl_dollars,
+       CASE WHEN GREATEST(e.p, 0.0) = 0 THEN 0.0 ELSE e.ecl / GREATEST(e.p, 0.0) END AS ecl_rate,
+       l.default_flag
+FROM per_loan e JOIN rule r ON r.loan_id = e.loan_id JOIN labels l ON l.loan_id = e.loan_id
+"""
+
+PORTFOLIO_TOTALS_SQL = f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+labels AS ({DEFAULT_LABELS_SQL})
+SELECT COUNT(*) AS loans, SUM(COALESCE(s.original_upb, 0)) AS total_balance,
+       AVG(l.default_flag) AS default_rate, AVG(s.borrower_credit_score) AS mean_fico,
+       AVG(r.pd_12m) AS mean_pd, AVG(r.lgd_predicted) AS mean_lgd
+FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id JOIN labels l ON l.loan_id = s.loan_id
+"""
+
+
 def _rule_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_based_score(origination_snapshot(inputs.panel(spark, data_dir)))
 

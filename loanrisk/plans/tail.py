@@ -43,6 +43,24 @@ SELECT *,
 FROM filled
 """
 
+def scenario_losses_sql() -> str:
+    """Portfolio loss per macro draw, as SQL over the stored tables."""
+    from .loans import ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
+    return f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+base AS (
+    SELECT SUM(r.pd_12m * r.lgd_predicted * COALESCE(s.original_upb, 0)) AS el,
+           SUM(COALESCE(s.original_upb, 0)) AS upb
+    FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id),
+m AS ({SCENARIO_MULTIPLIERS_SQL})
+SELECT m.scenario_id, m.pd_multiplier, m.lgd_multiplier,
+       m.pd_multiplier * m.lgd_multiplier * base.el AS portfolio_loss,
+       m.pd_multiplier * m.lgd_multiplier * base.el / base.upb AS loss_rate
+FROM m CROSS JOIN base
+"""
+
+
 SCENARIO_MULTIPLIERS_SQL = """
 SELECT scenario_id,
        LEAST(GREATEST(1 + 0.25 * GREATEST(COALESCE(unemployment_rate - 4.3, 0), 0)

@@ -12,6 +12,46 @@ from pyspark.sql import functions as F
 
 from ..operators import validation as V
 from . import inputs
+from .loans import DEFAULT_LABELS_SQL, RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# discrimination job returns; the tests compare the job with it.
+PD_DISCRIMINATION_SQL = f"""
+WITH rule AS ({RULE_SCORES_LOANS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL}),
+labels AS ({DEFAULT_LABELS_SQL}),
+x AS (
+    SELECT s.data_split, r.pd_12m AS score, l.default_flag AS y
+    FROM rule r JOIN split s ON s.loan_id = r.loan_id JOIN labels l ON l.loan_id = r.loan_id),
+counts AS (
+    SELECT data_split, score, SUM(y) AS pos, SUM(1 - y) AS neg FROM x GROUP BY data_split, score),
+cum AS (
+    SELECT *,
+           COALESCE(SUM(pos) OVER w, 0) AS pos_below, COALESCE(SUM(neg) OVER w, 0) AS neg_below,
+           SUM(pos) OVER (PARTITION BY data_split) AS p_all,
+           SUM(neg) OVER (PARTITION BY data_split) AS n_all
+    FROM counts
+    WINDOW w AS (PARTITION BY data_split ORDER BY score
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+ranks AS (
+    SELECT data_split, MAX(p_all) AS p_all, MAX(n_all) AS n_all,
+           SUM(pos * (neg_below + 0.5 * neg)) AS auc_num,
+           MAX(CASE WHEN p_all > 0 AND n_all > 0
+                    THEN (p_all - pos_below) / p_all - (n_all - neg_below) / n_all END) AS ks_max
+    FROM cum GROUP BY data_split),
+brier AS (SELECT data_split, AVG(pow(score - y, 2)) AS brier FROM x GROUP BY data_split),
+metrics AS (
+    SELECT r.data_split, CAST(r.p_all + r.n_all AS BIGINT) AS loans,
+           CASE WHEN r.p_all > 0 AND r.n_all > 0 THEN r.auc_num / (r.p_all * r.n_all) END AS auc,
+           CASE WHEN r.p_all > 0 AND r.n_all > 0 THEN GREATEST(r.ks_max, 0) END AS ks,
+           b.brier
+    FROM ranks r JOIN brier b ON b.data_split = r.data_split)
+SELECT data_split, loans, auc, 2 * auc - 1 AS gini, ks, brier,
+       CASE WHEN auc IS NULL THEN NULL WHEN auc > 0.75 THEN 'GOOD' WHEN auc > 0.50 THEN 'ACCEPTABLE'
+            ELSE 'POOR' END AS auc_status,
+       CASE WHEN ks IS NULL THEN NULL WHEN ks > 0.30 THEN 'GOOD' ELSE 'WEAK' END AS ks_status
+FROM metrics
+"""
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

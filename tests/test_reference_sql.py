@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanrisk.plans import applications, ingest, loans, quality, reserves, stress, tail
+from loanrisk.plans import (applications, ingest, loans, quality, reserves, stress, tail,
+                            validation)
 
 CASES = {
     "default_labels": (loans.default_labels, loans.DEFAULT_LABELS_SQL, ["loan_id"]),
@@ -45,6 +46,15 @@ CASES = {
     "score_applications_rule": (applications.score_applications_rule,
                                 applications.SCORE_APPLICATIONS_RULE_SQL, ["app_id"]),
     "layout_violations": (ingest.layout_violations, ingest.LAYOUT_VIOLATIONS_SQL, ["rule"]),
+    "pd_term_structure": (reserves.pd_term_structure, reserves.PD_TERM_STRUCTURE_SQL,
+                          ["loan_id", "month"]),
+    "lifetime_ecl": (reserves.lifetime_ecl, reserves.LIFETIME_ECL_SQL, ["loan_id"]),
+    "portfolio_totals": (reserves.portfolio_totals, reserves.PORTFOLIO_TOTALS_SQL, []),
+    "scenario_losses": (tail.scenario_losses, tail.scenario_losses_sql(), ["scenario_id"]),
+    "default_rate_by_segment": (quality.default_rate_by_segment,
+                                quality.DEFAULT_RATE_BY_SEGMENT_SQL, ["dimension", "segment"]),
+    "pd_discrimination": (validation.pd_discrimination, validation.PD_DISCRIMINATION_SQL,
+                          ["data_split"]),
 }
 
 
