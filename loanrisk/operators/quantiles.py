@@ -13,8 +13,9 @@ a continuous column over billions of rows.  The operators here:
    groups × buckets rows.
 
 The result is exact; the approximation only decides where buckets split.
-Groups whose distinct values are few enough (checked first) use Spark's
-exact in-memory ``percentile`` instead, which is one aggregation.
+Groups whose distinct values are few enough (checked first) take their
+running counts with one window per group instead.  Interpolation rounds as
+numpy's default method does.
 Small tables in steps 2–3 are joined without a hint, so adaptive execution
 broadcasts them when their measured size is small and shuffles otherwise.
 """
@@ -112,6 +113,13 @@ def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (),
 IN_MEMORY_DISTINCT_LIMIT = 200_000
 
 
+def interpolate(lo: Column, hi: Column, f: Column) -> Column:
+    """Linear interpolation between neighbouring order statistics, rounded
+    as numpy's default method rounds it (from the nearer end), so that an
+    edge equal to a data value compares equal to it."""
+    return F.when(f >= 0.5, hi - (hi - lo) * (1 - f)).otherwise(lo + (hi - lo) * f)
+
+
 def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequence[float],
                           by: Sequence[str] = (), names: Sequence[str] | None = None,
                           buckets: int = DEFAULT_BUCKETS,
@@ -119,24 +127,26 @@ def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequ
     """Interpolated quantiles from a table of (group…, value, count) rows
     with one row per distinct value.
 
-    When every group has at most ``in_memory_limit`` distinct values (checked
-    with one small aggregation), Spark's exact ``percentile`` with the counts
-    as frequencies is used: its state is one entry per distinct value.
-    Beyond that bound the ranks are located with bucketed running counts.
+    Each quantile sits between the values holding ranks floor(h) and
+    ceil(h), h = (n − 1)·p.  Ranks come from running counts over the
+    distinct values: when every group has at most ``in_memory_limit``
+    distinct values (checked with one small aggregation) a window per group
+    takes them; beyond that bound, bucketed running counts do, so no task
+    holds more than one bucket of a group.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     x = counts.select(*by, F.col(value).cast("double").alias("_v"),
-                      F.col(count).cast("long").alias("_c"))
+                      F.col(count).cast("long").alias("_c")).filter(F.col("_c") > 0)
     sizes = (x.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")) if by
              else x.agg(F.count(F.lit(1)).alias("_d")))
     widest = sizes.agg(F.max("_d")).first()[0] or 0
     if widest <= in_memory_limit:
-        aggs = [F.sum("_c").cast("long").alias("n"),
-                F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_c")).alias("_q")]
-        out = x.groupBy(*by).agg(*aggs) if by else x.agg(*aggs)
-        out = out.filter(F.col("n") > 0)
-        return out.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    cum = running_totals(x, "_v", ["_c"], by, buckets)
+        group = Window.partitionBy(*by)
+        earlier = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        cum = x.withColumns({"_c_before": F.coalesce(F.sum("_c").over(earlier), F.lit(0)),
+                             "_c_total": F.sum("_c").over(group)})
+    else:
+        cum = running_totals(x, "_v", ["_c"], by, buckets)
     n = F.col("_c_total")
     aggs = [F.first(n).cast("long").alias("n")]
     for p, name in zip(probs, names):
@@ -147,9 +157,9 @@ def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequ
                  F.max(F.when((start <= hi) & (hi < end), F.col("_v"))).alias(f"_{name}_hi"),
                  F.first(h - lo).alias(f"_{name}_f")]
     out = cum.groupBy(*by).agg(*aggs) if by else cum.agg(*aggs)
-    for name in names:
-        lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        out = out.withColumn(name, lo + f * (hi - lo))
+    out = out.withColumns({
+        name: interpolate(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f"))
+        for name in names})
     return out.select(*by, "n", *names)
 
 

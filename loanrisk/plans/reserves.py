@@ -18,7 +18,8 @@ from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
 from ..session import fresh_path
 from . import inputs
-from .loans import DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
+from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
+                    RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # exposure schedule returns; the tests compare the job with it.
@@ -94,6 +95,20 @@ SELECT e.loan_id, r.pd_12m, r.lgd_predicted, GREATEST(e.p, 0.0) AS current_balan
 FROM per_loan e JOIN rule r ON r.loan_id = e.loan_id JOIN labels l ON l.loan_id = e.loan_id
 """
 
+ECL_BY_SEGMENT_SQL = (
+    f"WITH ecl AS ({LIFETIME_ECL_SQL}), bands AS ({RISK_BANDS_FLAGS_SQL}), "
+    f"split AS ({VINTAGE_SPLIT_SQL}), x AS (SELECT e.*, b.fico_bucket, b.ltv_bucket, "
+    "CASE WHEN s.origination_year >= 2004 THEN s.origination_year END AS origination_year "
+    "FROM ecl e JOIN bands b ON b.loan_id = e.loan_id JOIN split s ON s.loan_id = e.loan_id) "
+    + " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment, COUNT(*) AS loans, "
+        "SUM(default_flag) AS defaults, SUM(current_balance) AS total_balance, "
+        "SUM(ecl_dollars) AS total_ecl, AVG(pd_12m) AS mean_pd, AVG(lgd_predicted) AS mean_lgd, "
+        "SUM(default_flag) / COUNT(*) AS default_rate, "
+        "SUM(ecl_dollars) / NULLIF(SUM(current_balance), 0) AS ecl_rate "
+        f"FROM x WHERE {d} IS NOT NULL GROUP BY {d}"
+        for d in ("fico_bucket", "ltv_bucket", "origination_year")))
+
 PORTFOLIO_TOTALS_SQL = f"""
 WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
 rule AS ({RULE_SCORES_LOANS_SQL}),

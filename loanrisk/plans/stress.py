@@ -17,6 +17,7 @@ from ..operators.scoring import rule_based_score
 from ..session import fresh_path
 from ..sources.tables import read_table
 from . import inputs
+from .loans import ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what a job
 # returns; the tests compare the job with its statement.
@@ -126,3 +127,41 @@ def stress_test_run(spark: SparkSession, data_dir: str, output: str | None = Non
         spark.read.parquet(f"{root}/peak_quarter").select(
             "scenario", F.col("quarter").alias("_pq")), "scenario", "left").withColumn(
         "peak_quarter", F.col("_pq")).drop("_pq")
+
+
+_STRESSED_LOANS_SQL = f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL})
+SELECT r.pd_12m, r.lgd_predicted, COALESCE(s.original_upb, 0) AS balance
+FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id
+"""
+
+STRESS_LOSS_PATH_SQL = f"""
+WITH loans AS ({_STRESSED_LOANS_SQL}),
+m AS ({STRESS_MULTIPLIERS_SQL}),
+q AS (
+    SELECT m.scenario, m.quarter,
+           AVG(LEAST(l.pd_12m * m.pd_multiplier, 0.99)) AS mean_pd,
+           AVG(LEAST(l.lgd_predicted * m.lgd_multiplier, 1.0)) AS mean_lgd,
+           SUM(LEAST(l.pd_12m * m.pd_multiplier, 0.99)
+               * LEAST(l.lgd_predicted * m.lgd_multiplier, 1.0) * l.balance) / 4 AS quarterly_loss
+    FROM m CROSS JOIN loans l GROUP BY m.scenario, m.quarter)
+SELECT scenario, quarter, mean_pd, mean_lgd, quarterly_loss,
+       SUM(quarterly_loss) OVER (PARTITION BY scenario ORDER BY quarter
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative_loss
+FROM q
+"""
+
+STRESS_SUMMARY_SQL = f"""
+WITH path AS ({STRESS_LOSS_PATH_SQL}),
+loans AS ({_STRESSED_LOANS_SQL}),
+totals AS (
+    SELECT SUM(balance) AS balance, SUM(pd_12m * lgd_predicted * balance) / 4 * 13 AS base_loss
+    FROM loans),
+final AS (SELECT scenario, arg_max(cumulative_loss, quarter) AS total_loss FROM path
+          GROUP BY scenario)
+SELECT f.scenario, f.total_loss, f.total_loss / t.balance AS loss_rate, t.base_loss,
+       f.total_loss - t.base_loss AS increment, f.total_loss / t.base_loss AS multiple
+FROM final f CROSS JOIN totals t
+"""

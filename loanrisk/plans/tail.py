@@ -61,6 +61,27 @@ FROM m CROSS JOIN base
 """
 
 
+def tail_risk_sql() -> str:
+    """Loss-distribution summary of the macro draws, as SQL over the stored tables."""
+    from .loans import ORIGINATION_SNAPSHOT_SQL
+    qs = {"var_99": 0.99, "var_999": 0.999, "p5": 0.05, "p25": 0.25, "p50": 0.5,
+          "p75": 0.75, "p95": 0.95}
+    quantiles = ", ".join(f"quantile_cont(portfolio_loss, {p}) AS {n}" for n, p in qs.items())
+    return f"""
+WITH losses AS ({scenario_losses_sql()}),
+upb AS (SELECT SUM(COALESCE(original_upb, 0)) AS upb FROM ({ORIGINATION_SNAPSHOT_SQL})),
+q AS (
+    SELECT AVG(portfolio_loss) AS mean, stddev_pop(portfolio_loss) AS std, {quantiles},
+           MIN(portfolio_loss) AS min, MAX(portfolio_loss) AS max
+    FROM losses),
+es AS (SELECT AVG(l.portfolio_loss) AS es_99 FROM losses l, q WHERE l.portfolio_loss >= q.var_99)
+SELECT q.mean, q.std, q.var_99, q.var_999, es.es_99, q.p5, q.p25, q.p50, q.p75, q.p95,
+       q.min, q.max, q.mean / upb.upb AS mean_rate, q.var_99 / upb.upb AS var_99_rate,
+       es.es_99 / upb.upb AS es_99_rate
+FROM q, es, upb
+"""
+
+
 SCENARIO_MULTIPLIERS_SQL = """
 SELECT scenario_id,
        LEAST(GREATEST(1 + 0.25 * GREATEST(COALESCE(unemployment_rate - 4.3, 0), 0)

@@ -53,6 +53,26 @@ SELECT data_split, loans, auc, 2 * auc - 1 AS gini, ks, brier,
 FROM metrics
 """
 
+CALIBRATION_TABLE_SQL = f"""
+WITH rule AS ({RULE_SCORES_LOANS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL}),
+labels AS ({DEFAULT_LABELS_SQL}),
+x AS (
+    SELECT s.data_split, r.pd_12m AS score, l.default_flag AS y
+    FROM rule r JOIN split s ON s.loan_id = r.loan_id JOIN labels l ON l.loan_id = r.loan_id),
+edges AS (
+    SELECT data_split,
+           list_distinct(quantile_cont(score, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9,
+                                               1.0])) AS e
+    FROM x GROUP BY data_split),
+binned AS (
+    SELECT x.*, CAST(GREATEST(1, len(list_filter(edges.e, lambda v: v < x.score))) AS INTEGER) AS bin
+    FROM x JOIN edges ON edges.data_split = x.data_split)
+SELECT data_split, bin, COUNT(*) AS loans, SUM(y) AS defaults, AVG(score) AS mean_pd,
+       SUM(y) / COUNT(*) AS actual_rate, SUM(y) / COUNT(*) / AVG(score) AS ratio
+FROM binned GROUP BY data_split, bin
+"""
+
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.rule_scored_loans(spark, data_dir)

@@ -55,8 +55,20 @@ CASES = {
                                 quality.DEFAULT_RATE_BY_SEGMENT_SQL, ["dimension", "segment"]),
     "pd_discrimination": (validation.pd_discrimination, validation.PD_DISCRIMINATION_SQL,
                           ["data_split"]),
+    "calibration_table": (validation.calibration_table, validation.CALIBRATION_TABLE_SQL,
+                          ["data_split", "bin"]),
+    "ecl_by_segment": (reserves.ecl_by_segment, reserves.ECL_BY_SEGMENT_SQL,
+                       ["dimension", "segment"]),
+    "tail_risk": (tail.tail_risk, tail.tail_risk_sql(), []),
+    "stress_loss_path": (stress.stress_loss_path, stress.STRESS_LOSS_PATH_SQL,
+                         ["scenario", "quarter"]),
+    "stress_summary": (stress.stress_summary, stress.STRESS_SUMMARY_SQL, ["scenario"]),
 }
 
+# Absolute tolerance in dollars where a result is a difference of two large
+# sums (the baseline's increment over itself is float noise around zero).
+ABS_TOL = {"stress_summary": 1e-2}
+
 
 def _duck(data_dir):
     con = duckdb.connect()
@@ -78,7 +90,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return df
 
 
-def assert_same(got: pd.DataFrame, want: pd.DataFrame, key: list[str]):
+def assert_same(got: pd.DataFrame, want: pd.DataFrame, key: list[str], atol: float = 1e-9):
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
     got, want = _normalise(got), _normalise(want)
@@ -88,7 +100,7 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame, key: list[str]):
     for c in got.columns:
         a, b = got[c], want[c]
         if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b):
-            ok = np.isclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-9, equal_nan=True)
+            ok = np.isclose(a.astype(float), b.astype(float), rtol=1e-9, atol=atol, equal_nan=True)
         else:
             ok = (a.astype(str) == b.astype(str)).to_numpy()
         assert ok.all(), f"column {c}: {int((~ok).sum())} rows differ"
@@ -105,4 +117,4 @@ def test_job_equals_reference_sql(spark, data_dir, name):
     got = job(spark, data_dir).toPandas()
     want = _duck(data_dir).execute(sql).df()
     assert len(got) > 0
-    assert_same(got, want, key)
+    assert_same(got, want, key, ABS_TOL.get(name, 1e-9))
