@@ -25,6 +25,95 @@ from ..operators.stress import collect_small, numbered_paths
 from ..session import fresh_path, materialize
 from ..sources.tables import read_table
 from . import inputs
+from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
+                    VINTAGE_SPLIT_SQL, loan_macro_join_sql)
+
+
+def _woe_bins_sql() -> str:
+    text = {"fico_bucket", "ltv_bucket", "dti_bucket"}
+    long = " UNION ALL ".join(
+        (f"SELECT '{f}' AS feature, CAST(NULL AS DOUBLE) AS num, {f} AS cat, y FROM train "
+         if f in text else
+         f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS num, CAST(NULL AS VARCHAR) AS cat, "
+         "y FROM train ") + f"WHERE {f} IS NOT NULL"
+        for f in C.WOE_CANDIDATES)
+    probs = ", ".join(str(i / 10) for i in range(11))
+    return f"""
+WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+bands AS ({RISK_BANDS_FLAGS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL}),
+labels AS ({DEFAULT_LABELS_SQL}),
+macro AS ({loan_macro_join_sql()}),
+train AS (
+    SELECT s.*, b.* EXCLUDE (loan_id), m.* EXCLUDE (loan_id), l.default_flag AS y
+    FROM snapshot s JOIN bands b ON b.loan_id = s.loan_id JOIN split p ON p.loan_id = s.loan_id
+    JOIN labels l ON l.loan_id = s.loan_id JOIN macro m ON m.loan_id = s.loan_id
+    WHERE p.data_split = 'train'),
+long AS ({long}),
+counts AS (SELECT feature, num, cat, COUNT(*) AS total, SUM(y) AS events
+           FROM long GROUP BY feature, num, cat),
+kinds AS (SELECT feature, COUNT(*) <= 10 OR bool_or(cat IS NOT NULL) AS by_value
+          FROM counts GROUP BY feature),
+value_bins AS (
+    SELECT c.feature,
+           CAST(ROW_NUMBER() OVER (PARTITION BY c.feature ORDER BY c.num NULLS LAST, c.cat)
+                AS INTEGER) AS bin_id,
+           CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper,
+           COALESCE(c.cat, CASE WHEN c.num = floor(c.num) THEN CAST(CAST(c.num AS BIGINT) AS VARCHAR)
+                                ELSE CAST(c.num AS VARCHAR) END) AS category,
+           c.total, c.events
+    FROM counts c JOIN kinds k ON k.feature = c.feature WHERE k.by_value),
+cont AS (SELECT l.feature, l.num, l.y FROM long l JOIN kinds k ON k.feature = l.feature
+         WHERE NOT k.by_value),
+edges AS (SELECT feature, list_sort(list_distinct(quantile_cont(num, [{probs}]))) AS e
+          FROM cont GROUP BY feature),
+range_rows AS (
+    SELECT c.feature, c.y, e.e,
+           CAST(GREATEST(1, len(list_filter(e.e, lambda v: v < c.num))) AS INTEGER) AS bin_id
+    FROM cont c JOIN edges e ON e.feature = c.feature),
+range_bins AS (
+    SELECT feature, bin_id, e[bin_id] AS lower, e[LEAST(bin_id + 1, len(e))] AS upper,
+           CAST(NULL AS VARCHAR) AS category, COUNT(*) AS total, SUM(y) AS events
+    FROM range_rows GROUP BY feature, bin_id, e),
+bins AS (SELECT * FROM range_bins UNION ALL SELECT * FROM value_bins),
+totals AS (
+    SELECT *, total - events AS non_events,
+           SUM(events) OVER (PARTITION BY feature) AS e_all,
+           SUM(total - events) OVER (PARTITION BY feature) AS n_all,
+           COUNT(*) OVER (PARTITION BY feature) AS k
+    FROM bins),
+smoothed AS (
+    SELECT *, (events + 0.5) / (e_all + 0.5 * k) AS bad,
+           (non_events + 0.5) / (n_all + 0.5 * k) AS good
+    FROM totals WHERE e_all > 0 AND n_all > 0)
+SELECT feature, bin_id, lower, upper, category, CAST(total AS BIGINT) AS total,
+       CAST(events AS BIGINT) AS events, CAST(non_events AS BIGINT) AS non_events,
+       events / total AS event_rate, events / e_all AS event_share,
+       non_events / n_all AS nonevent_share, ln(good / bad) AS woe,
+       (good - bad) * ln(good / bad) AS iv_term
+FROM smoothed
+"""
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# binning and selection jobs return; the tests compare each job with it.
+WOE_BINS_SQL = _woe_bins_sql()
+
+_STRENGTH_SQL = ("CASE " + " ".join(f"WHEN iv < {b} THEN '{n}'" for b, n in C.IV_STRENGTH)
+                 + f" ELSE '{C.IV_STRENGTH_TOP}' END")
+INFORMATION_VALUE_SQL = f"""
+WITH bins AS ({WOE_BINS_SQL}),
+candidates AS (SELECT * FROM (VALUES {", ".join(f"('{f}')" for f in C.WOE_CANDIDATES)})
+               AS t(feature)),
+iv AS (
+    SELECT c.feature, COALESCE(SUM(b.iv_term), 0.0) AS iv
+    FROM candidates c LEFT JOIN bins b ON b.feature = c.feature GROUP BY c.feature)
+SELECT feature, iv, {_STRENGTH_SQL} AS strength,
+       CAST(CASE WHEN feature IN ({", ".join(f"'{f}'" for f in C.PD_SHORTLIST)})
+                  AND iv > {C.MIN_IV} THEN 1 ELSE 0 END AS INTEGER) AS selected,
+       CAST(ROW_NUMBER() OVER (ORDER BY iv DESC, feature) AS INTEGER) AS rank
+FROM iv
+"""
 
 
 def model_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanrisk.plans import (applications, ingest, loans, quality, reserves, stress, tail,
-                            validation)
+from loanrisk.plans import (applications, ingest, loans, models, quality, reserves, stress,
+                            tail, validation)
 
 CASES = {
     "default_labels": (loans.default_labels, loans.DEFAULT_LABELS_SQL, ["loan_id"]),
@@ -63,6 +63,8 @@ CASES = {
     "stress_loss_path": (stress.stress_loss_path, stress.STRESS_LOSS_PATH_SQL,
                          ["scenario", "quarter"]),
     "stress_summary": (stress.stress_summary, stress.STRESS_SUMMARY_SQL, ["scenario"]),
+    "woe_bins": (models.woe_bins, models.WOE_BINS_SQL, ["feature", "bin_id"]),
+    "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
 }
 
 # Absolute tolerance in dollars where a result is a difference of two large
