@@ -91,12 +91,18 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
-def _stressed_terms(pd_mult: float, lgd_mult: float, pd_cap: float, lgd_cap: float,
-                    balance: str):
-    spd = F.least(F.col("pd_12m") * F.lit(float(pd_mult)), F.lit(pd_cap))
-    slgd = F.least(F.col("lgd_predicted") * F.lit(float(lgd_mult)), F.lit(lgd_cap))
-    bal = F.coalesce(F.col(balance), F.lit(0.0))
-    return spd, slgd, spd * slgd * bal
+def _num(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _stressed_sql(pd_mult: float, lgd_mult: float, pd_cap: float, lgd_cap: float,
+                  balance: str) -> tuple[str, str, str]:
+    """Per-loan stressed PD, LGD and expected loss as SQL text.  The terms
+    are text because a path has hundreds of them and each Column built
+    through the Python API is a round trip to the JVM."""
+    spd = f"least(pd_12m * {_num(pd_mult)}, {_num(pd_cap)})"
+    slgd = f"least(lgd_predicted * {_num(lgd_mult)}, {_num(lgd_cap)})"
+    return spd, slgd, f"{spd} * {slgd} * coalesce({balance}, 0D)"
 
 
 def stress_loss_path(scored: DataFrame, multipliers: DataFrame,
@@ -112,25 +118,30 @@ def stress_loss_path(scored: DataFrame, multipliers: DataFrame,
     """
     rows = collect_small(multipliers.select("scenario", "quarter", "step", "pd_multiplier",
                                             "lgd_multiplier"), MAX_PATH_ROWS, "stress multipliers")
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = ["count(1) AS _n"]
     for k, r in enumerate(rows):
-        spd, slgd, el = _stressed_terms(r["pd_multiplier"], r["lgd_multiplier"], pd_cap,
-                                        lgd_cap, balance)
-        aggs += [F.sum(spd).alias(f"_p{k}"), F.sum(slgd).alias(f"_l{k}"),
-                 F.sum(el).alias(f"_e{k}")]
-    wide = scored.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(r["scenario"]).alias("scenario"), F.lit(r["quarter"]).alias("quarter"),
-                 F.lit(r["step"]).cast("int").alias("step"),
-                 (F.col(f"_p{k}") / F.col("_n")).alias("mean_pd"),
-                 (F.col(f"_l{k}") / F.col("_n")).alias("mean_lgd"),
-                 (F.col(f"_e{k}") / 4.0).alias("quarterly_loss"))
-        for k, r in enumerate(rows)])).alias("r")).select("r.*")
+        spd, slgd, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
+                                      balance)
+        aggs += [f"sum({spd}) AS _p{k}", f"sum({slgd}) AS _l{k}", f"sum({el}) AS _e{k}"]
+    wide = scored.agg(*[F.expr(a) for a in aggs])
+    items = ", ".join(
+        f"named_struct('scenario', {_text(r['scenario'])}, 'quarter', {_text(r['quarter'])}, "
+        f"'step', {int(r['step'])}, 'mean_pd', _p{k} / _n, 'mean_lgd', _l{k} / _n, "
+        f"'quarterly_loss', _e{k} / 4D)"
+        for k, r in enumerate(rows))
+    long = wide.selectExpr(f"explode(array({items})) AS r").select("r.*")
     w = (Window.partitionBy("scenario").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return long.withColumn("cumulative_loss", F.sum("quarterly_loss").over(w))
 
 
+def _text(v) -> str:
+    """A SQL string literal."""
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def stress_summary(path: DataFrame, scored: DataFrame, horizon: int = C.STRESS_HORIZON_QUARTERS,
                    balance: str = "original_upb") -> DataFrame:
     """Total stressed loss per scenario against the unstressed baseline
@@ -158,17 +169,18 @@ def segment_stress(scored: DataFrame, peak: DataFrame,
     scenario's peak quarter side by side (a bounded list of scenarios).
     """
     rows = collect_small(peak, MAX_PATH_ROWS, "peak quarters")
-    bal = F.coalesce(F.col(balance), F.lit(0.0))
-    aggs = [F.count(F.lit(1)).alias("loans"), F.sum(bal).alias("balance"),
-            F.sum(F.col("pd_12m") * F.col("lgd_predicted") * bal).alias("base_el")]
+    bal = f"coalesce({balance}, 0D)"
+    aggs = ["count(1) AS loans", f"sum({bal}) AS balance",
+            f"sum(pd_12m * lgd_predicted * {bal}) AS base_el"]
     for k, r in enumerate(rows):
-        _, _, el = _stressed_terms(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
-                                   balance)
-        aggs.append(F.sum(el).alias(f"_e{k}"))
-    seg = segment_table(scored, dims, aggs)
-    out = seg.select("dimension", "segment", "loans", "balance", "base_el", F.explode(F.array(*[
-        F.struct(F.lit(r["scenario"]).alias("scenario"), F.col(f"_e{k}").alias("stressed_el"))
-        for k, r in enumerate(rows)])).alias("r")).select(
+        _, _, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
+                                 balance)
+        aggs.append(f"sum({el}) AS _e{k}")
+    seg = segment_table(scored, dims, [F.expr(a) for a in aggs])
+    items = ", ".join(f"named_struct('scenario', {_text(r['scenario'])}, 'stressed_el', _e{k})"
+                      for k, r in enumerate(rows))
+    out = seg.selectExpr("dimension", "segment", "loans", "balance", "base_el",
+                         f"explode(array({items})) AS r").select(
         "r.scenario", "dimension", "segment", "loans", "balance", "base_el", "r.stressed_el")
     out = out.withColumns({
         "base_rate": F.try_divide(F.col("base_el"), F.col("balance")),
