@@ -41,7 +41,7 @@ def _flag_sql(cond: str) -> str:
     return f"CAST(COALESCE({cond}, false) AS INT)"
 
 
-def _default_sql(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
+def default_sql(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
                  codes=C.DEFAULT_EXIT_CODES) -> str:
     listed = ", ".join(f"'{c}'" for c in codes)
     return (f"(current_loan_delinquency_status >= {threshold} "
@@ -60,7 +60,7 @@ def default_condition(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
                       codes=C.DEFAULT_EXIT_CODES) -> Column:
     """Row-level default test: status at or past the threshold, or a default
     exit code (a NULL status or code never triggers it on its own)."""
-    return F.expr(_default_sql(threshold, codes))
+    return F.expr(default_sql(threshold, codes))
 
 
 def origination_snapshot(panel: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRE
     return panel.groupBy("loan_id").agg(
         F.expr("CAST(COALESCE(MAX(current_loan_delinquency_status), 0) AS INT) "
                "AS max_delinquency_status"),
-        F.expr(f"CAST(MAX({_flag_sql(_default_sql(threshold, codes))}) AS INT) AS default_flag"))
+        F.expr(f"CAST(MAX({_flag_sql(default_sql(threshold, codes))}) AS INT) AS default_flag"))
 
 
 def _wide_aggregates() -> list[Column]:
@@ -87,7 +87,7 @@ def _wide_aggregates() -> list[Column]:
     status = "current_loan_delinquency_status"
     aggs += [F.expr(e) for e in (
         f"CAST(COALESCE(MAX({status}), 0) AS INT) AS max_delinquency_status",
-        f"CAST(MAX({_flag_sql(_default_sql())}) AS INT) AS default_flag",
+        f"CAST(MAX({_flag_sql(default_sql())}) AS INT) AS default_flag",
         f"CAST(MAX({_flag_sql(f'{status} >= {C.DEFAULT_DELINQUENCY_THRESHOLD}')}) AS INT) "
         "AS defaulted_by_delinquency",
         f"CAST(MAX({_flag_sql(f'zero_balance_code IN ({_EXIT_CODES_SQL})')}) AS INT) "

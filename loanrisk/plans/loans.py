@@ -14,6 +14,7 @@ from ..operators import panel as P
 from ..operators.features import BAND_COLUMNS, FLAG_COLUMNS
 from ..operators.macro import join_macro
 from ..operators.sampling import stratified_sample as sample_op
+from ..operators.vintage import vintage_default_curve as vintage_curve_op
 from ..operators.scoring import rule_scores
 from ..sources.tables import COST_COLUMNS, LOSS_COLUMNS, PROCEEDS_COLUMNS, STATIC_COLUMNS
 from . import inputs
@@ -135,6 +136,43 @@ def loan_macro_join_sql() -> str:
             "ON m.month = CAST(date_trunc('month', s.origination_date) AS DATE)")
 
 
+VINTAGE_DEFAULT_CURVE_SQL = f"""
+WITH per_loan AS (
+    SELECT loan_id, vintage_quarter,
+           arg_min(origination_date, monthly_reporting_period)
+               FILTER (WHERE origination_date IS NOT NULL) AS orig,
+           MIN(CASE WHEN current_loan_delinquency_status >= 3
+                      OR zero_balance_code IN {DEFAULT_EXIT_CODES_SQL}
+                    THEN monthly_reporting_period END) AS first_default,
+           MAX(monthly_reporting_period) AS last_seen
+    FROM loan_months GROUP BY loan_id, vintage_quarter),
+timing AS (
+    SELECT vintage_quarter,
+           CASE WHEN first_default IS NOT NULL
+                THEN GREATEST(0, date_diff('month', date_trunc('month', orig),
+                                           date_trunc('month', first_default))) END
+               AS default_month,
+           GREATEST(0, date_diff('month', date_trunc('month', orig),
+                                 date_trunc('month', last_seen))) AS observed_months
+    FROM per_loan WHERE orig IS NOT NULL),
+sizes AS (SELECT vintage_quarter, COUNT(*) AS loans, MAX(observed_months) AS last_month
+          FROM timing GROUP BY vintage_quarter),
+grid AS (SELECT s.vintage_quarter, s.loans, CAST(g.range AS INTEGER) AS months_on_book
+         FROM sizes s, range(0, s.last_month + 1) AS g),
+new AS (SELECT vintage_quarter, default_month, COUNT(*) AS n FROM timing
+        WHERE default_month IS NOT NULL GROUP BY vintage_quarter, default_month),
+curve AS (
+    SELECT g.vintage_quarter, g.months_on_book, g.loans, COALESCE(n.n, 0) AS new_defaults,
+           SUM(COALESCE(n.n, 0)) OVER (PARTITION BY g.vintage_quarter ORDER BY g.months_on_book
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS cumulative_defaults
+    FROM grid g LEFT JOIN new n
+      ON n.vintage_quarter = g.vintage_quarter AND n.default_month = g.months_on_book)
+SELECT vintage_quarter, months_on_book, loans, new_defaults, cumulative_defaults,
+       cumulative_defaults / loans AS cumulative_default_rate
+FROM curve
+"""
+
 REALISED_LGD_SQL = f"""
 WITH rows_once AS (SELECT DISTINCT * FROM loan_months),
 ranked AS (
@@ -230,3 +268,8 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = 50_000,
     labels = P.default_labels(inputs.panel(spark, data_dir))
     out = sample_op(labels, n=n, by=list(strata), key="loan_id", seed=seed)
     return out.select("loan_id", *[F.col(s) for s in strata])
+
+
+def vintage_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default rate of each origination quarter by months on book."""
+    return vintage_curve_op(inputs.panel(spark, data_dir))

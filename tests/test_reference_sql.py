@@ -64,6 +64,8 @@ CASES = {
                          ["scenario", "quarter"]),
     "stress_summary": (stress.stress_summary, stress.STRESS_SUMMARY_SQL, ["scenario"]),
     "woe_bins": (models.woe_bins, models.WOE_BINS_SQL, ["feature", "bin_id"]),
+    "vintage_default_curve": (loans.vintage_default_curve, loans.VINTAGE_DEFAULT_CURVE_SQL,
+                              ["vintage_quarter", "months_on_book"]),
     "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
 }
 
