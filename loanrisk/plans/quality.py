@@ -14,7 +14,7 @@ from ..session import fresh_path
 from ..sources.tables import PANEL_COLUMNS
 from . import inputs
 from .loans import (DEFAULT_EXIT_CODES_SQL, DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL,
-                    RISK_BANDS_FLAGS_SQL, VINTAGE_SPLIT_SQL)
+                    REALISED_LGD_SQL, RISK_BANDS_FLAGS_SQL, VINTAGE_SPLIT_SQL)
 
 NUMERIC_PROFILE_COLUMNS = ("borrower_credit_score", "original_ltv", "original_cltv", "dti",
                            "original_interest_rate", "original_upb", "original_loan_term")
@@ -222,3 +222,21 @@ def data_quality_report(spark: SparkSession, data_dir: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+NUMERIC_PROFILE_SQL = (
+    f"WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, "
+        f"quantile_cont({c}, 0.5) AS median, stddev_samp({c}) AS std, "
+        f"MIN({c}) AS min, MAX({c}) AS max FROM snapshot" for c in NUMERIC_PROFILE_COLUMNS))
+
+LGD_COVERAGE_SQL = f"""
+WITH r AS ({REALISED_LGD_SQL})
+SELECT COUNT(*) AS defaults, COUNT(lgd) AS lgd_valid, COUNT(*) - COUNT(lgd) AS lgd_null,
+       COUNT(*) FILTER (WHERE ead = 0) AS ead_zero,
+       COUNT(*) FILTER (WHERE total_recovery IS NULL) AS recovery_missing,
+       AVG(lgd) AS lgd_mean, quantile_cont(lgd, 0.5) AS lgd_median, stddev_samp(lgd) AS lgd_std,
+       AVG(ead) AS ead_mean
+FROM r
+"""

@@ -287,3 +287,14 @@ def reserve_run(spark: SparkSession, data_dir: str, output: str | None = None,
     ecl_segments(stored).coalesce(1).write.parquet(f"{root}/ecl_by_segment")
     scenario_summary(scored).coalesce(1).write.parquet(f"{root}/ecl_summary")
     return spark.read.parquet(f"{root}/ecl_summary")
+
+
+DEFAULTED_LGD_BY_SEGMENT_SQL = (
+    f"WITH bands AS ({RISK_BANDS_FLAGS_SQL}), rule AS ({RULE_SCORES_LOANS_SQL}), "
+    f"labels AS ({DEFAULT_LABELS_SQL}), x AS (SELECT b.fico_bucket, b.ltv_bucket, "
+    "r.lgd_predicted FROM bands b JOIN rule r ON r.loan_id = b.loan_id "
+    "JOIN labels l ON l.loan_id = b.loan_id WHERE l.default_flag = 1) "
+    + " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, {d} AS segment, COUNT(*) AS loans, "
+        f"AVG(lgd_predicted) AS mean_lgd FROM x WHERE {d} IS NOT NULL GROUP BY {d}"
+        for d in ("fico_bucket", "ltv_bucket")))

@@ -165,3 +165,24 @@ SELECT f.scenario, f.total_loss, f.total_loss / t.balance AS loss_rate, t.base_l
        f.total_loss - t.base_loss AS increment, f.total_loss / t.base_loss AS multiple
 FROM final f CROSS JOIN totals t
 """
+
+
+PEAK_QUARTER_SQL = f"""
+WITH m AS ({STRESS_MULTIPLIERS_SQL}),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY scenario ORDER BY pd_multiplier DESC, quarter) AS r
+    FROM m)
+SELECT scenario, quarter, pd_multiplier, lgd_multiplier FROM ranked WHERE r = 1
+"""
+
+SCENARIO_HIGHLIGHTS_SQL = """
+WITH base AS (SELECT arg_min(house_price_index, quarter) AS b0 FROM stress_scenarios
+              WHERE scenario = 'baseline')
+SELECT scenario, arg_min(unemployment_rate, quarter) AS start_unemployment,
+       MAX(unemployment_rate) AS peak_unemployment,
+       arg_min(house_price_index, quarter) AS start_hpi, MIN(house_price_index) AS min_hpi,
+       100 * (MIN(house_price_index) / MAX(base.b0) - 1) AS hpi_decline_pct,
+       CAST(COUNT(*) AS INTEGER) AS quarters
+FROM stress_scenarios CROSS JOIN base
+GROUP BY scenario
+"""

@@ -174,3 +174,37 @@ def simulated_tail_risk(spark: SparkSession, data_dir: str, n: int = 10_000, see
     Tl.macro_sensitivity(spark, moments, base).write.parquet(f"{root}/sensitivity")
     return spark.read.parquet(f"{root}/risk_metrics").select(
         "mean", "std", "var_99", "var_999", "es_99")
+
+
+_MOMENT_VARIABLES = (("unemployment_rate", "unemployment_rate"),
+                     ("hpi_change_annual", "hpi_change_12m_pct"),
+                     ("gdp_growth_annual", "gdp_growth_pct"))
+MACRO_MOMENTS_SQL = (
+    f"WITH m AS ({MACRO_MONTHLY_SQL}), complete AS (SELECT "
+    + ", ".join(f"{src} AS {name}" for name, src in _MOMENT_VARIABLES)
+    + " FROM m WHERE " + " AND ".join(f"{src} IS NOT NULL" for _, src in _MOMENT_VARIABLES)
+    + ") " + " UNION ALL ".join(
+        f"SELECT '{a}' AS var_a, '{b}' AS var_b, "
+        + ("CASE WHEN COUNT(*) > 0 THEN 1.0 END" if a == b else f"corr({a}, {b})")
+        + f" AS corr, AVG({a}) AS mean_a, stddev_samp({a}) AS std_a, COUNT(*) AS n FROM complete"
+        for a, _ in _MOMENT_VARIABLES for b, _ in _MOMENT_VARIABLES))
+
+
+def loss_histogram_sql(bins: int = 80) -> str:
+    """Equal-width histogram of the scenario losses, as SQL over the stored tables."""
+    return f"""
+WITH losses AS ({scenario_losses_sql()}),
+rng AS (SELECT MIN(portfolio_loss) AS lo, MAX(portfolio_loss) AS hi FROM losses),
+binned AS (
+    SELECT CASE WHEN rng.hi = rng.lo THEN 1
+                ELSE LEAST(CAST(floor((l.portfolio_loss - rng.lo) / ((rng.hi - rng.lo) / {bins}))
+                                AS INTEGER) + 1, {bins}) END AS bin
+    FROM losses l CROSS JOIN rng),
+counts AS (SELECT bin, COUNT(*) AS n FROM binned GROUP BY bin),
+grid AS (SELECT CAST(g.range AS INTEGER) AS bin, rng.lo, rng.hi
+         FROM rng, range(1, {bins + 1}) AS g WHERE rng.hi <> rng.lo OR g.range = 1)
+SELECT g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / {bins}) AS lower,
+       CASE WHEN g.hi = g.lo THEN g.hi ELSE g.lo + g.bin * ((g.hi - g.lo) / {bins}) END AS upper,
+       COALESCE(c.n, 0) AS count
+FROM grid g LEFT JOIN counts c ON c.bin = g.bin
+"""

@@ -115,3 +115,13 @@ def lgd_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def lgd_segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised against predicted LGD by LTV band, FICO band and insurance."""
     return V.lgd_segment_backtest(_defaults_with_lgd(spark, data_dir))
+
+
+SCORE_DISTRIBUTION_SQL = f"""
+WITH rule AS ({RULE_SCORES_LOANS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL})
+SELECT s.data_split, AVG(r.pd_12m) AS mean, quantile_cont(r.pd_12m, 0.5) AS median,
+       stddev_pop(r.pd_12m) AS std, MIN(r.pd_12m) AS min, MAX(r.pd_12m) AS max
+FROM rule r JOIN split s ON s.loan_id = r.loan_id
+GROUP BY s.data_split
+"""

@@ -64,6 +64,17 @@ CASES = {
                          ["scenario", "quarter"]),
     "stress_summary": (stress.stress_summary, stress.STRESS_SUMMARY_SQL, ["scenario"]),
     "woe_bins": (models.woe_bins, models.WOE_BINS_SQL, ["feature", "bin_id"]),
+    "peak_quarter": (stress.peak_quarter, stress.PEAK_QUARTER_SQL, ["scenario"]),
+    "scenario_highlights": (stress.scenario_highlights, stress.SCENARIO_HIGHLIGHTS_SQL,
+                            ["scenario"]),
+    "defaulted_lgd_by_segment": (reserves.defaulted_lgd_by_segment,
+                                 reserves.DEFAULTED_LGD_BY_SEGMENT_SQL, ["dimension", "segment"]),
+    "numeric_profile": (quality.numeric_profile, quality.NUMERIC_PROFILE_SQL, ["column_name"]),
+    "lgd_coverage": (quality.lgd_coverage, quality.LGD_COVERAGE_SQL, []),
+    "macro_moments": (tail.macro_moments, tail.MACRO_MOMENTS_SQL, ["var_a", "var_b"]),
+    "loss_histogram": (tail.loss_histogram, tail.loss_histogram_sql(), ["bin"]),
+    "score_distribution": (validation.score_distribution, validation.SCORE_DISTRIBUTION_SQL,
+                           ["data_split"]),
     "vintage_default_curve": (loans.vintage_default_curve, loans.VINTAGE_DEFAULT_CURVE_SQL,
                               ["vintage_quarter", "months_on_book"]),
     "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
