@@ -17,7 +17,7 @@ from ..operators.scoring import rule_based_score
 from ..session import fresh_path
 from ..sources.tables import read_table
 from . import inputs
-from .loans import ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
+from .loans import ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL, RULE_SCORES_LOANS_SQL
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what a job
 # returns; the tests compare the job with its statement.
@@ -186,3 +186,44 @@ SELECT scenario, arg_min(unemployment_rate, quarter) AS start_unemployment,
 FROM stress_scenarios CROSS JOIN base
 GROUP BY scenario
 """
+
+
+_WHAT_IF_ROWS = ", ".join(
+    f"({u!r}, {h!r}, {g!r})" for u, h, g in itertools.product(
+        C.WHAT_IF_GRID["unemployment"], C.WHAT_IF_GRID["hpi_change"],
+        C.WHAT_IF_GRID["gdp_growth"]))
+WHAT_IF_GRID_SQL = f"""
+WITH loans AS ({_STRESSED_LOANS_SQL}),
+port AS (SELECT AVG(pd_12m) AS pd, AVG(lgd_predicted) AS lgd, SUM(balance) AS bal FROM loans),
+grid AS (SELECT CAST(u AS DOUBLE) AS unemployment, CAST(h AS DOUBLE) AS hpi_change,
+                CAST(g AS DOUBLE) AS gdp_growth
+         FROM (VALUES {_WHAT_IF_ROWS}) AS t(u, h, g)),
+mult AS (
+    SELECT *, 1 + 0.25 * GREATEST(unemployment - 4.3, 0)
+                + 0.05 * GREATEST(COALESCE(-gdp_growth, 0), 0) AS pd_mult,
+           1 + 0.015 * GREATEST(-hpi_change, 0) AS lgd_mult
+    FROM grid)
+SELECT unemployment, hpi_change, gdp_growth, pd_mult, lgd_mult,
+       pd * lgd * pd_mult * lgd_mult AS rate, pd * lgd * pd_mult * lgd_mult * bal AS annual_el,
+       pd * lgd * pd_mult * lgd_mult * bal - pd * lgd * bal AS change
+FROM mult CROSS JOIN port
+"""
+
+SEGMENT_STRESS_SQL = (
+    f"WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}), rule AS ({RULE_SCORES_LOANS_SQL}), "
+    f"bands AS ({RISK_BANDS_FLAGS_SQL}), peak AS ({PEAK_QUARTER_SQL}), "
+    "loans AS (SELECT r.pd_12m, r.lgd_predicted, COALESCE(s.original_upb, 0) AS balance, "
+    "b.fico_bucket, b.ltv_bucket, s.origination_quarter FROM snapshot s "
+    "JOIN rule r ON r.loan_id = s.loan_id JOIN bands b ON b.loan_id = s.loan_id), "
+    "x AS (SELECT p.scenario, l.*, LEAST(l.pd_12m * p.pd_multiplier, 0.99) "
+    "* LEAST(l.lgd_predicted * p.lgd_multiplier, 1.0) * l.balance AS sel "
+    "FROM loans l CROSS JOIN peak p), seg AS ("
+    + " UNION ALL ".join(
+        f"SELECT scenario, '{d}' AS dimension, {d} AS segment, COUNT(*) AS loans, "
+        "SUM(balance) AS balance, SUM(pd_12m * lgd_predicted * balance) AS base_el, "
+        f"SUM(sel) AS stressed_el FROM x WHERE {d} IS NOT NULL GROUP BY scenario, {d}"
+        for d in ("fico_bucket", "ltv_bucket", "origination_quarter"))
+    + ") SELECT scenario, dimension, segment, loans, balance, base_el, stressed_el, "
+    "base_el / NULLIF(balance, 0) AS base_rate, stressed_el / NULLIF(balance, 0) AS stressed_rate, "
+    "stressed_el / NULLIF(balance, 0) - base_el / NULLIF(balance, 0) AS rate_change, "
+    "CASE WHEN base_el <> 0 THEN stressed_el / base_el END AS el_ratio FROM seg")

@@ -208,3 +208,53 @@ SELECT g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / {bins}) AS lower,
        COALESCE(c.n, 0) AS count
 FROM grid g LEFT JOIN counts c ON c.bin = g.bin
 """
+
+
+def macro_sensitivity_sql() -> str:
+    """Loss with one macro variable shocked and the others at their historical
+    means, as SQL over the stored tables."""
+    from .loans import ORIGINATION_SNAPSHOT_SQL, RULE_SCORES_LOANS_SQL
+    shocks = ", ".join(f"('{v}', CAST({x!r} AS DOUBLE))"
+                       for v, xs in C.SENSITIVITY_GRID.items() for x in xs)
+    return f"""
+WITH moments AS ({MACRO_MOMENTS_SQL}),
+means AS (
+    SELECT MAX(CASE WHEN var_a = 'unemployment_rate' THEN mean_a END) AS u,
+           MAX(CASE WHEN var_a = 'hpi_change_annual' THEN mean_a END) AS h,
+           MAX(CASE WHEN var_a = 'gdp_growth_annual' THEN mean_a END) AS g
+    FROM moments WHERE var_a = var_b),
+snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+base AS (
+    SELECT SUM(r.pd_12m * r.lgd_predicted * COALESCE(s.original_upb, 0)) AS el,
+           SUM(COALESCE(s.original_upb, 0)) AS upb
+    FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id),
+shocks AS (SELECT * FROM (VALUES {shocks}) AS t(variable, value)),
+x AS (
+    SELECT variable, value,
+           CASE WHEN variable = 'unemployment_rate' THEN value ELSE u END AS u,
+           CASE WHEN variable = 'hpi_change_annual' THEN value ELSE h END AS h,
+           CASE WHEN variable = 'gdp_growth_annual' THEN value ELSE g END AS g
+    FROM shocks CROSS JOIN means),
+m AS (
+    SELECT variable, value,
+           LEAST(GREATEST(1 + 0.25 * GREATEST(COALESCE(u - 4.3, 0), 0)
+                            + 0.05 * GREATEST(COALESCE(-g, 0), 0), 0.5), 5.0) AS pd_multiplier,
+           LEAST(GREATEST(1 + 0.015 * GREATEST(COALESCE(-(h - 0), 0), 0), 0.5), 3.0)
+               AS lgd_multiplier
+    FROM x)
+SELECT variable, value, pd_multiplier, lgd_multiplier,
+       pd_multiplier * lgd_multiplier * base.el AS loss,
+       pd_multiplier * lgd_multiplier * base.el / base.upb AS loss_rate
+FROM m CROSS JOIN base
+"""
+
+
+def sensitivity_ranges_sql() -> str:
+    """Range of loss per shocked variable, as SQL over the stored tables."""
+    return f"""
+WITH s AS ({macro_sensitivity_sql()}),
+r AS (SELECT variable, MIN(loss) AS min_loss, MAX(loss) AS max_loss,
+             MAX(loss) - MIN(loss) AS range FROM s GROUP BY variable)
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY range DESC, variable) AS INTEGER) AS rank FROM r
+"""

@@ -125,3 +125,56 @@ SELECT s.data_split, AVG(r.pd_12m) AS mean, quantile_cont(r.pd_12m, 0.5) AS medi
 FROM rule r JOIN split s ON s.loan_id = r.loan_id
 GROUP BY s.data_split
 """
+
+
+POPULATION_STABILITY_SQL = f"""
+WITH rule AS ({RULE_SCORES_LOANS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL}),
+x AS (SELECT s.data_split, r.pd_12m AS score
+      FROM rule r JOIN split s ON s.loan_id = r.loan_id),
+edges AS (
+    SELECT list_sort(list_distinct(quantile_cont(score, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6,
+                                                        0.7, 0.8, 0.9, 1.0]))) AS e
+    FROM x WHERE data_split = 'train'),
+inner_edges AS (SELECT e[2:len(e) - 1] AS inner_e, GREATEST(len(e) - 1, 1) AS m FROM edges),
+binned AS (
+    SELECT x.data_split, 1 + len(list_filter(i.inner_e, lambda v: v <= x.score)) AS bin
+    FROM x CROSS JOIN inner_edges i WHERE x.data_split IN ('train', 'validation', 'test')),
+counts AS (SELECT data_split, bin, COUNT(*) AS c FROM binned GROUP BY data_split, bin),
+sizes AS (SELECT data_split, COUNT(*) AS n FROM binned GROUP BY data_split),
+shares AS (SELECT c.data_split, c.bin, c.c / s.n AS share
+           FROM counts c JOIN sizes s ON s.data_split = c.data_split),
+grid AS (SELECT t.split, CAST(r.range AS INTEGER) AS bin
+         FROM (VALUES ('validation'), ('test')) AS t(split), inner_edges i, range(1, i.m + 1) AS r),
+terms AS (
+    SELECT g.split AS current_split, g.bin,
+           GREATEST(COALESCE(b.share, 0.0), 0.0001) AS base_share,
+           GREATEST(COALESCE(k.share, 0.0), 0.0001) AS current_share
+    FROM grid g
+    LEFT JOIN shares b ON b.data_split = 'train' AND b.bin = g.bin
+    LEFT JOIN shares k ON k.data_split = g.split AND k.bin = g.bin),
+rows AS (SELECT *, (current_share - base_share) * ln(current_share / base_share) AS psi_term
+         FROM terms)
+SELECT current_split, bin, base_share, current_share, psi_term, CAST(NULL AS VARCHAR) AS status
+FROM rows
+UNION ALL
+SELECT current_split, 0, NULL, NULL, SUM(psi_term),
+       CASE WHEN SUM(psi_term) < 0.10 THEN 'STABLE' WHEN SUM(psi_term) < 0.25 THEN 'MONITOR'
+            ELSE 'UNSTABLE' END
+FROM rows GROUP BY current_split
+"""
+
+RANK_ORDERING_SQL = f"""
+WITH cal AS ({CALIBRATION_TABLE_SQL}),
+ranked AS (
+    SELECT *,
+           RANK() OVER (PARTITION BY data_split ORDER BY mean_pd)
+             + (COUNT(*) OVER (PARTITION BY data_split, mean_pd) - 1) / 2.0 AS r_pred,
+           RANK() OVER (PARTITION BY data_split ORDER BY actual_rate)
+             + (COUNT(*) OVER (PARTITION BY data_split, actual_rate) - 1) / 2.0 AS r_act
+    FROM cal)
+SELECT data_split,
+       arg_max(actual_rate, bin) / GREATEST(arg_min(actual_rate, bin), 0.001) AS lift,
+       CASE WHEN COUNT(*) >= 2 THEN corr(r_pred, r_act) END AS spearman
+FROM ranked GROUP BY data_split
+"""

@@ -75,6 +75,16 @@ CASES = {
     "loss_histogram": (tail.loss_histogram, tail.loss_histogram_sql(), ["bin"]),
     "score_distribution": (validation.score_distribution, validation.SCORE_DISTRIBUTION_SQL,
                            ["data_split"]),
+    "what_if_grid": (stress.what_if_grid, stress.WHAT_IF_GRID_SQL,
+                     ["unemployment", "hpi_change", "gdp_growth"]),
+    "segment_stress": (stress.segment_stress, stress.SEGMENT_STRESS_SQL,
+                       ["scenario", "dimension", "segment"]),
+    "macro_sensitivity": (tail.macro_sensitivity, tail.macro_sensitivity_sql(),
+                          ["variable", "value"]),
+    "sensitivity_ranges": (tail.sensitivity_ranges, tail.sensitivity_ranges_sql(), ["variable"]),
+    "population_stability": (validation.population_stability,
+                             validation.POPULATION_STABILITY_SQL, ["current_split", "bin"]),
+    "rank_ordering": (validation.rank_ordering, validation.RANK_ORDERING_SQL, ["data_split"]),
     "vintage_default_curve": (loans.vintage_default_curve, loans.VINTAGE_DEFAULT_CURVE_SQL,
                               ["vintage_quarter", "months_on_book"]),
     "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
