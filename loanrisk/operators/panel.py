@@ -9,9 +9,9 @@ The fold is three aggregations joined on ``loan_id``:
   so a hot group of copies never lands whole on one reducer;
 * a narrow one over (``loan_id``, period, balance) for what needs distinct
   periods: months observed and the balance on the second-latest period
-  (exposure at default).  Copies are combined map-side first; the window
-  then sees at most one row per loan and month, a bound set by the
-  calendar, not by the row count;
+  (exposure at default).  The projection is shuffled once on ``loan_id``;
+  copies are then dropped and the window sees at most one row per loan and
+  month, a bound set by the calendar, not by the row count;
 * one over the text codes unpivoted to (loan, field, value), reduced with
   the value as a grouping key, so that no aggregate holds a string buffer
   (which would make Spark sort the panel instead of hashing it).
@@ -132,8 +132,15 @@ def string_facts(panel: DataFrame) -> DataFrame:
 
 def period_facts(panel: DataFrame) -> DataFrame:
     """Per loan: distinct months observed and the balance on the
-    second-latest distinct period (NULL with a single period)."""
+    second-latest distinct period (NULL with a single period).
+
+    The three-column projection is hash-partitioned on ``loan_id`` once;
+    the de-duplication by (loan, month) and the per-loan window both run on
+    that partitioning, so the plan has one exchange instead of two.  A
+    partition then holds whole loans, each at most one row per calendar
+    month."""
     distinct_periods = (panel.select("loan_id", PERIOD, "current_actual_upb")
+                        .repartition("loan_id")
                         .groupBy("loan_id", PERIOD)
                         .agg(F.max("current_actual_upb").alias("upb")))
     w = Window.partitionBy("loan_id").orderBy(F.col(PERIOD).desc())

@@ -100,16 +100,21 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared work
+    folder and read it back.
 
     Used where one loan-level table feeds several branches of a job: the
     branches read the stored copy instead of recomputing the panel fold,
     and the lineage is cut, so a lost executor costs a re-read, not a
-    recomputation from raw data.
+    recomputation from raw data.  A Parquet write computes the plan once
+    (an eager ``checkpoint()`` of an uncached plan computes it twice: once
+    to count, once to write) and later reads prune columns.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
