@@ -46,15 +46,19 @@ _YEAR_ONE = sum(C.SEASONING_FIRST_60[:12])
 # Per loan and month 1..min(term, 360): valuation inputs at age 0, hazard,
 # survival (a product, taken as the exponential of a running sum of logs)
 # and scheduled balance, over the stored tables.
-_MONTHLY_TERMS_SQL = f"""
+def _monthly_terms_sql(pd: str = "r.pd_12m", lgd: str = "r.lgd_predicted") -> str:
+    """Monthly valuation terms with the loan's PD and LGD given as SQL over
+    the rule scores ``r`` (a scenario scales them before the input bounds)."""
+    return f"""
 WITH snapshot AS ({ORIGINATION_SNAPSHOT_SQL}),
 rule AS ({RULE_SCORES_LOANS_SQL}),
 inputs AS (
     SELECT s.loan_id, COALESCE(s.original_upb, 0) AS p,
            LEAST(GREATEST(COALESCE(s.original_interest_rate, 6), 0.1), 20) AS rate,
            trunc(LEAST(GREATEST(COALESCE(s.original_loan_term, 360), 12), 480)) AS n,
-           LEAST(GREATEST(COALESCE(r.pd_12m, 0), 0), 1) AS pd,
-           LEAST(GREATEST(COALESCE(r.lgd_predicted, 0), 0), 1.5) AS lgd
+           {pd} AS scenario_pd, {lgd} AS scenario_lgd,
+           LEAST(GREATEST(COALESCE({pd}, 0), 0), 1) AS pd,
+           LEAST(GREATEST(COALESCE({lgd}, 0), 0), 1.5) AS lgd
     FROM snapshot s JOIN rule r ON r.loan_id = s.loan_id),
 first_years AS (SELECT * FROM (VALUES {_SEASONING_ROWS}) AS v(t, w)),
 seasoning AS (
@@ -73,6 +77,9 @@ SELECT *,
 FROM hazards
 """
 
+
+_MONTHLY_TERMS_SQL = _monthly_terms_sql()
+
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # reserve jobs return; the tests compare each job with its statement.
 PD_TERM_STRUCTURE_SQL = f"""
@@ -298,3 +305,35 @@ DEFAULTED_LGD_BY_SEGMENT_SQL = (
         f"SELECT '{d}' AS dimension, {d} AS segment, COUNT(*) AS loans, "
         f"AVG(lgd_predicted) AS mean_lgd FROM x WHERE {d} IS NOT NULL GROUP BY {d}"
         for d in ("fico_bucket", "ltv_bucket")))
+
+
+def _scenario_row_sql(name: str, pd: str, lgd: str) -> str:
+    return f"""
+SELECT '{name}' AS scenario, COUNT(*) AS loans, SUM(balance) AS total_balance,
+       SUM(ecl) AS total_ecl, SUM(ecl) / NULLIF(SUM(balance), 0) AS ecl_rate,
+       AVG(scenario_pd) AS mean_pd, AVG(scenario_lgd) AS mean_lgd, AVG(ecl) AS mean_ecl,
+       quantile_cont(ecl, 0.5) AS median_ecl
+FROM (SELECT loan_id, MAX(scenario_pd) AS scenario_pd, MAX(scenario_lgd) AS scenario_lgd,
+             GREATEST(MAX(p), 0.0) AS balance,
+             SUM(hazard * survival * lgd * balance / pow(1 + rate / 1200, month)) AS ecl
+      FROM ({_monthly_terms_sql(pd, lgd)}) GROUP BY loan_id)
+"""
+
+
+SCENARIO_WEIGHTED_ECL_SQL = f"""
+WITH scenarios AS (
+    {_scenario_row_sql("baseline", "r.pd_12m", "r.lgd_predicted")}
+    UNION ALL
+    {_scenario_row_sql("adverse", f"LEAST(r.pd_12m * {C.ADVERSE_PD_SCALE}, {C.ADVERSE_PD_CAP})",
+                       f"LEAST(r.lgd_predicted * {C.ADVERSE_LGD_SCALE}, {C.ADVERSE_LGD_CAP})")})
+SELECT * FROM scenarios
+UNION ALL
+SELECT 'weighted', NULL, NULL,
+       {C.SCENARIO_WEIGHTS["baseline"]} * MAX(CASE WHEN scenario = 'baseline' THEN total_ecl END)
+       + {C.SCENARIO_WEIGHTS["adverse"]} * MAX(CASE WHEN scenario = 'adverse' THEN total_ecl END),
+       ({C.SCENARIO_WEIGHTS["baseline"]} * MAX(CASE WHEN scenario = 'baseline' THEN total_ecl END)
+        + {C.SCENARIO_WEIGHTS["adverse"]} * MAX(CASE WHEN scenario = 'adverse' THEN total_ecl END))
+       / MAX(CASE WHEN scenario = 'baseline' THEN total_balance END),
+       NULL, NULL, NULL, NULL
+FROM scenarios
+"""

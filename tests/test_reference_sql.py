@@ -49,6 +49,8 @@ CASES = {
     "pd_term_structure": (reserves.pd_term_structure, reserves.PD_TERM_STRUCTURE_SQL,
                           ["loan_id", "month"]),
     "lifetime_ecl": (reserves.lifetime_ecl, reserves.LIFETIME_ECL_SQL, ["loan_id"]),
+    "scenario_weighted_ecl": (reserves.scenario_weighted_ecl, reserves.SCENARIO_WEIGHTED_ECL_SQL,
+                              ["scenario"]),
     "portfolio_totals": (reserves.portfolio_totals, reserves.PORTFOLIO_TOTALS_SQL, []),
     "scenario_losses": (tail.scenario_losses, tail.scenario_losses_sql(), ["scenario_id"]),
     "default_rate_by_segment": (quality.default_rate_by_segment,
