@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import validation as V
 from . import inputs
-from .loans import DEFAULT_LABELS_SQL, RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL
+from .loans import (DEFAULT_LABELS_SQL, REALISED_LGD_SQL, RISK_BANDS_FLAGS_SQL,
+                    RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # discrimination job returns; the tests compare the job with it.
@@ -178,3 +179,37 @@ SELECT data_split,
        CASE WHEN COUNT(*) >= 2 THEN corr(r_pred, r_act) END AS spearman
 FROM ranked GROUP BY data_split
 """
+
+
+_LGD_ROWS_SQL = f"""
+WITH realised AS ({REALISED_LGD_SQL}),
+rule AS ({RULE_SCORES_LOANS_SQL}),
+split AS ({VINTAGE_SPLIT_SQL}),
+bands AS ({RISK_BANDS_FLAGS_SQL})
+SELECT s.data_split, b.ltv_bucket, b.fico_bucket, b.has_mortgage_insurance,
+       x.lgd AS actual, r.lgd_predicted AS predicted
+FROM realised x JOIN rule r ON r.loan_id = x.loan_id JOIN split s ON s.loan_id = x.loan_id
+JOIN bands b ON b.loan_id = x.loan_id
+WHERE x.lgd IS NOT NULL
+"""
+
+LGD_REGRESSION_METRICS_SQL = f"""
+WITH x AS (
+    SELECT data_split, LEAST(GREATEST(actual, 0.0), 1.5) AS a,
+           LEAST(GREATEST(predicted, 0.0), 1.5) AS p
+    FROM ({_LGD_ROWS_SQL}))
+SELECT data_split, COUNT(*) AS loans,
+       1 - AVG(pow(p - a, 2)) / NULLIF(var_pop(a), 0) AS r2,
+       sqrt(AVG(pow(p - a, 2))) AS rmse, AVG(abs(p - a)) AS mae,
+       AVG(a) AS mean_actual, AVG(p) AS mean_predicted, AVG(p) / NULLIF(AVG(a), 0) AS ratio
+FROM x GROUP BY data_split
+"""
+
+LGD_SEGMENT_BACKTEST_SQL = (
+    f"WITH x AS ({_LGD_ROWS_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment, COUNT(*) AS loans, "
+        "AVG(actual) AS mean_actual, AVG(predicted) AS mean_predicted, "
+        "AVG(predicted) / NULLIF(AVG(actual), 0) AS ratio "
+        f"FROM x WHERE {d} IS NOT NULL GROUP BY {d}"
+        for d in ("ltv_bucket", "fico_bucket", "has_mortgage_insurance")))

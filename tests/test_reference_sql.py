@@ -87,6 +87,10 @@ CASES = {
     "population_stability": (validation.population_stability,
                              validation.POPULATION_STABILITY_SQL, ["current_split", "bin"]),
     "rank_ordering": (validation.rank_ordering, validation.RANK_ORDERING_SQL, ["data_split"]),
+    "lgd_regression_metrics": (validation.lgd_regression_metrics,
+                               validation.LGD_REGRESSION_METRICS_SQL, ["data_split"]),
+    "lgd_segment_backtest": (validation.lgd_segment_backtest, validation.LGD_SEGMENT_BACKTEST_SQL,
+                             ["dimension", "segment"]),
     "vintage_default_curve": (loans.vintage_default_curve, loans.VINTAGE_DEFAULT_CURVE_SQL,
                               ["vintage_quarter", "months_on_book"]),
     "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
