@@ -240,3 +240,32 @@ SELECT COUNT(*) AS defaults, COUNT(lgd) AS lgd_valid, COUNT(*) - COUNT(lgd) AS l
        AVG(ead) AS ead_mean
 FROM r
 """
+
+
+_FICO_ORDER_SQL = ("CASE fico_bucket " + " ".join(
+    f"WHEN '{lab}' THEN {i}" for i, lab in enumerate(C.FICO_BANDS.labels)) + " END")
+LOAN_TABLE_CHECKS_SQL = f"""
+WITH bands AS ({RISK_BANDS_FLAGS_SQL}),
+labels AS ({DEFAULT_LABELS_SQL}),
+realised AS ({REALISED_LGD_SQL}),
+t AS (
+    SELECT b.*, l.default_flag, x.lgd
+    FROM bands b JOIN labels l ON l.loan_id = b.loan_id
+    LEFT JOIN realised x ON x.loan_id = b.loan_id),
+rates AS (SELECT {_FICO_ORDER_SQL} AS o, AVG(default_flag) AS rate FROM t
+          WHERE fico_bucket IS NOT NULL GROUP BY fico_bucket),
+steps AS (SELECT rate, lag(rate) OVER (ORDER BY o) AS prev FROM rates),
+checks AS (
+    SELECT 'duplicate_ids' AS name, COUNT(*) - COUNT(DISTINCT loan_id) AS value FROM t
+    UNION ALL
+    SELECT 'nonbinary_flags', {" + ".join(
+        f"COUNT(*) FILTER (WHERE NOT COALESCE({f} IN (0, 1), false))"
+        for f in ("default_flag",) + FLAG_COLUMNS)} FROM t
+    UNION ALL
+    SELECT 'lgd_out_of_range', COUNT(*) FILTER (WHERE lgd IS NOT NULL AND NOT lgd BETWEEN 0 AND 1.5)
+    FROM t
+    UNION ALL
+    SELECT 'fico_rate_increases', COUNT(*) FILTER (WHERE rate > prev) FROM steps)
+SELECT name AS "check", CAST(value AS BIGINT) AS value, CAST(value = 0 AS INTEGER) AS passed
+FROM checks
+"""

@@ -73,6 +73,7 @@ CASES = {
                                  reserves.DEFAULTED_LGD_BY_SEGMENT_SQL, ["dimension", "segment"]),
     "numeric_profile": (quality.numeric_profile, quality.NUMERIC_PROFILE_SQL, ["column_name"]),
     "lgd_coverage": (quality.lgd_coverage, quality.LGD_COVERAGE_SQL, []),
+    "loan_table_checks": (quality.loan_table_checks, quality.LOAN_TABLE_CHECKS_SQL, ["check"]),
     "macro_moments": (tail.macro_moments, tail.MACRO_MOMENTS_SQL, ["var_a", "var_b"]),
     "loss_histogram": (tail.loss_histogram, tail.loss_histogram_sql(), ["bin"]),
     "score_distribution": (validation.score_distribution, validation.SCORE_DISTRIBUTION_SQL,
