@@ -17,6 +17,27 @@ from pyspark.sql import functions as F
 from ..operators.scoring import score_applications_rule
 from ..session import fresh_path, path_exists
 from ..sources.tables import TABLE_SCHEMAS
+from ..plans.applications import SCORE_APPLICATIONS_RULE_SQL
+
+# Reference SQL (DuckDB, over the stored tables as views) stating the final
+# result of each stream over the whole table, whatever the batching; the
+# tests compare the streams with it.
+SCORES_TABLE_SQL = f"""
+WITH scored AS ({SCORE_APPLICATIONS_RULE_SQL}),
+apps AS (SELECT DISTINCT app_id, submitted_at FROM loan_applications)
+SELECT s.app_id, CAST(a.submitted_at AS DATE) AS submitted_day, s.pd, s.lgd, s.grade, s.quick_ecl
+FROM scored s JOIN apps a ON a.app_id = s.app_id
+"""
+
+DAILY_VOLUME_SQL = f"""
+WITH scored AS ({SCORE_APPLICATIONS_RULE_SQL}),
+apps AS (SELECT DISTINCT app_id, submitted_at, upper(trim(channel)) AS channel, amount
+         FROM loan_applications)
+SELECT CAST(a.submitted_at AS DATE) AS submitted_day, a.channel, COUNT(*) AS applications,
+       AVG(s.pd) AS mean_pd, SUM(a.amount) AS total_amount
+FROM scored s JOIN apps a ON a.app_id = s.app_id
+GROUP BY CAST(a.submitted_at AS DATE), a.channel
+"""
 
 SCORE_COLUMNS = ("app_id", "submitted_day", "pd", "lgd", "grade", "quick_ecl")
 STORED_COLUMNS = SCORE_COLUMNS + ("channel", "amount", "rating_label", "ltv")

@@ -12,6 +12,7 @@ import pytest
 
 from loanrisk.plans import (applications, ingest, loans, models, quality, reserves, stress,
                             tail, validation)
+from loanrisk.streaming import applications as app_stream
 
 CASES = {
     "default_labels": (loans.default_labels, loans.DEFAULT_LABELS_SQL, ["loan_id"]),
@@ -46,6 +47,11 @@ CASES = {
     "score_applications_rule": (applications.score_applications_rule,
                                 applications.SCORE_APPLICATIONS_RULE_SQL, ["app_id"]),
     "layout_violations": (ingest.layout_violations, ingest.LAYOUT_VIOLATIONS_SQL, ["rule"]),
+    "application_scoring_stream": (app_stream.application_scoring_stream,
+                                   app_stream.SCORES_TABLE_SQL, ["app_id"]),
+    "application_daily_volume_stream": (app_stream.application_daily_volume_stream,
+                                        app_stream.DAILY_VOLUME_SQL,
+                                        ["submitted_day", "channel"]),
     "pd_term_structure": (reserves.pd_term_structure, reserves.PD_TERM_STRUCTURE_SQL,
                           ["loan_id", "month"]),
     "lifetime_ecl": (reserves.lifetime_ecl, reserves.LIFETIME_ECL_SQL, ["loan_id"]),
