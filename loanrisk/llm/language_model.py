@@ -22,6 +22,9 @@ from loanrisk.session import materialize, ship_package
 SHARED_WORDS = 1 << 18
 #: Rounds of training; each uses its own share of the texts.
 ROUNDS = 2
+#: Tokens from which one task learns at least, so that the weights' changes
+#: stay small beside the corpus however many files it has.
+TASK_TOKENS = 2_000_000
 _BLOCK = 1 << 10
 
 
@@ -128,6 +131,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast((vocabulary, model))
         part = train.where(F.pmod(F.xxhash64("doc"), F.lit(ROUNDS)) == turn).select("text")
+        part = part.coalesce(int(total) // (ROUNDS * TASK_TOKENS) + 1)
         # summed in two levels, so that no task adds up the changes of all others
         change = (part.mapInArrow(_train(shared), "block int, change binary")
                   .groupBy("block", F.pmod(F.spark_partition_id(), F.lit(64)).alias("some")).applyInArrow(_add, "block int, change binary")

@@ -105,7 +105,7 @@ class Trainer:
         slope = np.exp(_softmax_log(logits))
         slope[np.arange(len(target)), target] -= 1
         width = slope.shape[1]
-        flat = rows.T.ravel()
+        flat = rows.T.astype(np.uint16).ravel()  # all 2 * ROWS numbers fit, and short numbers sort fastest
         order = np.argsort(flat, kind="stable")
         flat = flat[order]
         first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
