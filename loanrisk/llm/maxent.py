@@ -105,14 +105,13 @@ class Trainer:
         slope = np.exp(_softmax_log(logits))
         slope[np.arange(len(target)), target] -= 1
         width = slope.shape[1]
-        flat = rows.T.astype(np.uint16).ravel()  # all 2 * ROWS numbers fit, and short numbers sort fastest
-        order = np.argsort(flat, kind="stable")
-        flat = flat[order]
-        first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-        touched = flat[first]
-        total = np.add.reduceat(slope[order % len(target)], first, axis=0)
-        uses = np.diff(np.append(first, len(flat)))
-        total /= np.sqrt(uses)[:, None]  # a frequent feature takes longer steps, but not in proportion
+        flat = rows.T.ravel()
+        uses = np.bincount(flat, minlength=len(self.seen))
+        touched = np.flatnonzero(uses)
+        uses = uses[touched]
+        total = np.stack([np.bincount(flat, np.tile(column, FEATURES), len(self.seen))[touched]
+                          for column in np.ascontiguousarray(slope.T)], axis=1).astype(np.float32)
+        total /= np.sqrt(uses, dtype=np.float32)[:, None]  # a frequent feature takes longer steps, but not in proportion
         square = self.square[touched, :width] + total**2
         self.square[touched, :width] = square
         self.model.weights[touched, :width] -= RATE * total / np.sqrt(square)
