@@ -3,7 +3,7 @@ the origination-month join and historical moments.
 
 The monthly table has one row per calendar month of the observed range, so
 its size is fixed by the calendar (about 170 rows for 2000–2013) whatever
-the portfolio size; it is broadcast to the loan table.
+the portfolio size; Spark broadcasts it to the loan table by its measured size.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..session import checked_broadcast
-
-# A monthly grid of 1,000 years is far beyond any real history.
-MAX_MONTHS = 12_000
 
 
 def resample_monthly(obs: DataFrame, series=C.MACRO_SERIES) -> DataFrame:
@@ -64,8 +60,7 @@ def join_macro(loans: DataFrame, macro: DataFrame) -> DataFrame:
     """Attach the origination month's macro values to every loan (left join:
     loans outside the grid or without a date keep NULLs) and
     ``fico_x_unemployment``."""
-    small = checked_broadcast(macro.select("month", *C.MACRO_COLUMNS), MAX_MONTHS,
-                              "monthly macro table")
+    small = macro.select("month", *C.MACRO_COLUMNS)
     drop = [c for c in C.MACRO_COLUMNS if c in loans.columns]
     out = (loans.drop(*drop)
            .withColumn("_month", F.trunc("origination_date", "month"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions import clip
+from ..session import ensure_checkpoint_dir
 from .quantiles import exact_quantiles
 from .scorecard import BinTable, sigmoid, woe_encode
 
@@ -193,14 +194,17 @@ class Boosted:
     model: PipelineModel
 
     def score(self, df: DataFrame, out: str) -> DataFrame:
-        x = fill_medians(df, self.medians)
+        # the model reads filled copies under the fields' names; the fields come back as they were
+        own = {f"_own_{c}": F.col(c) for c in self.medians if c in df.columns}
+        x = fill_medians(df.withColumns(own), self.medians)
         pred = self.model.transform(x)
         if self.kind == "pd":
             value = vector_to_array(F.col("probability"))[1]
         else:
             value = F.col("prediction")
         added = [c for c in pred.columns if c not in x.columns]
-        return pred.withColumn(out, value).drop(*[c for c in added if c != out])
+        scored = pred.withColumn(out, value).drop(*[c for c in added if c != out])
+        return scored.withColumns({c.removeprefix("_own_"): F.col(c) for c in own}).drop(*own)
 
     def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
         gbt = self.model.stages[-1]
@@ -212,11 +216,15 @@ class Boosted:
         return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
     def save(self, path: str) -> None:
+        """Stores the trees, and beside them the kind, features and training medians."""
         self.model.save(f"{path}/model")
+        told = json.dumps({"kind": self.kind, "features": self.features, "medians": dict(self.medians)})
+        SparkSession.active().createDataFrame([(told,)], "inputs string").coalesce(1).write.parquet(f"{path}/inputs")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, kind: str, features, medians) -> Boosted:
-        return cls(kind, tuple(features), medians, PipelineModel.load(f"{path}/model"))
+    def load(cls, spark: SparkSession, path: str) -> Boosted:
+        told = json.loads(spark.read.parquet(f"{path}/inputs").first()["inputs"])
+        return cls(told["kind"], tuple(told["features"]), told["medians"], PipelineModel.load(f"{path}/model"))
 
 
 def _boost_pipeline(df: DataFrame, features: Sequence[str], estimator) -> Pipeline:
@@ -241,6 +249,7 @@ def fit_pd_boosted(train: DataFrame, features: Sequence[str], target: str = "def
     gbt = GBTClassifier(featuresCol="_x", labelCol="_y", weightCol="_w", maxIter=p.trees,
                         maxDepth=p.depth, stepSize=p.learning_rate, seed=p.seed,
                         maxBins=p.max_bins)
+    ensure_checkpoint_dir(train.sparkSession)  # cuts the trees' growing lineage
     model = _boost_pipeline(x, features, gbt).fit(x)
     return Boosted("pd", tuple(features), med, model)
 
@@ -253,6 +262,7 @@ def fit_lgd_boosted(train: DataFrame, features: Sequence[str] = C.LGD_FEATURES,
     gbt = GBTRegressor(featuresCol="_x", labelCol="_y", maxIter=p.trees, maxDepth=p.depth,
                        stepSize=p.learning_rate, seed=p.seed, maxBins=p.max_bins,
                        lossType="squared")
+    ensure_checkpoint_dir(train.sparkSession)  # cuts the trees' growing lineage
     model = _boost_pipeline(x, features, gbt).fit(x)
     return Boosted("lgd", tuple(features), med, model)
 

@@ -108,11 +108,6 @@ def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (),
             .groupBy(*by, "_v").agg(F.sum("_w").cast("long").alias("_c")))
 
 
-# Above this many distinct values in a group, quantiles are located with
-# bucketed running counts instead of Spark's in-memory ``percentile``.
-IN_MEMORY_DISTINCT_LIMIT = 200_000
-
-
 def interpolate(lo: Column, hi: Column, f: Column) -> Column:
     """Linear interpolation between neighbouring order statistics, rounded
     as numpy's default method rounds it (from the nearer end), so that an
@@ -122,31 +117,18 @@ def interpolate(lo: Column, hi: Column, f: Column) -> Column:
 
 def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequence[float],
                           by: Sequence[str] = (), names: Sequence[str] | None = None,
-                          buckets: int = DEFAULT_BUCKETS,
-                          in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Interpolated quantiles from a table of (group…, value, count) rows
     with one row per distinct value.
 
     Each quantile sits between the values holding ranks floor(h) and
-    ceil(h), h = (n − 1)·p.  Ranks come from running counts over the
-    distinct values: when every group has at most ``in_memory_limit``
-    distinct values (checked with one small aggregation) a window per group
-    takes them; beyond that bound, bucketed running counts do, so no task
-    holds more than one bucket of a group.
+    ceil(h), h = (n − 1)·p.  Ranks come from bucketed running counts over the
+    distinct values, so no task holds more than one bucket of a group.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     x = counts.select(*by, F.col(value).cast("double").alias("_v"),
                       F.col(count).cast("long").alias("_c")).filter(F.col("_c") > 0)
-    sizes = (x.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")) if by
-             else x.agg(F.count(F.lit(1)).alias("_d")))
-    widest = sizes.agg(F.max("_d")).first()[0] or 0
-    if widest <= in_memory_limit:
-        group = Window.partitionBy(*by)
-        earlier = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-        cum = x.withColumns({"_c_before": F.coalesce(F.sum("_c").over(earlier), F.lit(0)),
-                             "_c_total": F.sum("_c").over(group)})
-    else:
-        cum = running_totals(x, "_v", ["_c"], by, buckets)
+    cum = running_totals(x, "_v", ["_c"], by, buckets)
     n = F.col("_c_total")
     aggs = [F.first(n).cast("long").alias("n")]
     for p, name in zip(probs, names):
@@ -165,15 +147,14 @@ def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: Sequ
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    buckets: int = DEFAULT_BUCKETS,
-                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Linearly interpolated quantiles (as numpy's default) per group.
 
     Returns ``by``…, ``n`` and one column per probability (``names`` or
     ``q0``, ``q1``, …).  Groups without non-NULL values are absent.
     """
     counts = value_counts(df, value, by)
-    return quantiles_from_counts(counts, "_v", "_c", probs, by, names, buckets, in_memory_limit)
+    return quantiles_from_counts(counts, "_v", "_c", probs, by, names, buckets)
 
 
 def exact_median(df: DataFrame, value: str | Column, by: Sequence[str] = (),

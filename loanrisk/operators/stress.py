@@ -10,19 +10,18 @@ aggregated first and the scenarios applied to the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import lgd_multiplier, pd_multiplier
-from ..session import checked_broadcast
 from .segments import segment_table
 
-# Scenario paths: at most this many (scenario, quarter) rows are broadcast or
-# turned into aggregate expressions.
-MAX_PATH_ROWS = 2_000
+# Scenario quarters that one pass over the loans aggregates side by side.
+QUARTERS_PER_PASS = 120
 
 
 def numbered_paths(paths: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def stress_multipliers(paths: DataFrame, baseline: str = "baseline",
     last = base.agg(F.max("_bstep").alias("_last"))
     x = _with_last(x, last)
     x = x.withColumn("_bstep", F.least(F.col("step"), F.col("_last")))
-    x = x.join(checked_broadcast(base, MAX_PATH_ROWS, "baseline path"), "_bstep", "left")
+    x = x.join(base, "_bstep", "left")
     du = F.col("unemployment_rate") - F.col("_bu")
     dh = F.lit(100.0) * (F.try_divide(F.col("house_price_index"), F.col("_bh")) - 1)
     g = F.col("real_gdp_growth")
@@ -82,13 +81,12 @@ def peak_quarter(multipliers: DataFrame) -> DataFrame:
             .select("scenario", "quarter", "pd_multiplier", "lgd_multiplier"))
 
 
-def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a table whose size is bounded by construction (scenario
-    quarters), checking the bound."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return rows
+def by_quarters(paths: DataFrame, aggregate: Callable[[list], DataFrame]) -> DataFrame:
+    """Union of ``aggregate(rows)`` over groups of scenario quarters, so that
+    each pass has a bounded number of expressions however many there are."""
+    rows = paths.collect()
+    groups = [rows[i:i + QUARTERS_PER_PASS] for i in range(0, len(rows), QUARTERS_PER_PASS)] or [[]]
+    return reduce(DataFrame.unionByName, map(aggregate, groups))
 
 
 def _num(x: float) -> str:
@@ -112,24 +110,26 @@ def stress_loss_path(scored: DataFrame, multipliers: DataFrame,
     quarterly loss Σ PD·LGD·balance / 4 and the running total over the
     scenario's quarters.
 
-    The scenario quarters (a bounded table) are collected and turned into
-    one wide aggregation over the loans — three sums per quarter — so the
-    loans are scanned once and no loan × quarter rows are materialised.
+    The scenario quarters become wide aggregations over the loans — three sums
+    per quarter, many quarters per pass — so no loan × quarter rows are
+    materialised.
     """
-    rows = collect_small(multipliers.select("scenario", "quarter", "step", "pd_multiplier",
-                                            "lgd_multiplier"), MAX_PATH_ROWS, "stress multipliers")
-    aggs = ["count(1) AS _n"]
-    for k, r in enumerate(rows):
-        spd, slgd, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
-                                      balance)
-        aggs += [f"sum({spd}) AS _p{k}", f"sum({slgd}) AS _l{k}", f"sum({el}) AS _e{k}"]
-    wide = scored.agg(*[F.expr(a) for a in aggs])
-    items = ", ".join(
-        f"named_struct('scenario', {_text(r['scenario'])}, 'quarter', {_text(r['quarter'])}, "
-        f"'step', {int(r['step'])}, 'mean_pd', _p{k} / _n, 'mean_lgd', _l{k} / _n, "
-        f"'quarterly_loss', _e{k} / 4D)"
-        for k, r in enumerate(rows))
-    long = wide.selectExpr(f"explode(array({items})) AS r").select("r.*")
+    def stressed(rows: list) -> DataFrame:
+        aggs = ["count(1) AS _n"]
+        for k, r in enumerate(rows):
+            spd, slgd, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
+                                          balance)
+            aggs += [f"sum({spd}) AS _p{k}", f"sum({slgd}) AS _l{k}", f"sum({el}) AS _e{k}"]
+        wide = scored.agg(*[F.expr(a) for a in aggs])
+        items = ", ".join(
+            f"named_struct('scenario', {_text(r['scenario'])}, 'quarter', {_text(r['quarter'])}, "
+            f"'step', {int(r['step'])}, 'mean_pd', _p{k} / _n, 'mean_lgd', _l{k} / _n, "
+            f"'quarterly_loss', _e{k} / 4D)"
+            for k, r in enumerate(rows))
+        return wide.selectExpr(f"explode(array({items})) AS r").select("r.*")
+
+    long = by_quarters(multipliers.select("scenario", "quarter", "step", "pd_multiplier",
+                                          "lgd_multiplier"), stressed)
     w = (Window.partitionBy("scenario").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return long.withColumn("cumulative_loss", F.sum("quarterly_loss").over(w))
@@ -166,22 +166,24 @@ def segment_stress(scored: DataFrame, peak: DataFrame,
     their rates over balance, the rate change and the EL ratio.
 
     One grouping-sets pass over the loans computes the stressed EL of every
-    scenario's peak quarter side by side (a bounded list of scenarios).
+    scenario's peak quarter side by side.
     """
-    rows = collect_small(peak, MAX_PATH_ROWS, "peak quarters")
-    bal = f"coalesce({balance}, 0D)"
-    aggs = ["count(1) AS loans", f"sum({bal}) AS balance",
-            f"sum(pd_12m * lgd_predicted * {bal}) AS base_el"]
-    for k, r in enumerate(rows):
-        _, _, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
-                                 balance)
-        aggs.append(f"sum({el}) AS _e{k}")
-    seg = segment_table(scored, dims, [F.expr(a) for a in aggs])
-    items = ", ".join(f"named_struct('scenario', {_text(r['scenario'])}, 'stressed_el', _e{k})"
-                      for k, r in enumerate(rows))
-    out = seg.selectExpr("dimension", "segment", "loans", "balance", "base_el",
-                         f"explode(array({items})) AS r").select(
-        "r.scenario", "dimension", "segment", "loans", "balance", "base_el", "r.stressed_el")
+    def stressed(rows: list) -> DataFrame:
+        bal = f"coalesce({balance}, 0D)"
+        aggs = ["count(1) AS loans", f"sum({bal}) AS balance",
+                f"sum(pd_12m * lgd_predicted * {bal}) AS base_el"]
+        for k, r in enumerate(rows):
+            _, _, el = _stressed_sql(r["pd_multiplier"], r["lgd_multiplier"], pd_cap, lgd_cap,
+                                     balance)
+            aggs.append(f"sum({el}) AS _e{k}")
+        seg = segment_table(scored, dims, [F.expr(a) for a in aggs])
+        items = ", ".join(f"named_struct('scenario', {_text(r['scenario'])}, 'stressed_el', _e{k})"
+                          for k, r in enumerate(rows))
+        return seg.selectExpr("dimension", "segment", "loans", "balance", "base_el",
+                              f"explode(array({items})) AS r").select(
+            "r.scenario", "dimension", "segment", "loans", "balance", "base_el", "r.stressed_el")
+
+    out = by_quarters(peak, stressed)
     out = out.withColumns({
         "base_rate": F.try_divide(F.col("base_el"), F.col("balance")),
         "stressed_rate": F.try_divide(F.col("stressed_el"), F.col("balance"))})

@@ -21,7 +21,7 @@ from ..operators import models as M
 from ..operators import scorecard as S
 from ..operators import validation as V
 from ..operators.scoring import application_features, quick_ecl
-from ..operators.stress import collect_small, numbered_paths
+from ..operators.stress import by_quarters, numbered_paths
 from ..session import fresh_path, materialize
 from ..sources.tables import read_table
 from . import inputs
@@ -283,6 +283,8 @@ def compare_scores(pd_scored: DataFrame, lgd_scored: DataFrame | None) -> DataFr
         allm = allm.unionByName(p)
     wide = allm.groupBy("family", "data_split", "metric").pivot(
         "role", ["primary", "challenger"]).agg(F.first("v"))
+    # the population index compares later splits with the training split
+    wide = wide.where((F.col("metric") != "psi") | (F.col("data_split") != "train"))
     return wide.withColumn("gap", F.col("challenger") - F.col("primary"))
 
 
@@ -331,11 +333,10 @@ def rescored_path(loans: DataFrame, paths: DataFrame, card: M.Scorecard,
 
     A scenario value is the same for every loan, so its WoE term and its
     linear LGD term are constants computed once per quarter; only
-    FICO × unemployment mixes loan and scenario.  Each scenario quarter (a
-    bounded table) becomes a column of one wide aggregation over the loans,
-    so no loan × scenario rows are emitted.
+    FICO × unemployment mixes loan and scenario.  Scenario quarters become
+    columns of wide aggregations over the loans, so no loan × scenario rows are
+    emitted.
     """
-    rows = collect_small(numbered_paths(paths), 2_000, "scenario paths")
     x = M.lgd_scoring_inputs(loans)
     macro_feats = set(C.SCENARIO_FEATURE_MAP.values())
     z_loan = F.lit(card.intercept)
@@ -344,38 +345,42 @@ def rescored_path(loans: DataFrame, paths: DataFrame, card: M.Scorecard,
             z_loan = z_loan + F.lit(card.coefficients[f]) * card.bins.encode(
                 f, F.col(f), isinstance(x.schema[f].dataType, T.StringType))
     x = x.withColumns({"_z": z_loan, "_lgd0": lgd.predictor()})
-    aggs = [F.sum(F.coalesce(F.col(balance), F.lit(0.0))).alias("_bal")]
-    for k, r in enumerate(rows):
-        values = {feat: float(r[src]) for src, feat in C.SCENARIO_FEATURE_MAP.items()
-                  if r[src] is not None}
-        z = F.col("_z")
-        for f in card.features:
-            if f in macro_feats:
-                if f in values:
-                    z = z + F.lit(card.coefficients[f] * card.bins.woe_of(f, values[f]))
-                else:
-                    z = z + F.lit(card.coefficients[f]) * card.bins.encode(f, F.col(f))
-        if "fico_x_unemployment" in card.features:
-            u = (F.lit(values["unemployment_rate"]) if "unemployment_rate" in values
-                 else F.col("unemployment_rate"))
-            z = z + F.lit(card.coefficients["fico_x_unemployment"]) * card.bins.encode(
-                "fico_x_unemployment", F.col("borrower_credit_score") * u)
-        shift = F.lit(0.0)
-        for f, v in values.items():
-            if f in lgd.features:
-                own = F.coalesce(F.col(f).cast("double"), F.lit(lgd.medians.get(f)))
-                shift = shift + F.lit(lgd.coefficients[f]) * (F.lit(v) - own)
-        pd_k = S.sigmoid(z)
-        lgd_k = clip(F.col("_lgd0") + shift, *C.LGD_CLIP_SCORE)
-        aggs += [F.avg(pd_k).alias(f"_p{k}"), F.avg(lgd_k).alias(f"_l{k}"),
-                 F.avg(pd_k * lgd_k).alias(f"_e{k}")]
-    wide = x.agg(*aggs)
-    long = wide.select("_bal", F.explode(F.array(*[
-        F.struct(F.lit(r["scenario"]).alias("scenario"), F.lit(r["quarter"]).alias("quarter"),
-                 F.lit(r["step"]).alias("step"), F.col(f"_p{k}").alias("mean_pd"),
-                 F.col(f"_l{k}").alias("mean_lgd"),
-                 (F.col(f"_e{k}") * F.col("_bal") / 4.0).alias("quarterly_loss"))
-        for k, r in enumerate(rows)])).alias("r")).select("_bal", "r.*")
+
+    def rescored(rows: list) -> DataFrame:
+        aggs = [F.sum(F.coalesce(F.col(balance), F.lit(0.0))).alias("_bal")]
+        for k, r in enumerate(rows):
+            values = {feat: float(r[src]) for src, feat in C.SCENARIO_FEATURE_MAP.items()
+                      if r[src] is not None}
+            z = F.col("_z")
+            for f in card.features:
+                if f in macro_feats:
+                    if f in values:
+                        z = z + F.lit(card.coefficients[f] * card.bins.woe_of(f, values[f]))
+                    else:
+                        z = z + F.lit(card.coefficients[f]) * card.bins.encode(f, F.col(f))
+            if "fico_x_unemployment" in card.features:
+                u = (F.lit(values["unemployment_rate"]) if "unemployment_rate" in values
+                     else F.col("unemployment_rate"))
+                z = z + F.lit(card.coefficients["fico_x_unemployment"]) * card.bins.encode(
+                    "fico_x_unemployment", F.col("borrower_credit_score") * u)
+            shift = F.lit(0.0)
+            for f, v in values.items():
+                if f in lgd.features:
+                    own = F.coalesce(F.col(f).cast("double"), F.lit(lgd.medians.get(f)))
+                    shift = shift + F.lit(lgd.coefficients[f]) * (F.lit(v) - own)
+            pd_k = S.sigmoid(z)
+            lgd_k = clip(F.col("_lgd0") + shift, *C.LGD_CLIP_SCORE)
+            aggs += [F.avg(pd_k).alias(f"_p{k}"), F.avg(lgd_k).alias(f"_l{k}"),
+                     F.avg(pd_k * lgd_k).alias(f"_e{k}")]
+        wide = x.agg(*aggs)
+        return wide.select("_bal", F.explode(F.array(*[
+            F.struct(F.lit(r["scenario"]).alias("scenario"), F.lit(r["quarter"]).alias("quarter"),
+                     F.lit(r["step"]).alias("step"), F.col(f"_p{k}").alias("mean_pd"),
+                     F.col(f"_l{k}").alias("mean_lgd"),
+                     (F.col(f"_e{k}") * F.col("_bal") / 4.0).alias("quarterly_loss"))
+            for k, r in enumerate(rows)])).alias("r")).select("_bal", "r.*")
+
+    long = by_quarters(numbered_paths(paths), rescored)
     w = (Window.partitionBy("scenario").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     long = long.withColumn("cumulative_loss", F.sum("quarterly_loss").over(w))

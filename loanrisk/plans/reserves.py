@@ -16,7 +16,7 @@ from ..operators import ecl as E
 from ..operators.panel import origination_snapshot
 from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
                     RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
@@ -161,8 +161,11 @@ def lifetime_ecl(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def scenario_summary(scored_loans: DataFrame, weights=None) -> DataFrame:
     """Portfolio ECL per scenario (baseline, adverse) plus the weighted row."""
-    both = E.scenario_inputs(scored_loans)
-    valued = E.lifetime_ecl(both)
+    needed = ("original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted")
+    both = E.scenario_inputs(scored_loans.select(*needed))
+    # valued once and stored: the summary reads it for the totals and for the median
+    valued = materialize(E.lifetime_ecl(both).select(
+        "scenario", "pd_12m", "lgd_predicted", "current_balance", "ecl_dollars"), "valued_loans")
     summary = E.portfolio_ecl(valued, ["scenario"]).select(
         "scenario", F.col("loans").cast("long"), "total_balance", "total_ecl", "ecl_rate",
         "mean_pd", "mean_lgd", "mean_ecl", "median_ecl")
@@ -199,7 +202,7 @@ def ecl_segments(loan_ecl_df: DataFrame, dims=("fico_bucket", "ltv_bucket", "ori
 
 def ecl_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reserve by FICO band, LTV band and origination year (2004 on)."""
-    return ecl_segments(loan_ecl(inputs.rule_scored_loans(spark, data_dir)))
+    return ecl_segments(loan_ecl(report_columns(inputs.rule_scored_loans(spark, data_dir))))
 
 
 def defaulted_lgd_segments(scored: DataFrame, dims=("fico_bucket", "ltv_bucket")) -> DataFrame:
@@ -227,6 +230,12 @@ def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(inputs.rule_scored_loans(spark, data_dir))
 
 
+def report_columns(scored: DataFrame) -> DataFrame:
+    """The columns that valuation and reports read, of a scored loan table."""
+    return scored.select("original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted",
+                         "default_flag", "borrower_credit_score", "fico_bucket", "ltv_bucket", "origination_year")
+
+
 def dashboard_tables(loan_ecl_df: DataFrame) -> dict[str, DataFrame]:
     """Pre-aggregated report tables from loan-level ECL results."""
     seg = ecl_segments(loan_ecl_df, min_year=2004)
@@ -243,7 +252,7 @@ def dashboard_extracts(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Writes the report tables and returns them stacked as
     (table, dimension, segment, metric, value) rows."""
-    loans = loan_ecl(inputs.rule_scored_loans(spark, data_dir))
+    loans = materialize(loan_ecl(report_columns(inputs.rule_scored_loans(spark, data_dir))), "valued_loans")
     root = output or fresh_path(spark, "dashboard")
     parts = []
     for name, df in dashboard_tables(loans).items():

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs write, and what Python workers import."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.loanrisk.workDir"
 
@@ -14,26 +13,12 @@ WORK_DIR_CONF = "spark.loanrisk.workDir"
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
-    Uses ``spark.loanrisk.workDir`` if set, else the cluster's
-    ``spark.checkpoint.dir``.  Only a local-mode session without either gets a
-    fresh temporary folder (one machine, so local disk is shared), which is
-    also registered as its checkpoint folder.
+    ``spark.loanrisk.workDir`` if set, else the cluster's ``spark.checkpoint.dir``,
+    else a folder in the session's warehouse, which all executors share.
     """
-    conf = spark.conf.get(WORK_DIR_CONF, None)
-    if conf:
-        return conf.rstrip("/")
-    sc = spark.sparkContext
-    ck = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if ck:
-        return ck.rstrip("/")
-    if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="loanrisk-")
-        sc.setCheckpointDir(path)
-        spark.conf.set(WORK_DIR_CONF, path)
-        return path
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir (or "
-        f"{WORK_DIR_CONF}) to a folder every executor can reach")
+    shared = (spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+              or spark.conf.get("spark.checkpoint.dir", None))
+    return (shared or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loanrisk-work").rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -48,24 +33,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(ck or f"{work_dir(spark)}/checkpoints")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a side whose row count is checked first.
-
-    Raises instead of broadcasting a table that grew past its bound; callers
-    document why the bound holds (a month grid, a scenario set, a bin table).
-    """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, above the broadcast bound {max_rows}")
-    return F.broadcast(df)
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast when the row count is within ``max_rows``; else leave the join
-    strategy to Spark (sort-merge join with adaptive skew handling)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -117,6 +84,13 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder (any Hadoop file system)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

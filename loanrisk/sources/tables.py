@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import is_folder
+
 S, D, DT, I = T.StringType(), T.DoubleType(), T.DateType(), T.IntegerType()
 
 # The typed loan-month panel: 44 fields of the performance layout plus the vintage.
@@ -102,6 +104,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*wanted)
 
 
+def stream_table(spark: SparkSession, path: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream: a folder of part files, in which later files
+    are picked up as they arrive, or a single file."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, file = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file).parquet(folder)
+
+
 def read_panel(spark: SparkSession, data_dir: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     return read_table(spark, data_dir, "loan_months", columns)

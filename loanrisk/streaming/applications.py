@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.scoring import score_applications_rule
 from ..session import fresh_path, path_exists
-from ..sources.tables import TABLE_SCHEMAS
+from ..sources.tables import stream_table
 from ..plans.applications import SCORE_APPLICATIONS_RULE_SQL
 
 # Reference SQL (DuckDB, over the stored tables as views) stating the final
@@ -43,17 +43,6 @@ SCORE_COLUMNS = ("app_id", "submitted_day", "pd", "lgd", "grade", "quick_ecl")
 STORED_COLUMNS = SCORE_COLUMNS + ("channel", "amount", "rating_label", "ltv")
 
 
-def application_stream(spark: SparkSession, source_dir: str,
-                       file_glob: str = "loan_applications*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Applications as a stream of Parquet files in ``source_dir``."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["loan_applications"])
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
 def _days(batch: DataFrame) -> list:
     # A micro-batch touches a handful of submission days.
     return [r[0] for r in batch.select("submitted_day").distinct().collect()]
@@ -76,11 +65,10 @@ def upsert_scores(spark: SparkSession, batch: DataFrame, target: str) -> None:
     new.write.mode("append").partitionBy("submitted_day").parquet(target)
 
 
-def run_scoring_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None,
-                       file_glob: str = "loan_applications*.parquet") -> None:
+def run_scoring_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> None:
     """Process every available file, then stop (restartable from ``checkpoint``)."""
-    stream = application_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = stream_table(spark, source, "loan_applications", max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, _: upsert_scores(spark, df, target))
          .trigger(availableNow=True).start())
@@ -99,7 +87,7 @@ def application_scoring_stream(spark: SparkSession, data_dir: str, target: str |
     and return the table."""
     target = target or fresh_path(spark, "application_scores")
     checkpoint = checkpoint or f"{target}_checkpoint"
-    run_scoring_stream(spark, data_dir, target, checkpoint)
+    run_scoring_stream(spark, f"{data_dir}/loan_applications.parquet", target, checkpoint)
     return read_scores(spark, target)
 
 
@@ -132,10 +120,9 @@ def read_daily(spark: SparkSession, daily: str) -> DataFrame:
                          "r.mean_pd", "r.total_amount")
 
 
-def run_daily_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None,
-                     file_glob: str = "loan_applications*.parquet") -> None:
-    stream = application_stream(spark, source_dir, file_glob, max_files_per_trigger)
+def run_daily_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    stream = stream_table(spark, source, "loan_applications", max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: update_daily(spark, df, bid, f"{root}/applications",
                                                     f"{root}/daily"))
@@ -150,5 +137,5 @@ def application_daily_volume_stream(spark: SparkSession, data_dir: str,
     and channel, maintained from the application stream."""
     root = root or fresh_path(spark, "application_volume")
     checkpoint = checkpoint or f"{root}/_checkpoint"
-    run_daily_stream(spark, data_dir, root, checkpoint)
+    run_daily_stream(spark, f"{data_dir}/loan_applications.parquet", root, checkpoint)
     return read_daily(spark, f"{root}/daily")

@@ -15,16 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, path_exists
 from ..sources import performance as perf
-from ..sources.tables import PANEL_COLUMNS, TABLE_SCHEMAS
-
-
-def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "perf_lines*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["perf_lines"])
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+from ..sources.tables import PANEL_COLUMNS, stream_table
 
 
 def _stored_keys(spark: SparkSession, path: str, part: str, values: list, key: str) -> DataFrame | None:
@@ -43,18 +34,15 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, panel: str, rejects: str
     long = (perf.with_fields(batch.select("source_file", "line"))
             .filter(F.col("n_fields") > perf.MAX_FIELDS)
             .select("source_file", F.sha2("line", 256).alias("line_sha")).distinct())
-    files = [r[0] for r in long.select("source_file").distinct().collect()]
-    if files:
-        seen = _stored_keys(spark, rejects, "source_file", files, "line_sha")
-        if seen is not None:
-            long = long.join(seen, ["source_file", "line_sha"], "left_anti")
-        long.write.mode("append").parquet(rejects)
-
-
-def run_ingest_stream(spark: SparkSession, source_dir: str, panel: str, rejects: str,
-                      checkpoint: str, file_glob: str = "perf_lines*.parquet",
-                      max_files_per_trigger: int | None = None) -> None:
-    stream = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    if path_exists(spark, rejects):
+        long = long.join(spark.read.parquet(rejects), ["source_file", "line_sha"], "left_anti")
+    long.write.mode("append").parquet(rejects)
+
+
+def run_ingest_stream(spark: SparkSession, source: str, panel: str, rejects: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every available file of ``source`` (a folder, or one file), then stop."""
+    stream = stream_table(spark, source, "perf_lines", max_files_per_trigger)
     q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, _: ingest_batch(spark, df, panel, rejects))
          .trigger(availableNow=True).start())
@@ -78,5 +66,5 @@ def performance_file_stream(spark: SparkSession, data_dir: str, root: str | None
     panel and return it."""
     root = root or fresh_path(spark, "panel_stream")
     checkpoint = checkpoint or f"{root}/_checkpoint"
-    run_ingest_stream(spark, data_dir, f"{root}/panel", f"{root}/rejects", checkpoint)
+    run_ingest_stream(spark, f"{data_dir}/perf_lines.parquet", f"{root}/panel", f"{root}/rejects", checkpoint)
     return read_panel_store(spark, f"{root}/panel")

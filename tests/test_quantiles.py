@@ -1,4 +1,4 @@
-"""Exact quantiles and running totals against NumPy, on both code paths."""
+"""Exact quantiles and running totals against NumPy."""
 
 import numpy as np
 import pytest
@@ -10,15 +10,13 @@ from loanrisk.operators.sampling import stratified_sample
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_quantiles_match_numpy(spark, limit):
+def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=500), np.full(300, 2.5), rng.integers(0, 5, 200)])
     groups = ["a"] * 600 + ["b"] * 399 + [None]
     rows = [(g, float(v)) for g, v in zip(groups, vals)] + [("a", None), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    out = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, ["g"], buckets=7,
-                                              in_memory_limit=limit).collect()}
+    out = {r["g"]: r for r in exact_quantiles(df, "v", PROBS, ["g"], buckets=7).collect()}
     assert set(out) == {"a", "b", None}                       # no values: absent
     for g, sel in (("a", slice(0, 600)), ("b", slice(600, 999))):
         expect = np.quantile(vals[sel], PROBS)

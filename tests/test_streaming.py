@@ -76,3 +76,16 @@ def test_performance_stream_equals_batch(spark, small_dir, tmp_out):
             .distinct().groupBy("source_file").count())
     rej = {r[0]: r[1] for r in P.rejected_counts(spark, root + "/rejects").collect()}
     assert rej == {r[0]: r[1] for r in over.collect()}
+
+
+@pytest.mark.parametrize("job, table", [
+    (A.application_scoring_stream, "loan_applications"),
+    (A.application_daily_volume_stream, "loan_applications"),
+    (P.performance_file_stream, "perf_lines")])
+def test_streams_read_a_folder_of_part_files_like_one_file(spark, small_dir, tmp_out, job, table):
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_out}/{table}.parquet")
+    one, many = job(spark, small_dir), job(spark, tmp_out)
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in one.dtypes]
+    one, many = one.select(*rounded), many.select(*rounded)
+    assert one.count() > 0
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
