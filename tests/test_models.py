@@ -1,9 +1,12 @@
 """WoE binning, scorecard fit against a Newton solve, OLS against lstsq."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanrisk import config as C
 from loanrisk.operators import models as M
 from loanrisk.operators import scorecard as S
 
@@ -92,3 +95,16 @@ def test_ols_matches_lstsq(spark):
     assert m.intercept == pytest.approx(sol[0], abs=1e-8)
     assert [m.coefficients[f] for f in ("f1", "f2", "f3")] == pytest.approx(list(sol[1:]), abs=1e-8)
     assert m.medians["f1"] == pytest.approx(med)
+
+
+def test_boosted_model_reloads_and_leaves_fields_alone(spark, tmp_out):
+    small = replace(C.PD_BOOST, trees=3)
+    rows = [(float(i % 17), None if i % 5 == 0 else float(i % 7), int(i % 3 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "dti double, original_upb double, default_flag int")
+    model = M.fit_pd_boosted(df, ["dti", "original_upb"], p=small)
+    scored = model.score(df, "pd")
+    assert scored.where("original_upb IS NULL").count() == 40
+    assert set(scored.columns) == {"dti", "original_upb", "default_flag", "pd"}
+    model.save(tmp_out + "/boosted")
+    again = M.Boosted.load(spark, tmp_out + "/boosted").score(df, "pd")
+    assert again.exceptAll(scored).count() == 0
