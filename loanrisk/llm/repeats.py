@@ -64,7 +64,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.
     hashes of the gram and of all bytes under the windows."""
     gram = min(GRAM, max(1, length // 3))
     n = len(data)
-    if n < length:
+    if np.diff(offsets).max(initial=0) < length:
         none = np.empty(0, np.int64)
         return dict(row=none, start=none, before=none, size=none, gram=none, around=none)
     power, inverse = _powers(n + 1)
