@@ -66,6 +66,18 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+_TOKENIZERS: dict[int, Tokenizer] = {}
+
+
+def _own_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of this Python worker, made once for all its tasks."""
+    if (key := hash(definition)) not in _TOKENIZERS:
+        # Spark runs a task per core already; more threads would each hold memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _TOKENIZERS[key] = chat_tokenizer(definition)
+    return _TOKENIZERS[key]
+
+
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, list[tuple[str, str]]]]]:
     """(conversation, part, turns) in lists of about PART_CHARS, from sorted rows."""
     ready, turns, chars, total, part, current = [], [], 0, 0, 0, None
@@ -101,7 +113,7 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         definition = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(definition.value)
+        tokenizer = _own_tokenizer(definition.value)
         for ready in _parts(batches):
             rendered = [render(turns) for _, _, turns in ready]
             encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
