@@ -71,23 +71,6 @@ def split_columns(years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> dict[str, Co
             "data_split": split}
 
 
-def risk_buckets(loans: DataFrame, specs=C.ALL_BANDS) -> DataFrame:
-    return loans.withColumns(band_columns(specs))
-
-
-def indicator_flags(loans: DataFrame,
-                    refi_no_cashout_codes=C.REFI_NO_CASHOUT_CODES) -> DataFrame:
-    return loans.withColumns(flag_columns(refi_no_cashout_codes))
-
-
-def interaction_features(loans: DataFrame) -> DataFrame:
-    return loans.withColumns(interaction_columns())
-
-
-def vintage_split(loans: DataFrame, years=None, unknown_to: str = C.UNKNOWN_SPLIT) -> DataFrame:
-    return loans.withColumns(split_columns(years, unknown_to))
-
-
 def loan_features(loans: DataFrame) -> DataFrame:
     """Bands, flags, interactions and split on per-loan origination fields.
 
@@ -102,8 +85,8 @@ def build_loan_table(panel: DataFrame, macro: DataFrame | None = None) -> DataFr
     flags, interactions, split and (with ``macro``) origination-month macro
     values with ``fico_x_unemployment``.
 
-    The panel is shuffled once on ``loan_id``; everything after the fold is
-    row-local except the broadcast join to the (month-sized) macro table.
+    The panel is scanned and shuffled once, on ``loan_id``; everything after the
+    fold is row-local except the join to the (month-sized) macro table.
     """
     loans = loan_features(fold_panel(panel))
     if macro is not None:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions import clip
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, path_exists
 from .quantiles import exact_quantiles
 from .scorecard import BinTable, sigmoid, woe_encode
 
@@ -92,7 +92,7 @@ class Scorecard:
         feats = tuple(json.loads(spark.read.parquet(f"{path}/features").first()["features"]))
         coef = {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{path}/coefficients")
                 .collect()}
-        bins = spark.read.parquet(f"{path}/bins").orderBy("feature", "bin_id").collect()
+        bins = spark.read.parquet(f"{path}/bins").drop("kind").orderBy("feature", "bin_id").collect()
         return cls(feats, BinTable(tuple(tuple(r) for r in bins)), coef["intercept"],
                    {f: coef[f"{f}_woe"] for f in feats})
 
@@ -281,25 +281,21 @@ def lgd_scoring_inputs(loans: DataFrame, fill=None) -> DataFrame:
 
 
 def score_pd_model(loans: DataFrame, model, out: str = "pd_12m") -> DataFrame:
-    if isinstance(model, Scorecard):
-        return model.score(loans, out)
     return model.score(loans, out)
 
 
 def score_lgd_model(loans: DataFrame, model, out: str = "lgd_predicted",
                     clip_range=C.LGD_CLIP_SCORE) -> DataFrame:
-    x = lgd_scoring_inputs(loans)
-    if isinstance(model, LinearLgd):
-        return x.withColumn(out, clip(model.predictor(), *clip_range))
-    scored = model.score(x, "_lgd_raw")
-    return scored.withColumn(out, clip("_lgd_raw", *clip_range)).drop("_lgd_raw")
-
-
-def model_weights(model: Scorecard | LinearLgd, steps: Mapping[str, float] | None = None,
-                  spark: SparkSession | None = None) -> DataFrame:
-    """Coefficients by absolute size with the effect of a stated step per feature."""
-    steps = steps or {}
-    coef = model.coefficients
-    rows = sorted(((f, float(coef[f]), float(coef[f]) * steps.get(f, 1.0)) for f in coef),
-                  key=lambda r: -abs(r[1]))
-    return spark.createDataFrame(rows, "feature string, coefficient double, step_effect double")
+    """Predicted LGD beside the loan's own fields, which stay as they were."""
+    own = {f"_loan_{c}": F.col(c) for c in C.LGD_SCORING_FILL}
+    x = lgd_scoring_inputs(loans.withColumns(own))
+    x = x.withColumn("_lgd", model.predictor()) if isinstance(model, LinearLgd) else model.score(x, "_lgd")
+    return (x.withColumn(out, clip("_lgd", *clip_range)).drop("_lgd")
+            .withColumns({c.removeprefix("_loan_"): F.col(c) for c in own}).drop(*own))
+
+
+def load_model(spark: SparkSession, path: str) -> Scorecard | LinearLgd | Boosted:
+    """The model stored at ``path``, whichever kind it is."""
+    if path_exists(spark, f"{path}/model"):
+        return Boosted.load(spark, path)
+    return (Scorecard if path_exists(spark, f"{path}/bins") else LinearLgd).load(spark, path)

@@ -1,28 +1,20 @@
 """Fold the loan-month panel into one row per loan.
 
-The fold is three aggregations joined on ``loan_id``:
-
-* a wide one over the raw panel for everything that exact repeated rows
-  cannot change (earliest known origination fields, worst status, default
-  flag, latest known loss fields).  Its partial aggregation combines
-  repeated rows and a loan's rows inside each map task before the shuffle,
-  so a hot group of copies never lands whole on one reducer;
-* a narrow one over (``loan_id``, period, balance) for what needs distinct
-  periods: months observed and the balance on the second-latest period
-  (exposure at default).  The projection is shuffled once on ``loan_id``;
-  copies are then dropped and the window sees at most one row per loan and
-  month, a bound set by the calendar, not by the row count;
-* one over the text codes unpivoted to (loan, field, value), reduced with
-  the value as a grouping key, so that no aggregate holds a string buffer
-  (which would make Spark sort the panel instead of hashing it).
-
-All sides come out hash-partitioned on ``loan_id``, so the joins add no
-exchange.
+The fold is one aggregation on ``loan_id``: one scan of the panel and one
+exchange.  Each map task first folds its own rows, so repeated rows and a hot
+group of copies are gone before the shuffle.  Catalyst drops the aggregates
+that a query does not read, and the panel columns behind them: a query of
+numbers and dates keeps a hash aggregate, one that reads codes or the balance
+history sorts the rows of each task.
+
+The balance on the second-latest period (exposure at default) and the months
+observed come from the set of a loan's distinct (period, balance) pairs.  The
+calendar bounds that set, not the row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -37,6 +29,9 @@ PERIOD = "monthly_reporting_period"
 _EXIT_CODES_SQL = ", ".join(f"'{c}'" for c in C.DEFAULT_EXIT_CODES)
 
 
+VINTAGE_SQL = "MIN(vintage_quarter) AS origination_quarter"
+
+
 def _flag_sql(cond: str) -> str:
     return f"CAST(COALESCE({cond}, false) AS INT)"
 
@@ -56,18 +51,9 @@ def _latest_known(c: str, alias: str | None = None) -> Column:
     return F.expr(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {PERIOD} END) AS {alias or c}")
 
 
-def default_condition(threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
-                      codes=C.DEFAULT_EXIT_CODES) -> Column:
-    """Row-level default test: status at or past the threshold, or a default
-    exit code (a NULL status or code never triggers it on its own)."""
-    return F.expr(default_sql(threshold, codes))
-
-
 def origination_snapshot(panel: DataFrame) -> DataFrame:
-    """Per loan, the earliest known value of each of the 22 static fields."""
-    nums = panel.groupBy("loan_id").agg(
-        *[_earliest_known(c) for c in STATIC_COLUMNS if c not in STATIC_STRINGS])
-    return nums.join(string_facts(panel), "loan_id", "inner").drop("last_zero_balance_code")
+    """Per loan, the earliest known value of each of the 22 static fields, and its vintage."""
+    return panel.groupBy("loan_id").agg(*[_earliest_known(c) for c in STATIC_COLUMNS], F.expr(VINTAGE_SQL))
 
 
 def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
@@ -79,10 +65,7 @@ def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRE
         F.expr(f"CAST(MAX({_flag_sql(default_sql(threshold, codes))}) AS INT) AS default_flag"))
 
 
-def _wide_aggregates() -> list[Column]:
-    """Numeric and date aggregates only: their buffers are fixed-width, so
-    Spark keeps them in a hash aggregate (string buffers would force a sort
-    of the whole panel)."""
+def _loan_aggregates() -> list[Column]:
     aggs = [_earliest_known(c) for c in STATIC_COLUMNS if c not in STATIC_STRINGS]
     status = "current_loan_delinquency_status"
     aggs += [F.expr(e) for e in (
@@ -99,55 +82,11 @@ def _wide_aggregates() -> list[Column]:
         "CAST(MAX(CAST(COALESCE(modification_flag = 'Y', false) AS INT)) AS INT) AS was_modified",
         "MAX(loan_age) AS max_loan_age",
         f"CAST(MAX({_flag_sql('net_sale_proceeds IS NOT NULL')}) AS INT) AS has_sale_proceeds",
+        f"MAX({PERIOD}) AS last_period",
+        f"collect_set(named_struct('period', {PERIOD}, 'upb', current_actual_upb)) AS history",
     )]
-    return aggs
-
-
-def string_facts(panel: DataFrame) -> DataFrame:
-    """Per loan: earliest known value of each static code, the vintage and
-    the exit code on the latest row.
-
-    The codes are unpivoted to (loan, field, value) rows and reduced with
-    the value as a grouping key (a hash aggregate that folds repeats
-    map-side), leaving about one row per loan and field; each loan then
-    picks from its short list (one entry per distinct value of a field).
-    """
-    days = f"datediff({PERIOD}, DATE'1970-01-01')"
-    items = [f"named_struct('f', '{c}', 'v', {c}, 'k', {days})" for c in STATIC_STRINGS]
-    items.append("named_struct('f', 'origination_quarter', 'v', vintage_quarter, 'k', 0)")
-    items.append(f"named_struct('f', 'last_zero_balance_code', 'v', zero_balance_code, "
-                 f"'k', -{days})")
-    long = (panel.selectExpr("loan_id", f"explode(array({', '.join(items)})) AS x")
-            .selectExpr("loan_id", "x.f", "x.v", "x.k")
-            .filter("v IS NOT NULL OR f = 'last_zero_balance_code'"))
-    reduced = long.groupBy("loan_id", "f", "v").agg(F.min("k").alias("k"))
-    per_loan = reduced.groupBy("loan_id").agg(
-        F.expr("collect_list(named_struct('f', f, 'kv', named_struct('k', k, 'v', v))) AS xs"))
-    names = list(STATIC_STRINGS) + ["origination_quarter", "last_zero_balance_code"]
-    return per_loan.selectExpr(
-        "loan_id",
-        *[f"array_min(transform(filter(xs, x -> x.f = '{n}'), x -> x.kv)).v AS {n}"
-          for n in names])
-
-
-def period_facts(panel: DataFrame) -> DataFrame:
-    """Per loan: distinct months observed and the balance on the
-    second-latest distinct period (NULL with a single period).
-
-    The three-column projection is hash-partitioned on ``loan_id`` once;
-    the de-duplication by (loan, month) and the per-loan window both run on
-    that partitioning, so the plan has one exchange instead of two.  A
-    partition then holds whole loans, each at most one row per calendar
-    month."""
-    distinct_periods = (panel.select("loan_id", PERIOD, "current_actual_upb")
-                        .repartition("loan_id")
-                        .groupBy("loan_id", PERIOD)
-                        .agg(F.max("current_actual_upb").alias("upb")))
-    w = Window.partitionBy("loan_id").orderBy(F.col(PERIOD).desc())
-    return (distinct_periods.withColumn("rn", F.row_number().over(w))
-            .groupBy("loan_id")
-            .agg(F.count(F.lit(1)).alias("months_observed"),
-                 F.max(F.when(F.col("rn") == 2, F.col("upb"))).alias("ead_candidate")))
+    aggs += [_earliest_known(c) for c in STATIC_STRINGS]
+    return aggs + [F.expr(VINTAGE_SQL), F.expr(f"max_by(zero_balance_code, {PERIOD}) AS last_zero_balance_code")]
 
 
 def loss_sql(ead: str = "ead") -> dict[str, str]:
@@ -171,29 +110,21 @@ def loss_sql(ead: str = "ead") -> dict[str, str]:
             "total_loss": loss, "lgd_raw": lgd_raw, "lgd": lgd}
 
 
-def loss_columns(df: DataFrame) -> DataFrame:
-    """``df`` with the realised loss columns of :func:`loss_sql`."""
-    return df.withColumns({c: F.expr(e) for c, e in loss_sql().items()})
-
-
 def fold_panel(panel: DataFrame) -> DataFrame:
     """One row per loan with origination, outcome, workout and lifetime facts.
 
     Loss columns (ead … was_modified) are kept for defaulted loans only and
-    NULL for the others.  Everything after the three aggregations is one
-    projection, so the plan is analysed once rather than once per column.
+    NULL for the others.
     """
-    wide = panel.groupBy("loan_id").agg(*_wide_aggregates())
-    narrow = period_facts(panel)
-    loans = wide.join(narrow, "loan_id", "inner").join(string_facts(panel), "loan_id", "inner")
-    ead = "CASE WHEN default_flag = 1 THEN ead_candidate END"
-    masked = {c: f"CASE WHEN default_flag = 1 THEN {c} END AS {c}"
-              for c in ("loan_age_at_default", "was_modified")}
-    added = {"ead": ead}
-    added.update({c: f"CASE WHEN default_flag = 1 THEN {e} END"
-                  for c, e in loss_sql("ead_candidate").items()})
-    kept = [masked.get(c, f"`{c}`") for c in loans.columns if c != "ead_candidate"]
-    return loans.selectExpr(*kept, *[f"{e} AS {c}" for c, e in added.items()])
+    loans = panel.groupBy("loan_id").agg(*_loan_aggregates())
+    changed = {c: f"CASE WHEN default_flag = 1 THEN {c} END AS {c}" for c in ("loan_age_at_default", "was_modified")}
+    changed["history"] = "CAST(size(array_distinct(history.period)) AS BIGINT) AS months_observed"
+    kept = [changed.get(c, f"`{c}`") for c in loans.columns if c != "last_period"]
+    # the largest pair before the latest period: that period's known balance
+    before = "array_max(filter(history, x -> x.period < last_period)).upb AS ead_candidate"
+    losses = [f"CASE WHEN default_flag = 1 THEN {e} END AS {c}" for c, e in
+              {"ead": "ead_candidate", **loss_sql("ead_candidate")}.items()]
+    return loans.selectExpr("*", before).selectExpr(*kept, *losses)
 
 
 def realised_lgd(loans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions import clip, code_is, rating_grade, rating_label, rule_lgd, rule_pd
+from ..functions import code_is, rating_grade, rating_label, rule_lgd, rule_pd
 
 
 def risk_rating(scored: DataFrame, pd_col: str = "pd_12m") -> DataFrame:
@@ -113,7 +113,3 @@ def application_features(apps: DataFrame) -> DataFrame:
     for k, v in C.APPLICATION_FIXED.items():
         feats[k] = F.lit(v)
     return x.withColumns(feats)
-
-
-def clip_col(c: str, lo: float, hi: float):
-    return clip(c, lo, hi)

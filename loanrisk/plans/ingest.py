@@ -48,14 +48,14 @@ def ingest_performance(spark: SparkSession, data_dir: str, target: str | None =
     lines = raw_lines(spark, data_dir) if lines is None else lines
     target = target or fresh_path(spark, "panel")
     panel = perf.parse_lines(lines)
-    panel.write.partitionBy("vintage_quarter").parquet(target)
+    perf.write_by_vintage(panel, target)
     perf.over_long_counts(lines).coalesce(1).write.parquet(f"{target}_rejects")
     return perf.read_vintages(spark, target)
 
 
-def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file: lines, over-long lines dropped and short lines padded."""
-    return perf.over_long_counts(raw_lines(spark, data_dir))
+def ingest_text_files(spark: SparkSession, paths: Sequence[str], target: str | None = None) -> DataFrame:
+    """The ingest over raw text files, which lie in ``performance/<vintage>/`` folders."""
+    return ingest_performance(spark, "", target, perf.read_performance_text(spark, paths))
 
 
 def resume_ingest_vintages(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -65,7 +65,7 @@ def resume_ingest_vintages(spark: SparkSession, data_dir: str, target: str | Non
     written, each atomically; a second run writes nothing."""
     lines = raw_lines(spark, data_dir) if lines is None else lines
     target = target or fresh_path(spark, "panel_resumable")
-    return perf.ingest_vintages(spark, perf.parse_lines(lines), target, vintages)
+    return perf.ingest_vintages(spark, lines, target, vintages)
 
 
 def layout_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +86,3 @@ def combine_vintages(spark: SparkSession, data_dir: str,
     path = output or fresh_path(spark, "combined_panel")
     panel.write.parquet(path)
     return spark.read.parquet(path).select(*wanted)
-
-
-def panel_from_lines(lines: DataFrame) -> DataFrame:
-    """The typed panel of raw lines, without writing it."""
-    return perf.parse_lines(lines).select(*PANEL_COLUMNS)
-
-
-def stored_vintage_counts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).groupBy("vintage_quarter").agg(
-        F.count(F.lit(1)).alias("rows"))

@@ -9,8 +9,6 @@ split only.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,12 +136,12 @@ def bins_and_selection(loans: DataFrame):
 
 def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """WoE bin table of every candidate feature on the training split."""
-    return S.woe_bins(_train(model_loans(spark, data_dir)))
+    return S.woe_bins(_train(inputs.loans(spark, data_dir, with_macro=True)))
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """IV, strength label, selection flag and rank per candidate feature."""
-    return S.information_value(S.woe_bins(_train(model_loans(spark, data_dir))))
+    return S.information_value(woe_bins(spark, data_dir))
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,11 +180,30 @@ def fit_pd_challenger(spark: SparkSession, data_dir: str, output: str | None = N
     return model.importances(spark)
 
 
-def score_pd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scorecard PD of every loan."""
+def stored_pd_model(spark: SparkSession, loans: DataFrame, path: str | None = None):
+    """The PD model stored at ``path`` (scorecard or challenger).  Without a path, a
+    scorecard is fitted on ``loans`` and stored first."""
+    if path is None:
+        path = fresh_path(spark, "pd_scorecard")
+        fit_scorecard(loans).save(spark, path)
+    return M.load_model(spark, path)
+
+
+def stored_lgd_model(spark: SparkSession, loans: DataFrame, path: str | None = None):
+    """The LGD model stored at ``path``.  Without a path, a linear one is fitted on
+    ``loans`` and stored first."""
+    if path is None:
+        path = fresh_path(spark, "lgd_linear")
+        M.fit_lgd_linear(lgd_rows(loans)).save(spark, path)
+    return M.load_model(spark, path)
+
+
+def score_pd(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """PD of every loan by the model stored at ``model_path``, or by a new scorecard."""
     loans = model_loans(spark, data_dir)
-    model = fit_scorecard(loans)
-    return model.score(loans).select("loan_id", "pd_12m", F.lit("scorecard").alias("model"))
+    model = stored_pd_model(spark, loans, model_path)
+    name = "scorecard" if isinstance(model, M.Scorecard) else "challenger"
+    return M.score_pd_model(loans, model).select("loan_id", "pd_12m", F.lit(name).alias("model"))
 
 
 # ---------------------------------------------------------------------------
@@ -213,12 +230,13 @@ def fit_lgd_challenger(spark: SparkSession, data_dir: str, output: str | None =
     return model.importances(spark)
 
 
-def score_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear-model LGD of every loan, clipped to [0, 1]."""
+def score_lgd(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """LGD of every loan, clipped to [0, 1], by the model stored at ``model_path``, or by
+    a new linear one."""
     loans = model_loans(spark, data_dir)
-    model = M.fit_lgd_linear(lgd_rows(loans))
-    return M.score_lgd_model(loans, model).select(
-        "loan_id", "lgd_predicted", F.lit("linear").alias("model"))
+    model = stored_lgd_model(spark, loans, model_path)
+    name = "linear" if isinstance(model, M.LinearLgd) else "challenger"
+    return M.score_lgd_model(loans, model).select("loan_id", "lgd_predicted", F.lit(name).alias("model"))
 
 
 def feature_shock(rows: DataFrame, model: M.LinearLgd, grid=None,
@@ -310,11 +328,17 @@ def compare_models(spark: SparkSession, data_dir: str,
 # Applications and rescored stress paths
 # ---------------------------------------------------------------------------
 
-def score_applications_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications scored with the fitted scorecard and linear LGD model."""
-    loans = model_loans(spark, data_dir)
-    card = fit_scorecard(loans)
-    lgd = M.fit_lgd_linear(lgd_rows(loans))
+def linear_models(spark: SparkSession, data_dir: str, pd_path: str | None, lgd_path: str | None):
+    """The scorecard and linear LGD model stored at the paths; a model without a path
+    is fitted and stored first."""
+    loans = model_loans(spark, data_dir) if pd_path is None or lgd_path is None else None
+    return stored_pd_model(spark, loans, pd_path), stored_lgd_model(spark, loans, lgd_path)
+
+
+def score_applications_models(spark: SparkSession, data_dir: str, pd_path: str | None = None,
+                              lgd_path: str | None = None) -> DataFrame:
+    """Applications scored with a stored scorecard and linear LGD model."""
+    card, lgd = linear_models(spark, data_dir, pd_path, lgd_path)
     apps = application_features(read_table(spark, data_dir, "loan_applications"))
     for f in set(card.features) | set(lgd.features):
         if f not in apps.columns:
@@ -389,11 +413,12 @@ def rescored_path(loans: DataFrame, paths: DataFrame, card: M.Scorecard,
                        F.try_divide(F.col("cumulative_loss"), F.col("_bal")).alias("loss_rate"))
 
 
-def rescored_stress_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stress path from rescoring every loan under each scenario quarter."""
+def rescored_stress_path(spark: SparkSession, data_dir: str, pd_path: str | None = None,
+                         lgd_path: str | None = None) -> DataFrame:
+    """Stress path from rescoring every loan under each scenario quarter with a stored
+    scorecard and linear LGD model."""
     loans = model_loans(spark, data_dir)
-    card = fit_scorecard(loans)
-    lgd = M.fit_lgd_linear(lgd_rows(loans))
+    card, lgd = stored_pd_model(spark, loans, pd_path), stored_lgd_model(spark, loans, lgd_path)
     return rescored_path(loans, read_table(spark, data_dir, "stress_scenarios"), card, lgd)
 
 
@@ -474,8 +499,3 @@ def lgd_model_run(spark: SparkSession, data_dir: str, output: str | None = None,
                           ["feature", "value"]),
     }
     return _stack_reports(spark, root, reports)
-
-
-def shock_rows() -> list[tuple[float, float, float]]:
-    g = C.WHAT_IF_GRID
-    return list(itertools.product(g["unemployment"], g["hpi_change"], g["gdp_growth"]))

@@ -10,7 +10,7 @@ from ..operators import profile as Pr
 from ..operators.features import FLAG_COLUMNS
 from ..operators.panel import fold_panel, origination_snapshot, realised_lgd
 from ..operators.segments import segment_table
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources.tables import PANEL_COLUMNS
 from . import inputs
 from .loans import (DEFAULT_EXIT_CODES_SQL, DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL,
@@ -121,7 +121,7 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of key origination numbers, one value per loan."""
     snap = origination_snapshot(inputs.panel(spark, data_dir))
-    return Pr.numeric_profile(snap, NUMERIC_PROFILE_COLUMNS)
+    return Pr.numeric_profile(materialize(snap.select(*NUMERIC_PROFILE_COLUMNS)), NUMERIC_PROFILE_COLUMNS)
 
 
 def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +164,14 @@ def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lgd_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable realised LGD among defaults, and its distribution."""
-    return Pr.lgd_coverage(realised_lgd(fold_panel(inputs.panel(spark, data_dir))))
+    realised = realised_lgd(fold_panel(inputs.panel(spark, data_dir)))
+    return Pr.lgd_coverage(materialize(realised.select("ead", "total_recovery", "lgd")))
 
 
 def loan_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity checks on the loan table."""
-    return Pr.check_loan_table(inputs.loans(spark, data_dir),
-                               ("default_flag",) + FLAG_COLUMNS)
+    flags = ("default_flag",) + FLAG_COLUMNS
+    return Pr.check_loan_table(materialize(inputs.loans(spark, data_dir).select("loan_id", "lgd", "fico_bucket", *flags)), flags)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reserve jobs: exposure schedule, PD term structure, lifetime ECL per loan,
 scenario-weighted portfolio ECL, segment reports and the whole reserve run.
 
-Loans are scored with the fixed rule PD and LGD unless a fitted model is
-passed to :func:`reserve_run`.  Loans are valued at age 0, from their
+Loans are scored with the fixed rule PD and LGD; :func:`reserve_run` scores them
+with stored models.  Loans are valued at age 0, from their
 origination terms.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import ecl as E
+from ..operators.models import score_lgd_model, score_pd_model
 from ..operators.panel import origination_snapshot
 from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
@@ -20,6 +21,7 @@ from ..session import fresh_path, materialize
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
                     RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
+from .models import model_loans, stored_lgd_model, stored_pd_model
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # exposure schedule returns; the tests compare the job with it.
@@ -152,7 +154,8 @@ def loan_ecl(scored_loans: DataFrame) -> DataFrame:
 
 def lifetime_ecl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Discounted lifetime ECL per loan; written as the loan-level ECL table."""
-    scored = inputs.rule_scored_loans(spark, data_dir)
+    scored = inputs.rule_scored_loans(spark, data_dir).select(
+        "loan_id", "original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted", "default_flag")
     out = loan_ecl(scored).select(*LOAN_ECL_COLUMNS)
     path = output or fresh_path(spark, "loan_ecl")
     out.write.parquet(path)
@@ -230,9 +233,9 @@ def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(inputs.rule_scored_loans(spark, data_dir))
 
 
-def report_columns(scored: DataFrame) -> DataFrame:
+def report_columns(scored: DataFrame, *more: str) -> DataFrame:
     """The columns that valuation and reports read, of a scored loan table."""
-    return scored.select("original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted",
+    return scored.select(*more, "original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted",
                          "default_flag", "borrower_credit_score", "fico_bucket", "ltv_bucket", "origination_year")
 
 
@@ -277,26 +280,18 @@ def dashboard_extracts(spark: SparkSession, data_dir: str,
 
 
 def reserve_run(spark: SparkSession, data_dir: str, output: str | None = None,
-                pd_model=None, lgd_model=None) -> DataFrame:
-    """The whole reserve job: score PD and LGD (rule scores, or the given
-    fitted models), value every loan under baseline and adverse inputs,
-    weight, segment, and save loan-level and summary outputs.  Returns the
-    scenario summary."""
+                pd_path: str | None = None, lgd_path: str | None = None) -> DataFrame:
+    """The whole reserve job: score every loan with the PD and LGD models stored at the
+    paths (a model without a path is fitted and stored first), value it under baseline
+    and adverse inputs, weight, segment, and save loan-level and summary outputs.
+    Returns the scenario summary."""
     root = output or fresh_path(spark, "reserve_run")
-    loans = inputs.loans(spark, data_dir, with_macro=pd_model is not None or
-                         lgd_model is not None)
-    if pd_model is None and lgd_model is None:
-        scored = rule_based_score(loans)
-    else:
-        from ..operators.models import score_lgd_model, score_pd_model
-        scored = rule_based_score(loans)
-        if pd_model is not None:
-            scored = score_pd_model(scored, pd_model)
-        if lgd_model is not None:
-            scored = score_lgd_model(scored, lgd_model)
+    loans = model_loans(spark, data_dir)
+    scored = score_pd_model(loans, stored_pd_model(spark, loans, pd_path))
+    scored = score_lgd_model(scored, stored_lgd_model(spark, loans, lgd_path))
     scored.write.parquet(f"{root}/scored_loans")
     scored = spark.read.parquet(f"{root}/scored_loans")
-    loan_level = loan_ecl(scored)
+    loan_level = loan_ecl(report_columns(scored, "loan_id"))
     loan_level.select(*LOAN_ECL_COLUMNS, "fico_bucket", "ltv_bucket", "origination_year") \
         .write.parquet(f"{root}/loan_ecl")
     stored = spark.read.parquet(f"{root}/loan_ecl")

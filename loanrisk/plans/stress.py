@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..operators import stress as St
 from ..operators.scoring import rule_based_score
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources.tables import read_table
 from . import inputs
 from .loans import ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL, RULE_SCORES_LOANS_SQL
@@ -76,7 +76,7 @@ def stress_loss_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Total stressed loss per scenario against the unstressed baseline;
     written as a summary table."""
-    scored = _scored(spark, data_dir)
+    scored = materialize(_scored(spark, data_dir).select("original_upb", "pd_12m", "lgd_predicted"))
     path = St.stress_loss_path(scored, St.stress_multipliers(paths(spark, data_dir)))
     out = St.stress_summary(path, scored)
     target = output or fresh_path(spark, "stress_summary")

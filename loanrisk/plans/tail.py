@@ -8,7 +8,7 @@ from ..operators import tail as Tl
 from ..operators.macro import macro_moments as moments_op
 from ..operators.panel import origination_snapshot
 from ..operators.scoring import rule_based_score
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources.tables import read_table
 from . import inputs
 from .. import config as C
@@ -110,8 +110,9 @@ def simulate_macro_scenarios(spark: SparkSession, data_dir: str, n: int = 10_000
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's one-row total, stored because every branch of a loss report reads it."""
     snap = origination_snapshot(inputs.panel(spark, data_dir))
-    return Tl.portfolio_base(rule_based_score(snap))
+    return materialize(Tl.portfolio_base(rule_based_score(snap)), "portfolio_base")
 
 
 def _draws(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +165,6 @@ def simulated_tail_risk(spark: SparkSession, data_dir: str, n: int = 10_000, see
     moments.write.parquet(f"{root}/macro_moments")
     moments = spark.read.parquet(f"{root}/macro_moments")
     base = _base(spark, data_dir)
-    base.write.parquet(f"{root}/portfolio_base")
-    base = spark.read.parquet(f"{root}/portfolio_base")
     scenarios = Tl.simulate_scenarios(spark, moments, n, seed)
     losses = Tl.scenario_losses(scenarios, base)
     losses.write.parquet(f"{root}/scenario_losses")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import validation as V
+from ..session import materialize
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, REALISED_LGD_SQL, RISK_BANDS_FLAGS_SQL,
                     RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
@@ -76,7 +77,8 @@ FROM binned GROUP BY data_split, bin
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.rule_scored_loans(spark, data_dir)
+    """Score and outcome of every loan, stored once because each metric reads them several times."""
+    return materialize(inputs.rule_scored_loans(spark, data_dir).select("data_split", "default_flag", "pd_12m"))
 
 
 def pd_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _defaults_with_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).filter((F.col("default_flag") == 1) & F.col("lgd").isNotNull())
+    return inputs.rule_scored_loans(spark, data_dir).filter((F.col("default_flag") == 1) & F.col("lgd").isNotNull())
 
 
 def lgd_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,28 +191,38 @@ def completed_vintages(spark: SparkSession, target: str) -> set[str]:
     return done
 
 
-def ingest_vintages(spark: SparkSession, panel: DataFrame, target: str,
+def write_by_vintage(panel: DataFrame, path: str) -> None:
+    """Write the panel in one folder per vintage.  Rebalancing first splits large
+    vintages over several files and keeps small ones in one."""
+    panel.hint("rebalance", "vintage_quarter").write.partitionBy("vintage_quarter").parquet(path)
+
+
+def ingest_vintages(spark: SparkSession, lines: DataFrame, target: str,
                     vintages: Iterable[str] | None = None) -> DataFrame:
-    """Write each vintage of ``panel`` not yet complete in ``target``.
+    """Parse and write each vintage of the raw ``lines`` not yet complete in ``target``.
 
-    All pending vintages are written in one Spark job into a staging folder
-    of this run; each vintage folder is then moved into place with one
+    Vintages are listed from the source files' folders, so lines of complete ones are
+    not parsed again.  All pending vintages are written in one Spark job into a staging
+    folder of this run; each vintage folder is then moved into place with one
     rename, so a vintage is either absent or whole.  A folder left by some
     other, unfinished writer (no completion marker) is moved aside into
     ``_incomplete/`` rather than appended to.  Returns one row per vintage
     with its action and rows written.
     """
     done = completed_vintages(spark, target)
-    counts = panel.groupBy("vintage_quarter").agg(F.count(F.lit(1)).alias("rows"))
-    found = {r["vintage_quarter"]: r["rows"] for r in counts.collect()}
+    vintage = F.regexp_extract("source_file", VINTAGE_PATTERN, 1)
+    found = {r[0] for r in lines.select(vintage).distinct().collect()}
     if vintages is not None:
-        found = {v: n for v, n in found.items() if v in set(vintages)}
-    pending = sorted(v for v in found if v not in done)
+        found &= set(vintages)
+    pending = sorted(found - done)
+    written: dict[str, int] = {}
     run = uuid.uuid4().hex[:12]
     if pending:
         staging = f"{target.rstrip('/')}/_staging/{run}"
-        (panel.filter(F.col("vintage_quarter").isin(pending))
-         .write.partitionBy("vintage_quarter").parquet(staging))
+        panel = parse_lines(lines.filter(vintage.isin(pending)))
+        write_by_vintage(panel, staging)
+        stored = spark.read.schema(panel.schema).parquet(staging).groupBy("vintage_quarter").count()
+        written = {r[0]: r[1] for r in stored.collect()}
         fs, _, jvm = _fs(spark, target)
         Path = jvm.org.apache.hadoop.fs.Path
         for v in pending:
@@ -227,8 +237,7 @@ def ingest_vintages(spark: SparkSession, panel: DataFrame, target: str,
                 fs.rename(dst, Path(aside, f"vintage_quarter={v}"))
             if not fs.rename(src, dst):
                 raise OSError(f"could not move vintage {v} into {target}")
-    rows = [(v, "skipped" if v in done else "written", 0 if v in done else int(found[v]))
-            for v in sorted(found)]
+    rows = [(v, "skipped" if v in done else "written", written.get(v, 0)) for v in sorted(found)]
     return spark.createDataFrame(rows, "vintage_quarter string, action string, rows_written long")
 
 

@@ -18,17 +18,16 @@ from ..sources import performance as perf
 from ..sources.tables import PANEL_COLUMNS, stream_table
 
 
-def _stored_keys(spark: SparkSession, path: str, part: str, values: list, key: str) -> DataFrame | None:
-    if not path_exists(spark, path) or not values:
-        return None
-    return spark.read.parquet(path).filter(F.col(part).isin(values)).select(part, key)
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, panel: str, rejects: str) -> None:
     rows = perf.parse_lines(batch, line_hash=True)
-    vintages = [r[0] for r in rows.select("vintage_quarter").distinct().collect()]
-    stored = _stored_keys(spark, panel, "vintage_quarter", vintages, "line_sha")
-    if stored is not None:
+    # equal lines have equal vintages and reporting periods: only those are looked up
+    touched = rows.select("vintage_quarter", "monthly_reporting_period").distinct().collect()
+    if touched and path_exists(spark, panel):
+        periods = {r[1] for r in touched}
+        period = F.col("monthly_reporting_period")
+        known = period.isin([p for p in periods if p is not None])
+        stored = (spark.read.parquet(panel).filter(F.col("vintage_quarter").isin(list({r[0] for r in touched})))
+                  .filter(known | period.isNull() if None in periods else known).select("vintage_quarter", "line_sha"))
         rows = rows.join(stored, ["vintage_quarter", "line_sha"], "left_anti")
     rows.write.mode("append").partitionBy("vintage_quarter").parquet(panel)
     long = (perf.with_fields(batch.select("source_file", "line"))

@@ -1,6 +1,7 @@
 """Raw line parsing, layout checks and the restartable vintage ingest."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,22 @@ def test_resume_ingest_is_idempotent(spark, tmp_out):
 def test_combine_vintages_rejects_unknown_columns(spark, small_dir):
     with pytest.raises(ValueError):
         ingest.combine_vintages(spark, small_dir, ["loan_id", "no_such_column"])
+
+
+def test_vintage_of_over_long_lines_only_is_reported(spark, tmp_out):
+    lines = _lines(spark, [("performance/2005Q1/2005Q1.txt", _line()),
+                           ("performance/2007Q4/2007Q4.txt", _line() + "|x|y")])
+    first = {tuple(r) for r in ingest.resume_ingest_vintages(spark, "", tmp_out + "/p", lines).collect()}
+    assert first == {("2005Q1", "written", 1), ("2007Q4", "written", 0)}
+    second = {tuple(r) for r in ingest.resume_ingest_vintages(spark, "", tmp_out + "/p", lines).collect()}
+    assert second == {("2005Q1", "skipped", 0), ("2007Q4", "skipped", 0)}
+
+
+def test_ingest_of_text_files(spark, tmp_out):
+    for vintage, lines in {"2005Q1": [_line(), _line()], "2006Q1": [_line(f2="022006"), _line(f2="032006")]}.items():
+        os.makedirs(f"{tmp_out}/performance/{vintage}")
+        with open(f"{tmp_out}/performance/{vintage}/{vintage}.txt", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    panel = ingest.ingest_text_files(spark, [f"{tmp_out}/performance/*/*.txt"], tmp_out + "/panel")
+    assert {tuple(r) for r in panel.groupBy("vintage_quarter").count().collect()} == {("2005Q1", 1), ("2006Q1", 2)}
+    assert panel.where("property_state = 'CA' AND original_ltv = 80").count() == 3

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from loanrisk import config as C
 from loanrisk.operators import models as M
 from loanrisk.operators import scorecard as S
+from loanrisk.plans import models as plans
+from loanrisk.plans import reserves
 
 
 def test_woe_value_and_range_bins(spark):
@@ -108,3 +110,23 @@ def test_boosted_model_reloads_and_leaves_fields_alone(spark, tmp_out):
     model.save(tmp_out + "/boosted")
     again = M.Boosted.load(spark, tmp_out + "/boosted").score(df, "pd")
     assert again.exceptAll(scored).count() == 0
+
+
+def test_stored_models_score_alike_and_leave_loans_alone(spark, small_dir, tmp_out):
+    loans = plans.model_loans(spark, small_dir)
+    card, lgd = plans.fit_scorecard(loans), M.fit_lgd_linear(plans.lgd_rows(loans))
+    card.save(spark, tmp_out + "/pd")
+    lgd.save(spark, tmp_out + "/lgd")
+    scored = M.score_lgd_model(M.score_pd_model(loans, card), lgd)
+    assert scored.select(loans.columns).exceptAll(loans).count() == 0
+    by_path = plans.score_pd(spark, small_dir, tmp_out + "/pd").drop("model")
+    assert by_path.exceptAll(scored.select("loan_id", "pd_12m")).count() == 0
+    by_path = plans.score_lgd(spark, small_dir, tmp_out + "/lgd").drop("model")
+    assert by_path.exceptAll(scored.select("loan_id", "lgd_predicted")).count() == 0
+
+    summary = {r["scenario"]: r for r in reserves.reserve_run(
+        spark, small_dir, tmp_out + "/run", tmp_out + "/pd", tmp_out + "/lgd").collect()}
+    mean = scored.agg(F.avg("pd_12m"), F.avg("lgd_predicted")).first()
+    assert (summary["baseline"]["mean_pd"], summary["baseline"]["mean_lgd"]) == pytest.approx(tuple(mean))
+    assert summary["weighted"]["total_ecl"] == pytest.approx(
+        0.6 * summary["baseline"]["total_ecl"] + 0.4 * summary["adverse"]["total_ecl"])

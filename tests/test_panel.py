@@ -6,6 +6,7 @@ import pytest
 
 from loanrisk.operators import panel as P
 from loanrisk.operators.features import loan_features
+from loanrisk.plans import loans, quality
 from loanrisk.sources.tables import PANEL_SCHEMA
 
 
@@ -98,3 +99,10 @@ def test_bands_and_flags(spark):
     assert feats["0"]["is_multi_unit"] == 1 and feats["2"]["is_multi_unit"] == 0
     assert feats["5"]["fico_missing"] == 1 and feats["5"]["fico_x_ltv"] is None
     assert feats["0"]["data_split"] == "train"
+
+
+def test_panel_is_scanned_and_shuffled_once(spark, small_dir):
+    for job in (loans.build_loan_table, loans.vintage_split, quality.default_reconciliation):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("loan_months.parquet") == 1, job
+        assert plan.count("hashpartitioning(loan_id") == 1, job
