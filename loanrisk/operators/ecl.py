@@ -10,7 +10,7 @@ formula is also available as a JVM-only ``aggregate`` fold
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +59,14 @@ def exposure_schedule(loans: DataFrame, horizon: int = 12, **inputs) -> DataFram
                     .alias("balance"))
 
 
-def _curve(horizon: int) -> np.ndarray:
-    return np.asarray(C.seasoning_curve(horizon), dtype=np.float64)
+def _curve(horizon: int, estimated: Mapping[int, float] | None = None) -> np.ndarray:
+    """Seasoning of months 1 to ``horizon``: the fixed curve, with the months of an
+    ``estimated`` one in their place."""
+    curve = np.asarray(C.seasoning_curve(horizon), dtype=np.float64)
+    for month, multiplier in (estimated or {}).items():
+        if month <= horizon:
+            curve[month - 1] = multiplier
+    return curve
 
 
 def _first_year_sum(curve: np.ndarray) -> float:
@@ -79,9 +85,9 @@ def _np_balance(P, r, n, t):
     return np.maximum(b, 0.0)
 
 
-def _ecl_batches(batches: Iterator[pa.RecordBatch], horizon: int, cap: float,
+def _ecl_batches(batches: Iterator[pa.RecordBatch], curve: np.ndarray, cap: float,
                  discount: str | None) -> Iterator[pa.RecordBatch]:
-    curve = _curve(horizon)
+    horizon = len(curve)
     norm = _first_year_sum(curve)
     for rb in batches:
         def arr(name):
@@ -113,7 +119,8 @@ def _ecl_batches(batches: Iterator[pa.RecordBatch], horizon: int, cap: float,
 
 
 def lifetime_ecl(loans: DataFrame, horizon: int = C.ECL.horizon, discount: str | None = None,
-                 hazard_cap: float = C.ECL.hazard_cap, **inputs) -> DataFrame:
+                 hazard_cap: float = C.ECL.hazard_cap, seasoning: Mapping[int, float] | None = None,
+                 **inputs) -> DataFrame:
     """Discounted lifetime ECL per row of ``loans``.
 
     ECL = Σ_{t=1..min(term−age, horizon)} h(t)·S(t)·LGD·B(age+t)/(1+d/1200)^t,
@@ -122,15 +129,18 @@ def lifetime_ecl(loans: DataFrame, horizon: int = C.ECL.horizon, discount: str |
     ``current_balance`` = B(age), ``ecl_dollars`` and ``ecl_rate``; all input
     columns pass through the Arrow batches unchanged, so no join is needed.
     The PD is a 12-month PD spread over the life by the seasoning curve,
-    restarting at month 1 whatever the loan's age.
+    restarting at month 1 whatever the loan's age.  ``seasoning`` replaces months of the
+    fixed curve s.
     """
     x = sanitize_ecl_inputs(loans, **inputs)
     out_schema = T.StructType(list(x.schema.fields) + [
         T.StructField(c, T.DoubleType()) for c in
         ("current_balance", "ecl_dollars", "ecl_rate")])
 
+    curve = _curve(horizon, seasoning)
+
     def run(it):
-        return _ecl_batches(it, horizon, hazard_cap, discount)
+        return _ecl_batches(it, curve, hazard_cap, discount)
 
     ship_package(loans.sparkSession)
     return x.mapInArrow(run, out_schema).drop("_bal", "_rate", "_term", "_age", "_pd", "_lgd")
@@ -165,8 +175,8 @@ def lifetime_ecl_fold(loans: DataFrame, horizon: int = C.ECL.horizon,
                            F.col("ecl_dollars") / F.col("current_balance")).otherwise(0.0))
 
 
-def _term_structure_batches(batches, horizon: int, cap: float):
-    curve = _curve(horizon)
+def _term_structure_batches(batches, curve: np.ndarray, cap: float):
+    horizon = len(curve)
     norm = _first_year_sum(curve)
     for rb in batches:
         names = rb.schema.names
@@ -188,12 +198,15 @@ def _term_structure_batches(batches, horizon: int, cap: float):
 
 
 def pd_term_structure(loans: DataFrame, horizon: int = C.ECL.horizon,
-                      hazard_cap: float = C.ECL.hazard_cap, **inputs) -> DataFrame:
-    """Per loan and remaining month: hazard, survival and marginal PD."""
+                      hazard_cap: float = C.ECL.hazard_cap, seasoning: Mapping[int, float] | None = None,
+                      **inputs) -> DataFrame:
+    """Per loan and remaining month: hazard, survival and marginal PD.  ``seasoning``
+    replaces months of the fixed seasoning curve."""
     x = sanitize_ecl_inputs(loans, **inputs).select("loan_id", "_pd", "_term", "_age")
     schema = "loan_id string, month int, hazard double, survival double, marginal_pd double"
     ship_package(loans.sparkSession)
-    return x.mapInArrow(lambda it: _term_structure_batches(it, horizon, hazard_cap), schema)
+    curve = _curve(horizon, seasoning)
+    return x.mapInArrow(lambda it: _term_structure_batches(it, curve, hazard_cap), schema)
 
 
 def portfolio_ecl(loan_ecl: DataFrame, by: Sequence[str] = ()) -> DataFrame:

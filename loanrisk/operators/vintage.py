@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import config as C
 from .panel import PERIOD, default_sql
 
+#: Sum of the fixed seasoning curve's first twelve months.
+FIRST_YEAR = round(sum(C.SEASONING_FIRST_60[:12]), 9)
+
 
 def loan_default_timing(panel: DataFrame) -> DataFrame:
     """Per loan: vintage, months on book at the first defaulted row (NULL if
@@ -56,3 +60,28 @@ def vintage_default_curve(panel: DataFrame) -> DataFrame:
         "vintage_quarter", F.col("months_on_book").cast("int"), F.col("loans").cast("long"),
         "new_defaults", "cumulative_defaults",
         (F.col("cumulative_defaults") / F.col("loans")).alias("cumulative_default_rate"))
+
+
+def seasoning_curve(panel: DataFrame) -> DataFrame:
+    """Default hazard by month on book, and its multiplier.
+
+    Months count from the month of the earliest known origination date, from 1 on.  A
+    loan is at risk in each month in which it has a row, up to its first default.  The
+    multipliers of the first twelve months sum to what they do in the fixed curve.  One
+    aggregation on the loan keeps its distinct months, which the calendar bounds.
+    """
+    per_loan = panel.groupBy("loan_id").agg(
+        F.expr(f"min_by(origination_date, CASE WHEN origination_date IS NOT NULL THEN {PERIOD} END) AS orig"),
+        F.expr(f"collect_set({PERIOD}) AS seen"),
+        F.expr(f"collect_set(CASE WHEN {default_sql()} THEN {PERIOD} END) AS bad"))
+    month = "CAST(12 * (year(d) - year(orig)) + month(d) - month(orig) AS INT)"
+    months = "filter(array_distinct(transform({}, d -> " + month + ")), m -> m >= 1)"
+    at_risk = (per_loan.where("orig IS NOT NULL")
+               .selectExpr(f"{months.format('seen')} AS months", f"array_min({months.format('bad')}) AS default_month")
+               .selectExpr("explode(months) AS month", "default_month")
+               .where("default_month IS NULL OR month <= default_month"))
+    hazard = at_risk.groupBy("month").agg(
+        F.count(F.lit(1)).alias("at_risk"), F.count_if(F.col("month") == F.col("default_month")).alias("defaults")
+    ).withColumn("hazard", F.col("defaults") / F.col("at_risk"))
+    first_year = F.sum(F.when(F.col("month") <= 12, F.col("hazard"))).over(Window.partitionBy())
+    return hazard.withColumn("multiplier", F.try_divide(F.lit(FIRST_YEAR) * F.col("hazard"), first_year))

@@ -14,7 +14,10 @@ from ..operators import panel as P
 from ..operators.features import BAND_COLUMNS, FLAG_COLUMNS
 from ..operators.macro import join_macro
 from ..operators.sampling import stratified_sample as sample_op
+from ..operators.vintage import FIRST_YEAR
+from ..operators.vintage import seasoning_curve as seasoning_op
 from ..operators.vintage import vintage_default_curve as vintage_curve_op
+from ..session import fresh_path
 from ..operators.scoring import rule_scores
 from ..sources.tables import COST_COLUMNS, LOSS_COLUMNS, PROCEEDS_COLUMNS, STATIC_COLUMNS
 from . import inputs
@@ -273,3 +276,40 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = 50_000,
 def vintage_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default rate of each origination quarter by months on book."""
     return vintage_curve_op(inputs.panel(spark, data_dir))
+
+
+def fit_seasoning_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimates the seasoning curve of defaults from the panel and stores it as a table,
+    which :func:`stored_seasoning` reads for lifetime valuations."""
+    path = output or fresh_path(spark, "seasoning_curve")
+    seasoning_op(inputs.panel(spark, data_dir)).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored_seasoning(spark: SparkSession, path: str) -> dict[int, float]:
+    """Multiplier by month (at most one row per calendar month) of a stored curve."""
+    return {r["month"]: r["multiplier"] for r in spark.read.parquet(path).where("multiplier IS NOT NULL").collect()}
+
+
+# The stored curve, as SQL (DuckDB) over the stored tables.
+SEASONING_CURVE_SQL = f"""
+WITH orig AS (
+    SELECT loan_id, arg_min(origination_date, monthly_reporting_period)
+               FILTER (WHERE origination_date IS NOT NULL) AS o
+    FROM loan_months GROUP BY loan_id),
+months AS (
+    SELECT p.loan_id, date_diff('month', date_trunc('month', o), monthly_reporting_period) AS month,
+           MAX(CASE WHEN current_loan_delinquency_status >= 3 OR zero_balance_code IN {DEFAULT_EXIT_CODES_SQL}
+                    THEN 1 ELSE 0 END) AS bad
+    FROM loan_months p JOIN orig ON orig.loan_id = p.loan_id WHERE o IS NOT NULL GROUP BY ALL),
+firsts AS (
+    SELECT *, MIN(CASE WHEN bad = 1 THEN month END) OVER (PARTITION BY loan_id) AS default_month
+    FROM months WHERE month >= 1),
+curve AS (
+    SELECT CAST(month AS INTEGER) AS month, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE month = default_month) AS defaults
+    FROM firsts WHERE default_month IS NULL OR month <= default_month GROUP BY month)
+SELECT *, defaults / at_risk AS hazard,
+       {FIRST_YEAR} * (defaults / at_risk) / NULLIF(SUM(defaults / at_risk) FILTER (WHERE month <= 12) OVER (), 0)
+           AS multiplier
+FROM curve
+"""

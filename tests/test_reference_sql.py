@@ -100,6 +100,7 @@ CASES = {
                              ["dimension", "segment"]),
     "vintage_default_curve": (loans.vintage_default_curve, loans.VINTAGE_DEFAULT_CURVE_SQL,
                               ["vintage_quarter", "months_on_book"]),
+    "fit_seasoning_curve": (loans.fit_seasoning_curve, loans.SEASONING_CURVE_SQL, ["month"]),
     "information_value": (models.information_value, models.INFORMATION_VALUE_SQL, ["feature"]),
 }
 
