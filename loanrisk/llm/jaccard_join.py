@@ -136,8 +136,8 @@ class InvertedIndex:
         """Documents whose Jaccard similarity with ``query`` is >= num/den."""
         required = -(-num * len(query) // den)  # the overlap with any linked set
         place = np.searchsorted(self.item, query)
-        place = place[place < len(self.item)]
-        place = place[np.isin(self.item[place], query)]
+        inside = place < len(self.item)
+        place = place[inside][self.item[place[inside]] == query[inside]]  # others are in no indexed set
         if len(place) < required:
             return place[:0]
         lists = sorted((self.doc[self.at[p]:self.at[p + 1]] for p in place), key=len)

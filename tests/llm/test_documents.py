@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanrisk.llm import suffix_sort
+from loanrisk.llm import jaccard_join, suffix_sort
 from loanrisk.llm.bpe import Codec, default_vocabulary, encode_texts, round_trip_digests
 from loanrisk.llm.decontaminate import drop_contaminated, find_benchmark_text
 from loanrisk.llm.jaccard_join import InvertedIndex, jaccard_groups
@@ -87,6 +87,31 @@ def test_inverted_index_search():
         assert set(index.search(query, 6, 10).tolist()) == want
 
 
+def test_inverted_index_search_with_other_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.choice(200, 150)) for _ in range(80)]
+    index = InvertedIndex(sets[:2])
+    for query in sets[2:]:
+        want = {i for i, s in enumerate(sets[:2]) if 10 * len(np.intersect1d(s, query)) >= 4 * len(np.union1d(s, query))}
+        assert set(index.search(query, 4, 10).tolist()) == want
+
+
+def test_similarity_groups_do_not_depend_on_the_block_size(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(400)]
+    near = []
+    for copy in range(24):  # pairs lie on both sides of the threshold
+        words = base[:]
+        for at in rng.sample(range(400), 7 + copy % 4):
+            words[at] = f"c{copy}n{at}"
+        near.append((copy, " ".join(words)))
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1000)
+    found = jaccard_groups(_frame(spark, near), n_words=3, similarity=(8, 10))
+    want = _groups(near, 3, 8, 10)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == want
+    assert 2 < len({group for _, group in want.values()}) < 24
+
+
 def _without_repeats(texts, length):
     data = {i: (t or "").encode() for i, t in texts}
     seen = Counter(d[i:i + length] for d in data.values() for i in range(len(d) - length + 1))
