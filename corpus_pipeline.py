@@ -29,9 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes and more that occur twice."""
+    """All documents, without passages of over 50 words that occur twice, nor such of
+    400 bytes and more, which also finds them in scripts that put no spaces between words."""
     other = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = remove_repeats(docs, carry=other, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    kept = remove_repeats(docs, carry=other, whole_characters=True, n_words=51)
+    kept = kept.withColumn("text", F.col("kept").cast("string"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

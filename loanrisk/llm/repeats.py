@@ -14,6 +14,9 @@ suffixes of a corpus is not needed for that:
    one partition, are aligned at the gram and sorted by induction from right to
    left in external memory (``suffix_sort``); a common prefix of ``length`` bytes
    with a neighbour marks a repeated window.
+
+Passages can also be judged by their words: each word then stands as ``CODE``
+bytes of its hash, and the same steps run over those.
 """
 
 from __future__ import annotations
@@ -26,12 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.suffix_sort import Columns, repeated_starts
-from loanrisk.llm.text import mix, pieces
+from loanrisk.llm.text import mix, pieces, words
 from loanrisk.session import materialize, ship_package
 
 #: Bytes hashed to choose the anchor of a window, a third of the window at most.
 GRAM = 128
 
+#: Bytes that stand for a word where repeats are judged by words.
+CODE = 8
+
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
 
@@ -88,27 +94,39 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.
                 gram=hashes[anchor].view(np.int64), around=around.view(np.int64))
 
 
-def _scan(length: int):
+def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some rows as ``CODE`` bytes each, and the rows' offsets in them."""
+    found = words(data, offsets)
+    return found.hash.view(np.uint8), found.first * CODE
+
+
+def _scan(length: int, by_words: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column(1)):
+                if by_words:
+                    data, offsets = _codes(data, offsets)
                 found = anchors(data, offsets, length)
                 ids = batch.column(0).take(pa.array(first + found.pop("row")))
                 yield pa.record_batch([ids, *map(pa.array, found.values())], names=["doc", *found])
     return run
 
 
-def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(by_words: bool):
     """Cuts the asked-for bytes out of each text."""
-    for batch in batches:
-        for doc, text, asked in zip(batch["doc"], batch["text"].cast(pa.binary()), batch["asked"]):
-            text, asked = text.as_buffer().to_pybytes(), asked.as_py()
-            yield pa.record_batch({
-                "doc": pa.array([doc.as_py()] * len(asked), pa.int64()),
-                "start": pa.array([a["start"] for a in asked], pa.int64()),
-                "before": pa.array([a["before"] for a in asked], pa.int64()),
-                "gram": pa.array([a["gram"] for a in asked], pa.int64()),
-                "text": pa.array([text[a["start"]:a["start"] + a["size"]] for a in asked], pa.binary())})
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, asked in zip(batch["doc"], batch["text"].cast(pa.binary()), batch["asked"]):
+                text, asked = text.as_buffer().to_pybytes(), asked.as_py()
+                if by_words:
+                    text = _codes(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0].tobytes()
+                yield pa.record_batch({
+                    "doc": pa.array([doc.as_py()] * len(asked), pa.int64()),
+                    "start": pa.array([a["start"] for a in asked], pa.int64()),
+                    "before": pa.array([a["before"] for a in asked], pa.int64()),
+                    "gram": pa.array([a["gram"] for a in asked], pa.int64()),
+                    "text": pa.array([text[a["start"]:a["start"] + a["size"]] for a in asked], pa.binary())})
+    return run
 
 
 def _compare(length: int):
@@ -128,17 +146,21 @@ def _compare(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                   by_words: bool = False) -> DataFrame:
     """Byte spans [first, last) of strings of ``length`` bytes that also start
     elsewhere, in the same text or another.  Spans of one text can overlap.
+    With ``by_words``, ``length`` and the spans count words, lower-cased (A-Z)
+    and split at white space.
 
     Texts are UTF-8 bytes; null, empty and shorter texts have no spans.  Ids are
     whole numbers and name one row each.
     """
     ship_package(docs.sparkSession)
+    length *= CODE if by_words else 1
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     found = materialize(texts.mapInArrow(
-        _scan(length), "doc long, start long, before long, size long, gram long, around long"), "anchors")
+        _scan(length, by_words), "doc long, start long, before long, size long, gram long, around long"), "anchors")
     grams = (found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
              .where("n > 1").select("gram", "mixed"))
     shared = materialize(found.join(grams, "gram"), "shared")
@@ -150,9 +172,25 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     asked = (kinds.where("mixed").select("gram", "one.*").groupBy("doc")
              .agg(F.collect_list(F.struct("start", "before", "size", "gram")).alias("asked")))
     partly = (texts.join(asked, "doc")
-              .mapInArrow(_surroundings, "doc long, start long, before long, gram long, text binary")
+              .mapInArrow(_surroundings(by_words), "doc long, start long, before long, gram long, text binary")
               .repartition("gram").mapInArrow(_compare(length), "doc long, first long, last long"))
-    return whole.union(partly)
+    spans = whole.union(partly)
+    if by_words:  # an end of a span can lie inside a word's code
+        spans = spans.selectExpr("doc", f"(first + {CODE - 1}) div {CODE} as first", f"last div {CODE} as last")
+    return spans
+
+
+def _in_bytes(text: bytes, spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans of bytes and of words as sorted spans of bytes."""
+    place = None
+    out = []
+    for s in spans:
+        first, last = s["first"], s["last"]
+        if s["by_words"]:
+            place = place or words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+            first, last = int(place.start[first]), int(place.end[last - 1])
+        out.append((first, last))
+    return sorted(out)
 
 
 def _cut(whole_characters: bool):
@@ -162,7 +200,7 @@ def _cut(whole_characters: bool):
             for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
                 text = (text.as_buffer() or pa.py_buffer(b"")).to_pybytes()
                 at, parts, n = 0, [], 0
-                for first, last in sorted((s["first"], s["last"]) for s in spans.as_py() or []):
+                for first, last in _in_bytes(text, spans.as_py() or []):
                     while whole_characters and first and text[first] & 0xC0 == 0x80:
                         first -= 1
                     while whole_characters and last < len(text) and text[last] & 0xC0 == 0x80:
@@ -181,8 +219,9 @@ def _cut(whole_characters: bool):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                   carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
-    """Texts without the bytes of any string of ``length`` bytes that occurs twice.
+                   carry: tuple[str, ...] = (), whole_characters: bool = False, n_words: int | None = None) -> DataFrame:
+    """Texts without the bytes of any string of ``length`` bytes that occurs twice,
+    nor, if ``n_words`` is given, of any run of so many words that does.
 
     Every occurrence is removed, judged on the input.  One row per input row:
     ``id_col`` and the columns named in ``carry``, then ``n_bytes``, ``n_removed``, ``n_spans``
@@ -190,8 +229,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fall inside a character unless ``whole_characters`` widens it.  Null texts
     count as empty; other columns are ignored, whatever their names.
     """
-    spans = (repeated_spans(docs, id_col, text_col, length).groupBy("doc")
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = repeated_spans(docs, id_col, text_col, length).withColumn("by_words", F.lit(False))
+    if n_words:
+        runs = repeated_spans(docs, id_col, text_col, n_words, by_words=True)
+        spans = spans.union(runs.withColumn("by_words", F.lit(True)))
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "by_words")).alias("spans"))
     texts = docs.select(F.struct(id_col, *carry).alias("carried"), F.col(id_col).cast("long").alias("doc"),
                         F.col(text_col).alias("text"))
     kind = texts.schema["carried"].dataType.simpleString()

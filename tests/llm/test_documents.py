@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loanrisk.llm import jaccard_join, suffix_sort
 from loanrisk.llm.bpe import Codec, default_vocabulary, encode_texts, round_trip_digests
 from loanrisk.llm.decontaminate import drop_contaminated, find_benchmark_text
@@ -139,6 +140,18 @@ def test_cuts_can_keep_characters_whole(spark):
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, "a"), (2, "b"), (3, "")]
 
 
+def test_passages_of_over_fifty_short_words_are_cut(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, wide = words("p", 51), words("q", 50), "語" * 140
+    assert len(long) < 400 and len(short) < 400
+    rows = [(1, f"one {long} two {short} three"), (2, f"four\n{long.upper().replace(' ', '  ')} é {short}"), (3, f"a{wide}"),
+            (4, f"b{wide} {words('r', 90)}"), (5, None), (6, "")]
+    docs = _frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    left = {1: f"one  two {short} three", 2: f"four\n é {short}", 3: "a", 4: f"b {words('r', 90)}", 5: "", 6: ""}
+    assert found == {i: (t, len(t)) for i, t in left.items()}
+
+
 def test_suffix_queue_on_disk_gives_the_same_result():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.choice(list(b"ab"), rng.integers(8, 30)).tolist()) for _ in range(60)]
