@@ -38,8 +38,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no ten words in a row of a benchmark item."""
-    return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Documents that repeat no ten words in a row of a benchmark item and do not
+    consist mostly of an item with fewer words."""
+    return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), short_share=0.5)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

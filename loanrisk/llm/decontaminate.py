@@ -120,14 +120,30 @@ def _scan(benchmark, window: int):
     return run
 
 
-def _drop(benchmark, window: int, text_at: int):
-    """Rows in whose text no window of one automaton occurs."""
+def _repeats_item(text: bytes, automaton: ahocorasick.Automaton, window: int, short_share: float) -> bool:
+    """Whether a text holds a full window, or a shorter item as more than a share of its words."""
+    found = normalise(text)
+    line, short = _line(found), defaultdict(list)
+    for end, (size, who) in automaton.iter(line):
+        if size == window:
+            return True
+        short[size, who].append(end)
+    if short:
+        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+        for (size, _), ends in short.items():
+            if size + np.minimum(np.diff(np.searchsorted(spaces, ends)), size).sum() > short_share * len(found):
+                return True
+    return False
+
+
+def _drop(benchmark, window: int, text_at: int, short_share: float):
+    """Rows whose text repeats no item of one automaton."""
     key = uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(key, benchmark, window)
         for batch in batches:
-            clean = [not len(automaton) or next(automaton.iter(_line(normalise(text.as_py() or b""))), None) is None
+            clean = [not len(automaton) or not _repeats_item(text.as_py() or b"", automaton, window, short_share)
                      for text in batch.column(text_at).cast(pa.binary())]
             yield batch.filter(pa.array(clean, pa.bool_()))
     return run
@@ -144,11 +160,15 @@ def _shards(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text", window: int = 10) -> DataFrame:
-    """Rows of ``docs``, with all their columns, that repeat no window of a benchmark item."""
+                      item_text_col: str = "text", window: int = 10, short_share: float = 0.0) -> DataFrame:
+    """Rows of ``docs``, with all their columns, that repeat no window of a benchmark item.
+
+    An item of fewer words than a window counts only where it makes up more than
+    ``short_share`` of a text's words.
+    """
     ship_package(docs.sparkSession)
     for items in _shards(benchmark, item_col, item_text_col):
-        docs = docs.mapInArrow(_drop(items, window, docs.columns.index(text_col)), docs.schema)
+        docs = docs.mapInArrow(_drop(items, window, docs.columns.index(text_col), short_share), docs.schema)
     return docs
 
 

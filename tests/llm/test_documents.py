@@ -193,6 +193,16 @@ def test_benchmark_text(spark, texts):
     assert clean == {i for i, (_, n, _) in want.items() if not n}
 
 
+def test_short_benchmark_items_drop_only_texts_that_they_fill(spark, tmp_path):
+    long = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, "Yes."), (2, "so it is so"), (3, long)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "yes, that is a clean text"), (2, "Yes!"), (3, "yes yes no"), (4, "so it is so it is so, they all said again"),
+            (5, "so it is so it is so it was then now here"), (6, "a " * 50 + long[:-4]), (7, " ".join(long.split()[:9])), (8, None)]
+    clean = corpus_pipeline.drop_benchmark_text(spark, _frame(spark, rows), str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in clean) == [1, 7, 8]
+
+
 def test_encoding_equals_the_tokenizers_library(spark, texts):
     rng = random.Random(3)
     more = ["<|endoftext|> a<|startoftext|>b", "I'll don't ' 123", "ΑΣ ΣΑΣ", "a\x1cb \x85 c", "é"] + [
