@@ -16,7 +16,8 @@ from loanrisk.llm.text import Words, mix
 
 CLASSES = 32
 CLASS_WORDS = 32
-#: Rows of hashed weights for each of the two softmaxes.
+#: Rows of hashed weights for each of the two softmaxes, whatever the size of the corpus:
+#: the larger it is, the more histories share a row.
 ROWS = 1 << 15
 FEATURES = 3
 STEP_TOKENS = 1 << 15
