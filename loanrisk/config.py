@@ -289,6 +289,9 @@ PSI_STATUS = ((0.10, "STABLE"), (0.25, "MONITOR"))
 PSI_STATUS_TOP = "UNSTABLE"
 PSI_FLOOR = 0.0001
 
+# Triggers for recalibrating the models: a cohort breaches one beyond its limit.
+MONITORING_LIMITS = {"psi": 0.25, "calibration": 0.20, "auc_drop": 0.03, "lgd_bias": 0.10, "unemployment_change": 2.0}
+
 AUC_STATUS = ((0.75, "GOOD"), (0.50, "ACCEPTABLE"))
 AUC_STATUS_LOW = "POOR"
 KS_GOOD = 0.30

@@ -14,6 +14,8 @@ calendar bounds that set, not the row count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def origination_snapshot(panel: DataFrame) -> DataFrame:
 
 
 def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
-                   codes=C.DEFAULT_EXIT_CODES) -> DataFrame:
+                   codes=C.DEFAULT_EXIT_CODES, by: Sequence[str] = ("loan_id",)) -> DataFrame:
     """Worst delinquency (0 when always unknown) and the ever-defaulted flag."""
-    return panel.groupBy("loan_id").agg(
+    return panel.groupBy(*by).agg(
         F.expr("CAST(COALESCE(MAX(current_loan_delinquency_status), 0) AS INT) "
                "AS max_delinquency_status"),
         F.expr(f"CAST(MAX({_flag_sql(default_sql(threshold, codes))}) AS INT) AS default_flag"))

@@ -31,7 +31,7 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     long = wide.selectExpr("_rows", _stack(cols, "null_count"))
-    long = long.withColumn("null_pct", F.lit(100.0) * F.col("null_count") / F.col("_rows"))
+    long = long.withColumn("null_pct", F.try_divide(F.lit(100.0) * F.col("null_count"), "_rows"))
     w = Window.orderBy(F.col("null_pct").desc(), F.col("column_name").asc())
     return long.select("column_name", F.col("null_count").cast("long"), "null_pct",
                        F.row_number().over(w).cast("int").alias("rank"))

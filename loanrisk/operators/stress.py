@@ -81,11 +81,14 @@ def peak_quarter(multipliers: DataFrame) -> DataFrame:
             .select("scenario", "quarter", "pd_multiplier", "lgd_multiplier"))
 
 
-def by_quarters(paths: DataFrame, aggregate: Callable[[list], DataFrame]) -> DataFrame:
+def by_quarters(paths: DataFrame, aggregate: Callable[[list], DataFrame], columns: str) -> DataFrame:
     """Union of ``aggregate(rows)`` over groups of scenario quarters, so that
-    each pass has a bounded number of expressions however many there are."""
+    each pass has a bounded number of expressions however many there are.
+    Without quarters there are no rows, but the ``columns`` of the result."""
     rows = paths.collect()
-    groups = [rows[i:i + QUARTERS_PER_PASS] for i in range(0, len(rows), QUARTERS_PER_PASS)] or [[]]
+    groups = [rows[i:i + QUARTERS_PER_PASS] for i in range(0, len(rows), QUARTERS_PER_PASS)]
+    if not groups:
+        return paths.sparkSession.createDataFrame([], columns)
     return reduce(DataFrame.unionByName, map(aggregate, groups))
 
 
@@ -129,7 +132,8 @@ def stress_loss_path(scored: DataFrame, multipliers: DataFrame,
         return wide.selectExpr(f"explode(array({items})) AS r").select("r.*")
 
     long = by_quarters(multipliers.select("scenario", "quarter", "step", "pd_multiplier",
-                                          "lgd_multiplier"), stressed)
+                                          "lgd_multiplier"), stressed,
+                       "scenario string, quarter string, step int, mean_pd double, mean_lgd double, quarterly_loss double")
     w = (Window.partitionBy("scenario").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return long.withColumn("cumulative_loss", F.sum("quarterly_loss").over(w))
@@ -183,7 +187,8 @@ def segment_stress(scored: DataFrame, peak: DataFrame,
                               f"explode(array({items})) AS r").select(
             "r.scenario", "dimension", "segment", "loans", "balance", "base_el", "r.stressed_el")
 
-    out = by_quarters(peak, stressed)
+    out = by_quarters(peak, stressed, "scenario string, dimension string, segment string, loans long, balance double, "
+                                      "base_el double, stressed_el double")
     out = out.withColumns({
         "base_rate": F.try_divide(F.col("base_el"), F.col("balance")),
         "stressed_rate": F.try_divide(F.col("stressed_el"), F.col("balance"))})

@@ -60,7 +60,7 @@ def tail_risk(losses: DataFrame, by: Sequence[str] = (), loss: str = "portfolio_
     key = list(by) or ["_all"]
     x = losses if by else losses.withColumn("_all", F.lit(0))
     q = q if by else q.withColumn("_all", F.lit(0))
-    joined = x.join(F.broadcast(q.select(*key, "var_99")), key, "left")
+    joined = x.join(q.select(*key, "var_99"), key, "left")
     stats = joined.groupBy(*key).agg(
         F.avg(loss).alias("mean"), F.stddev_pop(loss).alias("std"),
         F.avg(F.when(F.col(loss) >= F.col("var_99"), F.col(loss))).alias("es_99"),

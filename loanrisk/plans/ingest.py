@@ -7,9 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.features import build_loan_table
+from ..operators.panel import default_labels
+from ..operators.quantiles import attach_one_row
 from ..session import fresh_path
 from ..sources import performance as perf
 from ..sources.tables import PANEL_COLUMNS, read_table
+from . import inputs
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
 # layout check returns; the tests compare the job with it.  Field k of a line
@@ -58,6 +62,38 @@ def ingest_text_files(spark: SparkSession, paths: Sequence[str], target: str | N
     return ingest_performance(spark, "", target, perf.read_performance_text(spark, paths))
 
 
+def load_raw_files(spark: SparkSession, paths: Sequence[str], data_dir: str, output: str | None = None) -> DataFrame:
+    """From raw text files in ``performance/<vintage>/`` folders to the loan table, with
+    the counts that reconcile them.
+
+    Writes under ``output``: what each file holds (``files``: lines, over-long ones that are
+    dropped, violations of the layout), the violations over all files (``layout``), the typed
+    panel by vintage (``panel``) and the loan table (``loans``) with macro values from
+    ``data_dir``.  Returns, for each vintage and for all (``TOTAL``), files, lines, over-long
+    lines, panel rows, loans and defaults; a loan in two vintages counts once in the total.
+    """
+    root = output or fresh_path(spark, "raw_files")
+    lines = perf.read_performance_text(spark, paths)
+    perf.file_report(lines).coalesce(1).write.parquet(f"{root}/files")
+    files = spark.read.parquet(f"{root}/files")
+    perf.violations_in_all(files).coalesce(1).write.parquet(f"{root}/layout")
+    perf.write_by_vintage(perf.parse_lines(lines), f"{root}/panel")
+    panel = perf.read_vintages(spark, f"{root}/panel")
+    build_loan_table(panel, inputs.macro(spark, data_dir)).write.parquet(f"{root}/loans")
+
+    read = files.groupBy("vintage_quarter").agg(
+        F.count("*").alias("files"), F.sum("lines").alias("lines"), F.sum("dropped_over_long").alias("overlong_lines"))
+    stored = panel.groupBy("vintage_quarter").agg(F.count("*").alias("panel_rows"))
+    labelled = default_labels(panel.where("loan_id IS NOT NULL"), by=("vintage_quarter", "loan_id"))
+    outcome = [F.count("*").alias("loans"), F.sum("default_flag").alias("defaults")]
+    by_vintage = read.join(stored, "vintage_quarter", "left").join(
+        labelled.groupBy("vintage_quarter").agg(*outcome), "vintage_quarter", "left").na.fill(0)
+    sums = by_vintage.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("files", "lines", "overlong_lines", "panel_rows")))
+    once = labelled.groupBy("loan_id").agg(F.max("default_flag").alias("default_flag")).agg(*outcome).na.fill(0)
+    total = attach_one_row(sums, once).select(F.lit("TOTAL").alias("vintage_quarter"), "*")
+    return by_vintage.unionByName(total)
+
+
 def resume_ingest_vintages(spark: SparkSession, data_dir: str, target: str | None = None,
                            lines: DataFrame | None = None,
                            vintages: Iterable[str] | None = None) -> DataFrame:

@@ -404,7 +404,8 @@ def rescored_path(loans: DataFrame, paths: DataFrame, card: M.Scorecard,
                      (F.col(f"_e{k}") * F.col("_bal") / 4.0).alias("quarterly_loss"))
             for k, r in enumerate(rows)])).alias("r")).select("_bal", "r.*")
 
-    long = by_quarters(numbered_paths(paths), rescored)
+    long = by_quarters(numbered_paths(paths), rescored,
+                       "_bal double, scenario string, quarter string, step int, mean_pd double, mean_lgd double, quarterly_loss double")
     w = (Window.partitionBy("scenario").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     long = long.withColumn("cumulative_loss", F.sum("quarterly_loss").over(w))

@@ -18,6 +18,7 @@ from ..operators.panel import origination_snapshot
 from ..operators.scoring import rule_based_score
 from ..operators.segments import segment_table
 from ..session import fresh_path, materialize
+from ..sources.csv_files import write_csv
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
                     RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
@@ -283,7 +284,8 @@ def reserve_run(spark: SparkSession, data_dir: str, output: str | None = None,
                 pd_path: str | None = None, lgd_path: str | None = None) -> DataFrame:
     """The whole reserve job: score every loan with the PD and LGD models stored at the
     paths (a model without a path is fitted and stored first), value it under baseline
-    and adverse inputs, weight, segment, and save loan-level and summary outputs.
+    and adverse inputs, weight, segment, and save loan-level and summary outputs, the
+    scenario summary also as ``ecl_summary.csv``.
     Returns the scenario summary."""
     root = output or fresh_path(spark, "reserve_run")
     loans = model_loans(spark, data_dir)
@@ -297,6 +299,7 @@ def reserve_run(spark: SparkSession, data_dir: str, output: str | None = None,
     stored = spark.read.parquet(f"{root}/loan_ecl")
     ecl_segments(stored).coalesce(1).write.parquet(f"{root}/ecl_by_segment")
     scenario_summary(scored).coalesce(1).write.parquet(f"{root}/ecl_summary")
+    write_csv(spark.read.parquet(f"{root}/ecl_summary"), f"{root}/ecl_summary.csv")
     return spark.read.parquet(f"{root}/ecl_summary")
 
 

@@ -7,6 +7,7 @@ macro multipliers on those scores, with per-loan caps.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from .. import config as C
 from ..operators import stress as St
 from ..operators.scoring import rule_based_score
 from ..session import fresh_path, materialize
-from ..sources.tables import read_table
+from ..sources.csv_files import write_csv
+from ..sources.scenarios import read_scenario_files
+from ..sources.tables import TABLE_SCHEMAS, read_table
 from . import inputs
 from .loans import ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL, RULE_SCORES_LOANS_SQL
 
@@ -102,22 +105,40 @@ def what_if_grid(spark: SparkSession, data_dir: str, shocks: DataFrame | None =
     return St.what_if_grid(_scored(spark, data_dir), shocks)
 
 
-def stress_test_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_scenario_files(spark: SparkSession, files: Sequence[tuple[str, str]], output: str | None = None) -> DataFrame:
+    """Scenarios from named CSV files (pairs of scenario and path) as one stored table.
+
+    Writes the table (``scenarios``) and what it holds per scenario (``loaded.csv``: quarters,
+    first and last quarter) under ``output``."""
+    root = output or fresh_path(spark, "scenarios")
+    read_scenario_files(spark, files).write.parquet(f"{root}/scenarios")
+    stored = spark.read.schema(TABLE_SCHEMAS["stress_scenarios"]).parquet(f"{root}/scenarios")
+    loaded = stored.groupBy("scenario").agg(F.count("*").alias("quarters"), F.min("quarter").alias("first_quarter"),
+                                            F.max("quarter").alias("last_quarter"))
+    write_csv(loaded.orderBy("scenario"), f"{root}/loaded.csv")
+    return stored
+
+
+def stress_test_run(spark: SparkSession, data_dir: str, output: str | None = None,
+                    scenarios: DataFrame | None = None) -> DataFrame:
     """The whole stress-test job: scenarios → multipliers → quarterly paths,
     summary, peak quarters and segment results, all written under
-    ``output``.  Returns the summary."""
+    ``output``, the summary also as ``summary.csv``.  ``scenarios``, such as
+    :func:`load_scenario_files` returns, replaces the stored ones.  Returns the summary."""
     root = output or fresh_path(spark, "stress_test")
+    scenarios = paths(spark, data_dir) if scenarios is None else scenarios
     scored = _scored(spark, data_dir)
     scored.write.parquet(f"{root}/scored_loans")
     scored = spark.read.parquet(f"{root}/scored_loans")
-    m = St.stress_multipliers(paths(spark, data_dir))
+    m = St.stress_multipliers(scenarios)
     m.coalesce(1).write.parquet(f"{root}/multipliers")
     m = spark.read.parquet(f"{root}/multipliers")
-    St.scenario_highlights(paths(spark, data_dir)).coalesce(1).write.parquet(f"{root}/highlights")
+    St.scenario_highlights(scenarios).coalesce(1).write.parquet(f"{root}/highlights")
     path = St.stress_loss_path(scored, m)
     path.coalesce(1).write.parquet(f"{root}/loss_path")
     path = spark.read.parquet(f"{root}/loss_path")
     St.stress_summary(path, scored).coalesce(1).write.parquet(f"{root}/summary")
+    write_csv(spark.read.parquet(f"{root}/summary").orderBy("scenario"), f"{root}/summary.csv")
     peak = St.peak_quarter(m)
     peak.coalesce(1).write.parquet(f"{root}/peak_quarter")
     St.segment_stress(scored, spark.read.parquet(f"{root}/peak_quarter")) \

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import validation as V
-from ..session import materialize
+from ..operators.monitoring import recalibration_triggers
+from ..session import fresh_path, materialize
+from ..sources.csv_files import write_csv
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, REALISED_LGD_SQL, RISK_BANDS_FLAGS_SQL,
                     RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
@@ -81,6 +83,19 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.rule_scored_loans(spark, data_dir).select("data_split", "default_flag", "pd_12m"))
 
 
+def model_monitoring_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The monitoring job: every later origination quarter against the development
+    population, with the triggers for recalibration.  Stored under ``output`` as a table
+    and as ``triggers.csv``."""
+    root = output or fresh_path(spark, "monitoring")
+    scored = materialize(inputs.rule_scored_loans(spark, data_dir).select(
+        F.col("origination_quarter").alias("vintage_quarter"), "data_split", "pd_12m", "default_flag", "lgd", "lgd_predicted"), "monitored_loans")
+    recalibration_triggers(scored, inputs.macro(spark, data_dir)).coalesce(1).write.parquet(f"{root}/triggers")
+    found = spark.read.parquet(f"{root}/triggers")
+    write_csv(found.orderBy("vintage_quarter", "trigger"), f"{root}/triggers.csv")
+    return found
+
+
 def pd_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini, KS and Brier score of the PD per split."""
     return V.pd_discrimination(_scored(spark, data_dir))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WORK_DIR_CONF = "spark.loanrisk.workDir"
 
@@ -84,6 +85,13 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
+    """A table that a job has written; without rows, it may have no files or no folder yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing folder (any Hadoop file system)."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

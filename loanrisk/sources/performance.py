@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import PANEL_COLUMNS, PANEL_FIELDS
+from .tables import PANEL_COLUMNS, PANEL_FIELDS, PANEL_SCHEMA
 
 MAX_FIELDS = 110
 
@@ -38,7 +38,7 @@ LAYOUT: dict[str, int] = {
 }
 
 DATE_FORMAT = "MMyyyy"
-VINTAGE_PATTERN = r"performance/([^/]+)/"
+VINTAGE_PATTERN = r".*performance/([^/]+)/"  # the innermost such folder
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -97,13 +97,14 @@ def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False)
     return x.select(*cols)
 
 
+def _line_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines"), F.count_if(F.col("n_fields") > MAX_FIELDS).alias("dropped_over_long"),
+            F.count_if(F.col("n_fields") < MAX_FIELDS).alias("padded_short")]
+
+
 def over_long_counts(lines: DataFrame) -> DataFrame:
     """Per source file: lines checked and over-long lines dropped."""
-    x = with_fields(lines.select("source_file", "line"))
-    return (x.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("n_fields") > MAX_FIELDS).alias("dropped_over_long"),
-                 F.count_if(F.col("n_fields") < MAX_FIELDS).alias("padded_short")))
+    return with_fields(lines.select("source_file", "line")).groupBy("source_file").agg(*_line_counts())
 
 
 # Domain rules checked on the raw text, by field position.
@@ -143,17 +144,31 @@ def layout_violations(lines: DataFrame) -> DataFrame:
     Comparisons are exact, so stray blanks and lower case count as
     violations; a field missing from a short line is empty.
     """
-    x = with_fields(lines.select("source_file", "line"))
-    fields = F.col("fields")
-    aggs = [F.count(F.lit(1)).alias("checked")]
-    for rule, pos, kind in LAYOUT_RULES:
-        raw = F.get(fields, pos)
-        aggs.append(F.count_if(~_rule_ok(kind, raw)).alias(rule))
-    wide = x.agg(*aggs)
+    wide = with_fields(lines.select("source_file", "line")).agg(F.count(F.lit(1)).alias("checked"), *_violations())
+    return _by_rule(wide)
+
+
+def _violations() -> list[Column]:
+    return [F.count_if(~_rule_ok(kind, F.get("fields", pos))).alias(rule) for rule, pos, kind in LAYOUT_RULES]
+
+
+def _by_rule(wide: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{r}', `{r}`" for r, _, _ in LAYOUT_RULES)
     return (wide.selectExpr("checked", f"stack({len(LAYOUT_RULES)}, {stack}) as (rule, violations)")
             .select("rule", "checked", F.col("violations").cast("long"),
-                    (F.col("violations") / F.col("checked")).alias("share")))
+                    F.try_divide("violations", "checked").alias("share")))
+
+
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per source file: vintage, line counts and violations of each layout rule, in one pass."""
+    return (with_fields(lines.select("source_file", "line")).groupBy("vintage_quarter", "source_file")
+            .agg(*_line_counts(), *_violations()))
+
+
+def violations_in_all(report: DataFrame) -> DataFrame:
+    """The result of :func:`layout_violations` from a :func:`file_report`."""
+    return _by_rule(report.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("checked"),
+                               *(F.coalesce(F.sum(r), F.lit(0)).alias(r) for r, _, _ in LAYOUT_RULES)))
 
 
 def read_performance_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -248,14 +263,11 @@ def read_vintages(spark: SparkSession, paths: str | Sequence[str],
     An unknown column name fails before any job starts.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.parquet(*paths)
+    df = spark.read.schema(PANEL_SCHEMA).parquet(*paths)  # a stored panel without rows has no files
     wanted = list(columns) if columns is not None else list(PANEL_COLUMNS)
     if "vintage_quarter" not in wanted:
         wanted.append("vintage_quarter")
     unknown = [c for c in wanted if c not in PANEL_COLUMNS]
     if unknown:
         raise ValueError(f"unknown panel columns: {unknown}")
-    missing = [c for c in wanted if c not in df.columns]
-    if missing:
-        raise ValueError(f"stored vintages lack columns: {missing}")
     return df.select(*wanted)

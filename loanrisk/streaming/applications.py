@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scoring import score_applications_rule
-from ..session import fresh_path, path_exists
+from ..session import fresh_path, path_exists, read_stored
 from ..sources.tables import stream_table
 from ..plans.applications import SCORE_APPLICATIONS_RULE_SQL
 
@@ -76,9 +76,7 @@ def run_scoring_stream(spark: SparkSession, source: str, target: str, checkpoint
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(
-        F.col("app_id").cast("long"), F.col("submitted_day").cast("date"), "pd", "lgd",
-        F.col("grade").cast("int"), "quick_ecl")
+    return read_stored(spark, target, "app_id long, submitted_day date, pd double, lgd double, grade int, quick_ecl double")
 
 
 def application_scoring_stream(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -112,7 +110,7 @@ def update_daily(spark: SparkSession, batch: DataFrame, batch_id: int, store: st
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    v = spark.read.parquet(daily)
+    v = read_stored(spark, daily, "submitted_day date, channel string, applications long, mean_pd double, total_amount double, version int")
     latest = v.groupBy("submitted_day", "channel").agg(
         F.max_by(F.struct("applications", "mean_pd", "total_amount"), "version").alias("r"))
     return latest.select(F.col("submitted_day").cast("date"), "channel",

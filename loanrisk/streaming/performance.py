@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_path, path_exists
+from ..session import fresh_path, path_exists, read_stored
 from ..sources import performance as perf
-from ..sources.tables import PANEL_COLUMNS, stream_table
+from ..sources.tables import PANEL_SCHEMA, stream_table
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, panel: str, rejects: str) -> None:
@@ -49,7 +49,7 @@ def run_ingest_stream(spark: SparkSession, source: str, panel: str, rejects: str
 
 
 def read_panel_store(spark: SparkSession, panel: str) -> DataFrame:
-    return spark.read.parquet(panel).select(*PANEL_COLUMNS)
+    return read_stored(spark, panel, PANEL_SCHEMA)
 
 
 def rejected_counts(spark: SparkSession, rejects: str) -> DataFrame:
