@@ -271,6 +271,9 @@ LGD_FEATURES = (
 # Values given to non-defaulted loans when their LGD is predicted.
 LGD_SCORING_FILL = {"loan_age_at_default": 48.0, "was_modified": 0.0}
 LGD_CLIP_FIT = (0.0, 1.5)
+# Readable steps of LGD features: a point of loan-to-value or unemployment, ten score or index points, a year.
+LGD_STEPS = {"original_ltv": 1.0, "unemployment_rate": 1.0, "borrower_credit_score": 10.0, "hpi_national": 10.0,
+             "loan_age_at_default": 12.0}
 LGD_CLIP_SCORE = (0.0, 1.0)
 
 # Macro feature shock grids for the LGD model.

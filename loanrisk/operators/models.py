@@ -150,6 +150,14 @@ class LinearLgd:
                                                   for f in self.features]
         return spark.createDataFrame(rows, "term string, coefficient double")
 
+    def effects(self, spark: SparkSession, steps: Mapping[str, float] = C.LGD_STEPS) -> DataFrame:
+        """Features by absolute weight (1 is the largest), and what raising one by its step
+        adds to the unclipped prediction."""
+        order = sorted(self.features, key=lambda f: (-abs(self.coefficients[f]), f))
+        rows = [(f, self.coefficients[f], i, steps.get(f), self.coefficients[f] * steps[f] if f in steps else None)
+                for i, f in enumerate(order, 1)]
+        return spark.createDataFrame(rows, "feature string, coefficient double, abs_rank int, step double, effect double")
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.terms(spark).coalesce(1).write.parquet(f"{path}/coefficients")
         spark.createDataFrame([(k, v) for k, v in self.medians.items()],

@@ -41,3 +41,34 @@ def reserve_by_month(valued: DataFrame) -> DataFrame:
         F.sum("ecl_dollars").alias("total_ecl"), F.avg("pd_12m").alias("mean_pd"), F.avg("lgd_predicted").alias("mean_lgd")
     ).select("reporting_month", "loans", "total_balance", "total_ecl",
              F.try_divide("total_ecl", "total_balance").alias("ecl_rate"), "mean_pd", "mean_lgd")
+
+
+def current_ltv(panel: DataFrame, macro: DataFrame) -> DataFrame:
+    """Current loan-to-value (percent) of each open loan and month.
+
+    The home's value at origination, from the loan and its original loan-to-value, moves
+    with the national house-price index.  NULL where a part is unknown or no value is left.
+    """
+    earliest = lambda c: F.expr(f"min_by({c}, CASE WHEN {c} IS NOT NULL THEN {PERIOD} END) AS {c}")
+    seen = F.struct(PERIOD, "current_actual_upb")
+    loans = panel.groupBy("loan_id").agg(
+        *map(earliest, ("original_upb", "original_ltv", "origination_date")),
+        F.collect_set(F.when(F.col("zero_balance_code").isNull(), seen)).alias("open"))
+    index = lambda month, name: macro.select(F.col("month").alias(month), F.col("hpi_national").alias(name))
+    loans = loans.withColumn("bought", F.trunc("origination_date", "month")).join(index("bought", "hpi_then"), "bought", "left")
+    rows = loans.select("loan_id", "original_upb", "original_ltv", "hpi_then", F.explode("open").alias("m")).select("*", "m.*")
+    rows = rows.withColumn("now", F.trunc(PERIOD, "month")).join(index("now", "hpi_now"), "now", "left")
+    paid = F.when(F.col("original_ltv") > 0, F.try_divide(F.col("original_upb"), F.col("original_ltv") / 100))
+    value = F.try_divide(paid * F.col("hpi_now"), "hpi_then")
+    return rows.select("loan_id", PERIOD, F.col("current_actual_upb").alias("balance"),
+                       F.when(value > 0, 100 * F.col("current_actual_upb") / value).alias("current_ltv"))
+
+
+def underwater_share(loan_months: DataFrame) -> DataFrame:
+    """Loans and balance whose loan-to-value is above 100, per month."""
+    known, under = F.col("current_ltv").isNotNull(), F.col("current_ltv") > 100
+    balance = lambda which: F.coalesce(F.sum(F.when(which, F.col("balance"))), F.lit(0.0))
+    return loan_months.groupBy(PERIOD).agg(
+        F.count("*").alias("open_loans"), F.count_if(known).alias("known_loans"), balance(known).alias("balance"),
+        F.avg("current_ltv").alias("mean_ltv"), F.count_if(under).alias("underwater_loans"), balance(under).alias("under")
+    ).withColumn("underwater_share", F.try_divide("under", "balance")).drop("under")

@@ -9,6 +9,8 @@ split only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,6 +225,14 @@ def fit_lgd_linear(spark: SparkSession, data_dir: str, output: str | None = None
     return M.LinearLgd.load(spark, path).terms(spark)
 
 
+def lgd_term_effects(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                     steps: Mapping[str, float] = C.LGD_STEPS) -> DataFrame:
+    """Ranked weights of the linear LGD model stored at ``model_path``, or of a new one, with
+    the effect of a readable step of each feature."""
+    loans = model_loans(spark, data_dir) if model_path is None else None
+    return stored_lgd_model(spark, loans, model_path).effects(spark, steps)
+
+
 def fit_lgd_challenger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Boosted squared-error LGD challenger; returns top-20 importances."""
     model = M.fit_lgd_boosted(lgd_rows(model_loans(spark, data_dir)))

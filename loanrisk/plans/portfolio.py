@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators import attribution, movement
+from ..operators import attribution, movement, vintage
 from ..operators.ecl import lifetime_ecl
+from ..operators.month_end import current_ltv, underwater_share
 from ..operators.scoring import rule_based_score
-from ..session import materialize
+from ..session import fresh_path, materialize
 from ..sources.tables import read_panel
 from . import inputs, loans
 
@@ -21,6 +22,33 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.roll_rates(read_panel(spark, data_dir))
 
 
+def _servicing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/servicing_months.parquet").withColumnRenamed("loan_key", "loan_id")
+
+
+def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of seriously late loans back to current within 3, 6 and 12 months, per origination quarter."""
+    return movement.cure_rates(_servicing(spark, data_dir))
+
+
+def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and balance in each delinquency state over the next twelve months."""
+    return movement.delinquency_forecast(_servicing(spark, data_dir))
+
+
+def competing_risk_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default and prepayment by months on book, per credit-score band."""
+    return vintage.competing_risk_curves(read_panel(spark, data_dir))
+
+
+def negative_equity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Open loans and balance under water per month, from the house-price index; the current
+    loan-to-value of each loan and month is stored under ``output``."""
+    path = output or fresh_path(spark, "current_ltv")
+    current_ltv(inputs.panel(spark, data_dir), inputs.macro(spark, data_dir)).write.parquet(path)
+    return underwater_share(spark.read.parquet(path))
+
+
 def prepayment_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMM and CPR per vintage and reporting month."""
     return movement.prepayment_speed(read_panel(spark, data_dir))

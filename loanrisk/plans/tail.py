@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators import tail as Tl
 from ..operators.macro import macro_moments as moments_op
 from ..operators.panel import origination_snapshot
 from ..operators.scoring import rule_based_score
-from ..session import fresh_path, materialize
+from ..session import fresh_path, materialize, path_exists
+from ..sources.csv_files import read_csv, write_csv
 from ..sources.tables import read_table
 from . import inputs
 from .. import config as C
@@ -98,6 +102,24 @@ def macro_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.macro(spark, data_dir)
 
 
+def load_macro_file(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The monthly macro history from the CSV file at ``path``, so that all jobs share one.
+
+    Its first column is the month; the others are found by name.  If there is no file, the
+    history is built from the observations in ``data_dir`` and saved there.  With neither, it
+    warns and returns no rows.
+    """
+    if path_exists(spark, path):
+        kind = T.StructType([T.StructField("month", T.DateType()), *(T.StructField(c, T.DoubleType()) for c in C.MACRO_COLUMNS)])
+        return read_csv(spark, path, kind, first="month")
+    history = materialize(inputs.macro(spark, data_dir), "macro_history")
+    if history.isEmpty():
+        warnings.warn(f"there is no macro file {path} and there are no observations", stacklevel=2)
+    else:
+        write_csv(history.orderBy("month"), path)
+    return history
+
+
 def macro_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical means, sample stds and correlations of the three scenario variables."""
     return moments_op(inputs.macro(spark, data_dir))

@@ -25,15 +25,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     source.delete(made, True)
 
 
-def read_csv(spark: SparkSession, path: str, fields: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, fields: T.StructType, first: str | None = None) -> DataFrame:
     """The named fields of a CSV file, found by its header in any order.
 
     A field that the file lacks, an empty one and one that does not parse are NULL; the
-    file's other columns are ignored.
+    file's other columns are ignored.  The field called ``first`` is the file's first
+    column, whatever its header says.
     """
+    # by position: Spark gives other names to columns whose headers repeat
+    header = spark.read.options(**{**_AS_WRITTEN, "header": False}).csv(path).first()
     raw = spark.read.options(**_AS_WRITTEN).csv(path)
-    # by position, since names may repeat or hold dots
-    found = {name: i for i, name in reversed(list(enumerate(raw.columns)))}
+    named = list(enumerate(header or ()))[first is not None:]
+    found = {name: i for i, name in reversed(named)} | ({first: 0} if first else {})
     raw = raw.toDF(*(f"_{i}" for i in range(len(raw.columns))))
     return raw.selectExpr(*(
         f"try_cast(_{found[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in found
