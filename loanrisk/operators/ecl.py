@@ -10,6 +10,7 @@ formula is also available as a JVM-only ``aggregate`` fold
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -246,8 +247,10 @@ def scenario_inputs(scored: DataFrame) -> DataFrame:
 def weighted_ecl(summary: DataFrame, weights=None) -> DataFrame:
     """Append a ``weighted`` row: Σ weight × scenario ECL, its rate over the
     baseline balance.  Unlisted scenarios weigh 0; weights are not
-    renormalised."""
+    renormalised, so a sum that is not 1 gives a warning."""
     weights = C.SCENARIO_WEIGHTS if weights is None else weights
+    if abs(sum(weights.values()) - 1) > 0.01:
+        warnings.warn(f"the scenario weights sum to {sum(weights.values()):g}, not to 1", stacklevel=2)
     w = F.coalesce(F.element_at(F.create_map(*[x for k, v in weights.items()
                                                for x in (F.lit(k), F.lit(float(v)))]),
                                 F.col("scenario")), F.lit(0.0))

@@ -42,6 +42,13 @@ def training_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, floa
     return {c: got.get(c) for c in num}
 
 
+def _require_rows(train: DataFrame, model: str) -> DataFrame:
+    """``train``, or an error that says what is missing."""
+    if train.isEmpty():
+        raise ValueError(f"there are no training loans to fit the {model} model on")
+    return train
+
+
 def fill_medians(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double"))
                            for c, m in medians.items() if c in df.columns})
@@ -106,7 +113,7 @@ def fit_pd_logistic(train: DataFrame, bins: BinTable, features: Sequence[str],
     MLlib's L2 penalty is regParam·½‖w‖², so regParam = 1/(C·n) with
     standardisation off.  ``balanced`` weighs each class by n / (2·n_class).
     """
-    enc = woe_encode(train, bins, features).select(
+    enc = woe_encode(_require_rows(train, "PD"), bins, features).select(
         *[f"{f}_woe" for f in features], F.col(target).cast("double").alias("_y"))
     n = enc.count()
     if balanced:
@@ -177,7 +184,7 @@ class LinearLgd:
 def fit_lgd_linear(train: DataFrame, features: Sequence[str] = C.LGD_FEATURES,
                    target: str = "lgd") -> LinearLgd:
     """Ordinary least squares with an intercept and no penalty (normal equations)."""
-    med = training_medians(train, features)
+    med = training_medians(_require_rows(train, "LGD"), features)
     x = fill_medians(train.select(*features, target), med)
     vec = VectorAssembler(inputCols=list(features), outputCol="_x").transform(x)
     lr = LinearRegression(featuresCol="_x", labelCol=target, solver="normal", regParam=0.0,
@@ -248,7 +255,7 @@ def _boost_pipeline(df: DataFrame, features: Sequence[str], estimator) -> Pipeli
 def fit_pd_boosted(train: DataFrame, features: Sequence[str], target: str = "default_flag",
                    p: C.BoostParams = C.PD_BOOST) -> Boosted:
     """Boosted-tree PD challenger; each default weighs non-defaults / defaults."""
-    med = training_medians(train, features)
+    med = training_medians(_require_rows(train, "PD"), features)
     x = fill_medians(train.select(*features, F.col(target).cast("double").alias("_y")), med)
     counts = x.agg(F.sum("_y").alias("e"), F.count(F.lit(1)).alias("n")).first()
     e, n = float(counts["e"] or 0.0), float(counts["n"])
@@ -265,7 +272,7 @@ def fit_pd_boosted(train: DataFrame, features: Sequence[str], target: str = "def
 def fit_lgd_boosted(train: DataFrame, features: Sequence[str] = C.LGD_FEATURES,
                     target: str = "lgd", p: C.BoostParams = C.LGD_BOOST) -> Boosted:
     """Squared-error boosted-tree LGD challenger."""
-    med = training_medians(train, features)
+    med = training_medians(_require_rows(train, "LGD"), features)
     x = fill_medians(train.select(*features, F.col(target).cast("double").alias("_y")), med)
     gbt = GBTRegressor(featuresCol="_x", labelCol="_y", maxIter=p.trees, maxDepth=p.depth,
                        stepSize=p.learning_rate, seed=p.seed, maxBins=p.max_bins,

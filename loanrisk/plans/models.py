@@ -147,11 +147,13 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's selected features replaced by their training-bin WoE."""
+    """Every loan's selected features replaced by their training-bin WoE.  Features of the
+    shortlist that were not selected are NULL, so the columns are the same for any data."""
     loans = model_loans(spark, data_dir)
     bins, _, feats = bins_and_selection(loans)
     table = S.BinTable.from_frame(bins, feats)
-    return S.woe_encode(loans, table, feats).select("loan_id", *[f"{f}_woe" for f in feats])
+    return S.woe_encode(loans, table, feats).select("loan_id", *(
+        F.col(f"{f}_woe") if f in feats else F.lit(None).cast("double").alias(f"{f}_woe") for f in C.PD_SHORTLIST))
 
 
 def fit_scorecard(loans: DataFrame) -> M.Scorecard:

@@ -21,7 +21,7 @@ from ..session import fresh_path, materialize
 from ..sources.csv_files import write_csv
 from . import inputs
 from .loans import (DEFAULT_LABELS_SQL, ORIGINATION_SNAPSHOT_SQL, RISK_BANDS_FLAGS_SQL,
-                    RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL)
+                    RULE_SCORES_LOANS_SQL, VINTAGE_SPLIT_SQL, stored_seasoning)
 from .models import model_loans, stored_lgd_model, stored_pd_model
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what the
@@ -139,9 +139,11 @@ def exposure_schedule(spark: SparkSession, data_dir: str, horizon: int = 12) ->
     return E.exposure_schedule(_rule_snapshot(spark, data_dir), horizon=horizon)
 
 
-def pd_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly hazard, survival and marginal PD per loan over its remaining term."""
-    return E.pd_term_structure(_rule_snapshot(spark, data_dir))
+def pd_term_structure(spark: SparkSession, data_dir: str, seasoning_path: str | None = None) -> DataFrame:
+    """Monthly hazard, survival and marginal PD per loan over its remaining term, by the fixed
+    seasoning curve or one that ``fit_seasoning_curve`` stored at ``seasoning_path``."""
+    seasoning = stored_seasoning(spark, seasoning_path) if seasoning_path else None
+    return E.pd_term_structure(_rule_snapshot(spark, data_dir), seasoning=seasoning)
 
 
 LOAN_ECL_COLUMNS = ("loan_id", "pd_12m", "lgd_predicted", "current_balance", "ecl_dollars",
@@ -153,11 +155,14 @@ def loan_ecl(scored_loans: DataFrame) -> DataFrame:
     return E.lifetime_ecl(scored_loans)
 
 
-def lifetime_ecl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Discounted lifetime ECL per loan; written as the loan-level ECL table."""
+def lifetime_ecl(spark: SparkSession, data_dir: str, output: str | None = None,
+                 seasoning_path: str | None = None) -> DataFrame:
+    """Discounted lifetime ECL per loan; written as the loan-level ECL table.  The seasoning
+    curve is as in :func:`pd_term_structure`."""
+    seasoning = stored_seasoning(spark, seasoning_path) if seasoning_path else None
     scored = inputs.rule_scored_loans(spark, data_dir).select(
         "loan_id", "original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted", "default_flag")
-    out = loan_ecl(scored).select(*LOAN_ECL_COLUMNS)
+    out = E.lifetime_ecl(scored, seasoning=seasoning).select(*LOAN_ECL_COLUMNS)
     path = output or fresh_path(spark, "loan_ecl")
     out.write.parquet(path)
     return spark.read.parquet(path)

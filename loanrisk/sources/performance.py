@@ -172,8 +172,8 @@ def violations_in_all(report: DataFrame) -> DataFrame:
 
 
 def read_performance_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Raw text files as (``source_file``, ``line``)."""
-    return (spark.read.text(list(paths))
+    """Raw text files, given themselves or by their folders, as (``source_file``, ``line``)."""
+    return (spark.read.option("recursiveFileLookup", True).text(list(paths))
             .select(F.col("_metadata.file_path").alias("source_file"),
                     F.col("value").alias("line")))
 

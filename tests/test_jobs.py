@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanrisk.operators.ecl import weighted_ecl
 from loanrisk.operators.models import LinearLgd, Scorecard
 from loanrisk.operators.scorecard import BinTable
-from loanrisk.plans import models, reserves, stress, tail
+from loanrisk.plans import loans, models, reserves, stress, tail
+from loanrisk.sources.csv_files import read_csv
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,30 @@ def test_stress_run_and_simulated_losses(spark, small_dir):
     assert all(r.peak_quarter for r in run.values())
     risk = tail.simulated_tail_risk(spark, small_dir, n=500).first()
     assert 0 < risk["mean"] < risk["var_99"] <= risk["var_999"] and risk["es_99"] >= risk["var_99"]
+
+
+def test_valuation_by_a_stored_seasoning_curve(spark, small_dir, tmp_out):
+    loans.fit_seasoning_curve(spark, small_dir, tmp_out + "/curve")
+    curve = loans.stored_seasoning(spark, tmp_out + "/curve")
+    rows = reserves.pd_term_structure(spark, small_dir, tmp_out + "/curve").where("month IN (1, 2, 30) AND hazard < 0.05").collect()
+    scores = {r.loan_id: r.pd_12m for r in loans.rule_scores_loans(spark, small_dir).collect()}
+    assert len(rows) > 100 and all(r.hazard == pytest.approx(scores[r.loan_id] * curve[r.month] / 9.7) for r in rows)
+    fixed, fitted = (reserves.lifetime_ecl(spark, small_dir, seasoning_path=p).agg(F.sum("ecl_dollars")).first()[0]
+                     for p in (None, tmp_out + "/curve"))
+    assert fitted > 0 and fitted != pytest.approx(fixed, rel=1e-3)
+
+
+def test_runs_leave_readable_summaries(spark, small_dir, model_paths, tmp_out):
+    reserves.reserve_run(spark, small_dir, tmp_out + "/reserve", *model_paths)
+    stress.stress_test_run(spark, small_dir, tmp_out + "/stress")
+    for path, rows in {"/reserve/ecl_summary": 3, "/stress/summary": 6}.items():
+        table = spark.read.parquet(tmp_out + path)
+        assert sorted(read_csv(spark, tmp_out + path + ".csv", table.schema).collect()) == sorted(table.collect()) and table.count() == rows
+
+
+def test_weights_that_do_not_sum_to_one_warn(spark):
+    summary = spark.createDataFrame([("baseline", 1, 10.0, 2.0, 0.2, 0.1, 0.1, 2.0, 2.0)],
+                                    "scenario string, loans long, total_balance double, total_ecl double, ecl_rate double, mean_pd double, "
+                                    "mean_lgd double, mean_ecl double, median_ecl double")
+    with pytest.warns(UserWarning, match="sum to 0.5"):
+        assert weighted_ecl(summary, {"baseline": 0.5}).where("scenario = 'weighted'").first().total_ecl == 1.0

@@ -130,3 +130,82 @@ def test_stored_models_score_alike_and_leave_loans_alone(spark, small_dir, tmp_o
     assert (summary["baseline"]["mean_pd"], summary["baseline"]["mean_lgd"]) == pytest.approx(tuple(mean))
     assert summary["weighted"]["total_ecl"] == pytest.approx(
         0.6 * summary["baseline"]["total_ecl"] + 0.4 * summary["adverse"]["total_ecl"])
+
+
+def _macro_models(spark):
+    """Models that read macro values: unemployment alone and times the credit score."""
+    bins = S.BinTable((("unemployment_rate", 1, 0.0, 6.0, None, -1.0), ("unemployment_rate", 2, 6.0, 20.0, None, 1.0),
+                       ("fico_x_unemployment", 1, 0.0, 4900.0, None, 0.0), ("fico_x_unemployment", 2, 4900.0, 9000.0, None, 0.5)))
+    card = M.Scorecard(("unemployment_rate", "fico_x_unemployment"), bins, -3.0, {"unemployment_rate": 1.0, "fico_x_unemployment": 2.0})
+    lgd = M.LinearLgd(("unemployment_rate", "hpi_national", "was_modified"), 0.5,
+                      {"unemployment_rate": 0.02, "hpi_national": -0.001, "was_modified": 0.3}, {"unemployment_rate": 5.0, "hpi_national": 200.0})
+    return card, lgd
+
+
+def test_scenario_quarters_override_the_macro_values_of_loans(spark):
+    card, lgd = _macro_models(spark)
+    loans = [(700.0, 4.0, 180.0, 1000.0, 0, 1.0), (600.0, 8.0, None, 3000.0, 1, 1.0), (None, None, 190.0, None, 0, None)]
+    df = spark.createDataFrame(loans, "borrower_credit_score double, unemployment_rate double, hpi_national double, original_upb double, "
+                                      "default_flag int, was_modified double").withColumns(
+        {"loan_age_at_default": F.lit(10.0), "fico_x_unemployment": F.col("borrower_credit_score") * F.col("unemployment_rate")})
+    quarters = [("up", "2025Q1", 7.5, 150.0), ("up", "2025Q2", None, 100.0), ("down", "2025Q1", 3.0, None)]
+    columns = ("real_gdp_growth", "treasury_rate_3m", "mortgage_rate_30y", "treasury_yield_10y", "bbb_corporate_yield")
+    paths = spark.createDataFrame(quarters, "scenario string, quarter string, unemployment_rate double, house_price_index double").withColumns(
+        {c: F.lit(None).cast("double") for c in columns})
+    found = {(r.scenario, r.quarter): r for r in plans.rescored_path(df, paths, card, lgd).collect()}
+    running = {}
+    for scenario, quarter, u, h in quarters:
+        pds, lgds = [], []
+        for fico, own_u, own_h, _, defaulted, modified in loans:
+            rate, index = own_u if u is None else u, own_h if h is None else h
+            z = -3 + (0 if rate is None else 1 if rate > 6 else -1) + (1 if fico and rate and fico * rate > 4900 else 0)
+            pds.append(1 / (1 + np.exp(-z)))
+            rate, index = 5.0 if rate is None else rate, 200.0 if index is None else index
+            lgds.append(min(max(0.5 + 0.02 * rate - 0.001 * index + 0.3 * (modified if defaulted else 0), 0), 1))
+        loss = np.mean(np.multiply(pds, lgds)) * 4000 / 4
+        running[scenario] = running.get(scenario, 0) + loss
+        r = found[scenario, quarter]
+        assert (r.mean_pd, r.mean_lgd, r.quarterly_loss, r.cumulative_loss, r.loss_rate) == pytest.approx(
+            (np.mean(pds), np.mean(lgds), loss, running[scenario], running[scenario] / 4000))
+
+
+def test_shocked_features_move_the_mean_lgd(spark):
+    lgd = _macro_models(spark)[1]
+    rows = spark.createDataFrame([(4.0, 100.0, 0.0), (9.0, None, 1.0)], "unemployment_rate double, hpi_national double, was_modified double")
+    found = [tuple(r) for r in plans.feature_shock(rows, lgd, {"unemployment_rate": (4, 50), "dti": (1,), "hpi_national": (100,)}).collect()]
+    # at 50 percent the second loan would lose 1.6, which is clipped to 1.5
+    assert found == [("unemployment_rate", 4.0, pytest.approx((0.48 + 0.68) / 2), 0.0),
+                     ("unemployment_rate", 50.0, pytest.approx((1.4 + 1.5) / 2), pytest.approx((1.4 + 1.5 - 0.48 - 0.68) / 2)),
+                     ("hpi_national", 100.0, pytest.approx((0.48 + 0.88) / 2), 0.0)]
+
+
+def test_models_are_compared_per_split(spark):
+    rows = [("train", 0, 0.1, 0.4, 0.2, 0.2, 0.5), ("train", 1, 0.3, 0.2, 0.6, 0.5, 0.5), ("test", 0, 0.2, 0.1, 0.3, 0.3, 0.3),
+            ("test", 0, 0.4, 0.2, 0.5, 0.5, 0.1), ("test", 1, 0.3, 0.9, 0.4, 0.4, 0.2)]
+    df = spark.createDataFrame(rows, "data_split string, default_flag int, pd_primary double, pd_challenger double, lgd double, "
+                                     "lgd_primary double, lgd_challenger double")
+    found = {(r.family, r.data_split, r.metric): (r.primary, r.challenger, r.gap) for r in plans.compare_scores(df, df).collect()}
+    assert found["pd", "train", "auc"] == (1.0, 0.0, -1.0) and found["pd", "test", "auc"] == (0.5, 1.0, 0.5)
+    assert found["lgd", "test", "mae"] == pytest.approx((0.0, 0.2, 0.2)) and found["lgd", "test", "r2"][0] == 1.0
+    assert ("pd", "train", "psi") not in found and ("pd", "test", "psi") in found
+
+
+def test_lgd_training_set_and_boosted_trees_with_text(spark):
+    rows = [(1, 0.1 if i % 2 else 0.7, "train", "A" if i % 2 else "B", None if i % 9 == 0 else 1.0) for i in range(60)]
+    rows += [(0, 0.9, "train", "A", 1.0), (1, None, "train", "A", 1.0), (1, 0.9, "test", "A", 1.0)]
+    df = spark.createDataFrame(rows, "default_flag int, lgd double, data_split string, code string, dti double")
+    train = plans.lgd_rows(df)
+    assert train.count() == 60 and plans.lgd_rows(df, None).count() == 61
+    model = M.fit_lgd_boosted(train, ["code", "dti"], p=replace(C.LGD_BOOST, trees=20))
+    new = spark.createDataFrame([("A", 1.0), ("B", None), ("unseen", 1.0)], "code string, dti double")
+    low, high, unseen = (r.lgd for r in model.score(new, "lgd").collect())
+    assert low == pytest.approx(0.1, abs=0.05) and high == pytest.approx(0.7, abs=0.05) and 0 < unseen < 1
+    assert [r.feature for r in model.importances(spark).collect()][0] == "code"
+
+
+def test_models_without_training_loans_say_so(spark):
+    none = spark.createDataFrame([], "dti double, lgd double, default_flag int")
+    for fit in (lambda: M.fit_lgd_linear(none, ["dti"]), lambda: M.fit_lgd_boosted(none, ["dti"]), lambda: M.fit_pd_boosted(none, ["dti"]),
+                lambda: M.fit_pd_logistic(none, S.BinTable(()), ["dti"])):
+        with pytest.raises(ValueError, match="no training loans"):
+            fit()
