@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanrisk.llm.bitmap import split_by_ids
 from loanrisk.llm.graph import components
 from loanrisk.llm.text import mix, pieces, shingle_sets, words
 from loanrisk.session import materialize, ship_package
@@ -217,7 +218,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     member = materialize(member.join(first, ["whole", "n_shingles"]).select("doc", "rep", "family"), "members")
     reps = member.where("doc = rep").select("doc", "family")
     several = reps.groupBy("family").agg(F.min("doc").alias("hub"), F.count("*").alias("reps")).where("reps > 1")
-    sets = materialize(texts.join(reps.join(several.select("family"), "family"), "doc")
+    wanted = materialize(reps.join(several.select("family"), "family"), "candidates")
+    sets = materialize(split_by_ids(texts, "doc", wanted.select("doc"))[0].join(wanted, "doc")
                        .select("doc", "family", "text").dropDuplicates(["doc"])
                        .mapInArrow(_sets(n_words), "doc long, family long, items array<long>"), "sets")
 
