@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanrisk.llm.bitmap import BY_BLOCK, MAP_BITS, by_block, frequent_map, is_in
 from loanrisk.llm.count_automaton import DEPTH, CountAutomaton, sum_grams
 from loanrisk.llm.text import LOWER, mix, pieces, words
 from loanrisk.session import materialize, ship_package
 
-#: Bits in a map of frequent words or pairs, and the blocks that it is put together from.
-MAP_BITS = 1 << 27
-BLOCKS = 64
 #: Word sequences that a task counts before it hands on their automata.
 TASK_GRAMS = 1 << 21
 #: Tokens of the corpus for each range of first words, and the least number of ranges.
@@ -65,59 +63,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["lang", "word", "code", "n"])
 
 
-def _by_block(code: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Counts by bit of the map, split into its blocks."""
-    bit, place = np.unique(code % np.uint64(bits), return_inverse=True)
-    n = np.bincount(place, n, len(bit)).astype(np.int64)
-    bit = bit.astype(np.int64)
-    block, first = np.unique(bit // (bits // BLOCKS), return_index=True)
-    at = pa.array(np.append(first, len(bit)), pa.int32())
-    return pa.record_batch([pa.array(block, pa.int32()), pa.ListArray.from_arrays(at, pa.array((bit % (bits // BLOCKS)).astype(np.int32))),
-                            pa.ListArray.from_arrays(at, pa.array(np.minimum(n, 2**31 - 1).astype(np.int32)))], names=["block", "bit", "n"])
-
-
 def _words_by_block(bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _by_block(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), bits)
-    return run
-
-
-def _frequent_bits(least: int, bits: int):
-    """Maps of the bits that counts of ``least`` fall on; rows come sorted by block."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, total = None, np.zeros(bits // BLOCKS, np.int64)
-        row = lambda: pa.record_batch({"block": pa.array([last], pa.int32()), "map": pa.array([np.packbits(total >= least).tobytes()])})
-        for batch in batches:
-            for block, bit, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                if last not in (None, block):
-                    yield row()
-                    total[:] = 0
-                last = block
-                total[bit.values.to_numpy()] += n.values.to_numpy()
-        if last is not None:
-            yield row()
+            yield by_block(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), bits)
     return run
 
 
-def _frequent_map(parts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bit map of fixed size, put together from its blocks."""
-    found = np.zeros((BLOCKS, bits // BLOCKS // 8), np.uint8)
-    blocks = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_frequent_bits(least, bits), "block int, map binary")
-    for r in blocks.toLocalIterator():
-        found[r.block] = np.frombuffer(r.map, np.uint8)
-    return found.ravel()
-
-
-def _is_in(found: np.ndarray, code: np.ndarray) -> np.ndarray:
-    bit = (code % np.uint64(8 * len(found))).astype(np.int64)
-    return found[bit >> 3] << (bit & 7) & 0x80 != 0
-
-
 def _frequent_pairs(data, offsets, lang, frequent) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words, and of the pairs of frequent words that follow each other (else 0)."""
     code, _, piece, _ = _tokens(data, offsets, lang)
-    known = _is_in(frequent, code)
+    known = is_in(frequent, code)
     together = known[:-1] & known[1:] & (piece[:-1] == piece[1:])
     return code, np.where(together, np.maximum(_pair(code[:-1], code[1:]), np.uint64(1)), np.uint64(0))
 
@@ -132,7 +88,7 @@ def _count_pairs(shared):
                 found.append(pair[pair != 0])
             if found:
                 pair = np.concatenate(found)
-                yield _by_block(pair, np.ones(len(pair), np.int64), 8 * len(shared.value))
+                yield by_block(pair, np.ones(len(pair), np.int64), 8 * len(shared.value))
     return run
 
 
@@ -155,7 +111,7 @@ def _count_grams(shared, ranges: int):
             for first, data, offsets in pieces(batch.column(1)):
                 lang = batch.column(0).slice(first, len(offsets) - 1).to_numpy().view(np.uint64)
                 code, pair = _frequent_pairs(data, offsets, lang, frequent)
-                follows = np.append((pair != 0) & _is_in(pairs, pair), np.zeros(DEPTH, bool))[:len(code) + DEPTH - 1]
+                follows = np.append((pair != 0) & is_in(pairs, pair), np.zeros(DEPTH, bool))[:len(code) + DEPTH - 1]
                 at = np.flatnonzero(follows)
                 grams = np.zeros((len(at), DEPTH), np.uint64)
                 grams[:, 0], inside = code[at], np.ones(len(at), bool)
@@ -265,10 +221,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     common = spelt.where(F.col("n") >= least)
 
     coded = texts.select("lang_code", "text")
-    by_block = "block int, bit array<int>, n array<int>"
     frequent = spark.sparkContext.broadcast(
-        _frequent_map(common.select("code", "n").mapInArrow(_words_by_block(MAP_BITS), by_block), least, MAP_BITS))
-    pairs = _frequent_map(coded.mapInArrow(_count_pairs(frequent), by_block), least, MAP_BITS)
+        frequent_map(common.select("code", "n").mapInArrow(_words_by_block(MAP_BITS), BY_BLOCK), least, MAP_BITS))
+    pairs = frequent_map(coded.mapInArrow(_count_pairs(frequent), BY_BLOCK), least, MAP_BITS)
     shared = spark.sparkContext.broadcast((frequent.value, pairs))
     ranges = LEAST_RANGES + int(spelt.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // RANGE_TOKENS
     automata = materialize(coded.mapInArrow(_count_grams(shared, ranges), "range int, automaton binary")
