@@ -27,7 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from loanrisk.llm.bitmap import split_by_ids
 from loanrisk.llm.suffix_sort import Columns, repeated_starts
 from loanrisk.llm.text import mix, pieces, words
 from loanrisk.session import materialize, ship_package
@@ -169,9 +171,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("doc", "start", "before", "size")).alias("one"))
     whole = (shared.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
              .select("doc", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last")))
-    asked = (kinds.where("mixed").select("gram", "one.*").groupBy("doc")
-             .agg(F.collect_list(F.struct("start", "before", "size", "gram")).alias("asked")))
-    partly = (texts.join(asked, "doc")
+    asked = materialize(kinds.where("mixed").select("gram", "one.*").groupBy("doc")
+                        .agg(F.collect_list(F.struct("start", "before", "size", "gram")).alias("asked")), "asked")
+    partly = (split_by_ids(texts, "doc", asked.select("doc"))[0].join(asked, "doc")
               .mapInArrow(_surroundings(by_words), "doc long, start long, before long, gram long, text binary")
               .repartition("gram").mapInArrow(_compare(length), "doc long, first long, last long"))
     spans = whole.union(partly)
@@ -193,14 +195,27 @@ def _in_bytes(text: bytes, spans: list[dict]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def _cut(whole_characters: bool):
+def _covered(spans: list[tuple[int, int]]) -> int:
+    """Bytes under sorted spans."""
+    at = n = 0
+    for first, last in spans:
+        n += max(last, at) - max(first, at)
+        at = max(at, last)
+    return n
+
+
+def _cut(whole_characters: bool, cut_runs: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, size, runs = [], [], []
+            kept, size, runs, passages = [], [], [], []
             for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
                 text = (text.as_buffer() or pa.py_buffer(b"")).to_pybytes()
+                spans = spans.as_py() or []
+                of_words = _in_bytes(text, [s for s in spans if s["by_words"]])
+                of_bytes = _in_bytes(text, [s for s in spans if not s["by_words"]])
+                passages.append(_covered(of_words))
                 at, parts, n = 0, [], 0
-                for first, last in _in_bytes(text, spans.as_py() or []):
+                for first, last in sorted(of_bytes + of_words) if cut_runs else of_bytes:
                     while whole_characters and first and text[first] & 0xC0 == 0x80:
                         first -= 1
                     while whole_characters and last < len(text) and text[last] & 0xC0 == 0x80:
@@ -213,36 +228,57 @@ def _cut(whole_characters: bool):
                 runs.append(n)
             gone = np.array(size, np.int64) - [len(k) for k in kept] if kept else []
             yield pa.record_batch([batch["carried"], pa.array(size, pa.int64()), pa.array(gone, pa.int64()),
-                                   pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                                  names=["carried", "n_bytes", "n_removed", "n_spans", "kept"])
+                                   pa.array(runs, pa.int64()), pa.array(passages, pa.int64()), pa.array(kept, pa.binary())],
+                                  names=["carried", "n_bytes", "n_removed", "n_spans", "n_passages", "kept"])
     return run
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                   carry: tuple[str, ...] = (), whole_characters: bool = False, n_words: int | None = None) -> DataFrame:
-    """Texts without the bytes of any string of ``length`` bytes that occurs twice,
-    nor, if ``n_words`` is given, of any run of so many words that does.
-
-    Every occurrence is removed, judged on the input.  One row per input row:
-    ``id_col`` and the columns named in ``carry``, then ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal removed runs) and ``kept``, the remaining bytes joined (binary).  A cut can
-    fall inside a character unless ``whole_characters`` widens it.  Null texts
-    count as empty; other columns are ignored, whatever their names.
-    """
+def _without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int, n_words: int | None, carry: tuple[str, ...],
+                     whole_characters: bool, cut_runs: bool) -> DataFrame:
+    """What is left of each text, with the row's columns in a struct, where no name can clash."""
     spans = repeated_spans(docs, id_col, text_col, length).withColumn("by_words", F.lit(False))
     if n_words:
         runs = repeated_spans(docs, id_col, text_col, n_words, by_words=True)
         spans = spans.union(runs.withColumn("by_words", F.lit(True)))
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "by_words")).alias("spans"))
-    texts = docs.select(F.struct(id_col, *carry).alias("carried"), F.col(id_col).cast("long").alias("doc"),
+    spans = materialize(spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "by_words")).alias("spans")), "spans")
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in carry)).alias("carried"), F.col(id_col).cast("long").alias("doc"),
                         F.col(text_col).alias("text"))
-    kind = texts.schema["carried"].dataType.simpleString()
-    cut = texts.join(spans, "doc", "left").select("carried", "text", "spans").mapInArrow(
-        _cut(whole_characters), f"carried {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cut.select("carried.*", "n_bytes", "n_removed", "n_spans", "kept")
+    counts = (T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans", "n_passages"))
+    kind = T.StructType([texts.schema["carried"], *counts, T.StructField("kept", T.BinaryType())])
+    # texts without spans need no shuffle
+    touched, others = split_by_ids(texts, "doc", spans.select("doc"))
+    rows = (touched.join(spans, "doc", "left").select("carried", "text", "spans")
+            .union(others.select("carried", "text", F.lit(None).cast(spans.schema["spans"].dataType))))
+    return rows.mapInArrow(_cut(whole_characters, cut_runs), kind)
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                   passage_words: int | None = None) -> DataFrame:
+    """Texts without the bytes of any string of ``length`` bytes that occurs twice.
+
+    Every occurrence is removed, judged on the input.  One row per input row: ``id_col``,
+    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``n_passages`` (bytes in runs of
+    ``passage_words`` words that occur twice, which are only counted; 0 without that number) and
+    ``kept``, the remaining bytes joined (binary).  A cut can fall inside a character.
+    Null texts count as empty; other columns are ignored, whatever their names.
+    """
+    return _without_repeats(docs, id_col, text_col, length, passage_words, (id_col,), False, False).select(
+        "carried.*", "n_bytes", "n_removed", "n_spans", "n_passages", "kept")
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, n_words: int = 51) -> DataFrame:
+    """``docs`` without the parts of texts that occur twice: strings of ``length`` bytes,
+    widened to whole characters, and runs of ``n_words`` words.
+
+    Every occurrence is cut, judged on the input.  All rows and columns stay, whatever
+    their names; null texts become empty.
+    """
+    cut = _without_repeats(docs, id_col, text_col, length, n_words, tuple(c for c in docs.columns if c != text_col), True, True)
+    return cut.select(*(F.col("kept").cast("string").alias(c) if c == text_col else F.col("carried")[c].alias(c) for c in docs.columns))
 
 
 def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without repeated strings of 400 bytes."""
-    found = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of each document without repeated strings of 400 bytes, and how much of it
+    lies in passages of over 50 words that occur twice."""
+    found = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), passage_words=51)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_passages")

@@ -21,7 +21,7 @@ from loanrisk.llm.bpe import Codec, default_vocabulary, encode_texts, round_trip
 from loanrisk.llm.decontaminate import drop_contaminated, find_benchmark_text
 from loanrisk.llm.jaccard_join import InvertedIndex, jaccard_groups
 from loanrisk.llm.language_model import score_texts
-from loanrisk.llm.repeats import remove_repeats
+from loanrisk.llm.repeats import cut_repeats, remove_repeats
 from loanrisk.llm.site_quality import fit_quality, rate_quality
 from loanrisk.llm.toxicity import drop_toxic, fit_severity, score_toxicity
 
@@ -131,13 +131,13 @@ def _without_repeats(texts, length):
 def test_repeats_are_cut_everywhere(spark, texts, length):
     texts = [(i, t) for i, t in texts if len(t or "") < 9000]
     found = remove_repeats(_frame(spark, texts), length=length)
-    assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found.collect()} == _without_repeats(texts, length)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == _without_repeats(texts, length)
 
 
 def test_cuts_can_keep_characters_whole(spark):
     rows = _frame(spark, [(1, "é" * 30 + "a"), (2, "bé" + "é" * 30), (3, None)])
-    found = remove_repeats(rows, length=21, whole_characters=True, carry=("family",)).collect()
-    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, "a"), (2, "b"), (3, "")]
+    found = cut_repeats(rows, length=21).collect()
+    assert sorted((r.doc_id, r.text, r.family) for r in found) == [(1, "a", "x"), (2, "b", "x"), (3, "", "x")]
 
 
 def test_passages_of_over_fifty_short_words_are_cut(spark):
@@ -146,10 +146,14 @@ def test_passages_of_over_fifty_short_words_are_cut(spark):
     assert len(long) < 400 and len(short) < 400
     rows = [(1, f"one {long} two {short} three"), (2, f"four\n{long.upper().replace(' ', '  ')} é {short}"), (3, f"a{wide}"),
             (4, f"b{wide} {words('r', 90)}"), (5, None), (6, "")]
-    docs = _frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    clashing = ("kept", "n_bytes", "n_removed", "carried", "spans", "doc", "a.b")
+    docs = _frame(spark, rows).withColumns({"n_chars": F.length("text").cast("long"), **{c: F.lit(c) for c in clashing}})
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     left = {1: f"one  two {short} three", 2: f"four\n é {short}", 3: "a", 4: f"b {words('r', 90)}", 5: "", 6: ""}
     assert found == {i: (t, len(t)) for i, t in left.items()}
+    counted = {r.doc_id: (r.n_removed, r.n_passages) for r in remove_repeats(_frame(spark, rows), passage_words=51).collect()}
+    cut = {3: 420, 4: 420}
+    assert counted == {i: (cut.get(i, 0), len(long) + 50 * (i == 2) if i < 3 else 0) for i in left}
 
 
 def test_suffix_queue_on_disk_gives_the_same_result():
