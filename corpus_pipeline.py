@@ -7,10 +7,10 @@ in the shared work folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.llm import repeats
 from loanrisk.llm.bpe import encode_texts
 from loanrisk.llm.decontaminate import drop_contaminated
 from loanrisk.llm.jaccard_join import jaccard_groups
-from loanrisk.llm.repeats import remove_repeats
 from loanrisk.llm.toxicity import drop_toxic, fit_severity
 from loanrisk.session import fresh_path
 
@@ -31,10 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages of over 50 words that occur twice, nor such of
     400 bytes and more, which also finds them in scripts that put no spaces between words."""
-    other = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = remove_repeats(docs, carry=other, whole_characters=True, n_words=51)
-    kept = kept.withColumn("text", F.col("kept").cast("string"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return repeats.cut_repeats(docs, length=400, n_words=51).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
