@@ -87,9 +87,10 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
     """A table that a job has written; without rows, it may have no files or no folder yet."""
+    none = spark.createDataFrame([], columns)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(path)
+        return none
+    return spark.read.schema(columns).parquet(path).select(none.columns)  # Spark puts partition columns last
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
