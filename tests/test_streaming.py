@@ -2,7 +2,9 @@
 restarts or replays add nothing."""
 
 import os
+from datetime import date
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from loanrisk.operators.scoring import score_applications_rule
 from loanrisk.sources.performance import parse_lines
 from loanrisk.streaming import applications as A
+from loanrisk.streaming import loan_status as L
 from loanrisk.streaming import performance as P
 
 
@@ -81,7 +84,8 @@ def test_performance_stream_equals_batch(spark, small_dir, tmp_out):
 @pytest.mark.parametrize("job, table", [
     (A.application_scoring_stream, "loan_applications"),
     (A.application_daily_volume_stream, "loan_applications"),
-    (P.performance_file_stream, "perf_lines")])
+    (P.performance_file_stream, "perf_lines"),
+    (L.loan_status_stream, "loan_months")])
 def test_streams_read_a_folder_of_part_files_like_one_file(spark, small_dir, tmp_out, job, table):
     spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_out}/{table}.parquet")
     one, many = job(spark, small_dir), job(spark, tmp_out)
@@ -89,3 +93,37 @@ def test_streams_read_a_folder_of_part_files_like_one_file(spark, small_dir, tmp
     one, many = one.select(*rounded), many.select(*rounded)
     assert one.count() > 0
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def _same_as_sql(spark, table, data_dir):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW loan_months AS SELECT * FROM '{data_dir}/loan_months.parquet'")
+    got = L.read_status(spark, table)
+    key = str  # rows hold nulls, which do not compare
+    return sorted(map(tuple, got.collect()), key=key) == sorted(con.execute(L.LOAN_STATUS_SQL).fetchall(), key=key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loan_status_from_batches_in_any_order(spark, data_root, tmp_out, folder):
+    src = f"{data_root}/{folder}"
+    inbox, table, ck = f"{tmp_out}/inbox", f"{tmp_out}/status", f"{tmp_out}/ck"
+    _split(f"{src}/loan_months.parquet", inbox, "loan_months", 3)
+    L.run_status_stream(spark, inbox, table, ck, max_files_per_trigger=1, buckets=4)
+    assert _same_as_sql(spark, table, src)
+    L.run_status_stream(spark, inbox, table, ck, buckets=4)  # restart without news
+    L.run_status_stream(spark, inbox, table, f"{ck}-new", buckets=4)  # everything once more
+    assert _same_as_sql(spark, table, src)
+
+
+def test_late_rows_change_history_but_not_the_latest_month(spark, tmp_out):
+    def deliver(*rows):
+        L.update_status(spark, spark.createDataFrame(rows, "loan_id string, monthly_reporting_period date, "
+                        "current_loan_delinquency_status int, current_actual_upb double, zero_balance_code string"), tmp_out, buckets=2)
+
+    deliver(("a", date(2008, 5, 1), None, None, None), ("b", date(2008, 5, 1), 0, 9.0, None))
+    deliver(("a", date(2008, 2, 1), 4, 100.0, None))
+    os.makedirs(f"{tmp_out}/version=2/bucket=0")  # what a lost job leaves: no _SUCCESS file
+    deliver(("a", date(2008, 1, 1), 3, 100.0, None))
+    a, b = L.read_status(spark, tmp_out).orderBy("loan_id").collect()
+    assert tuple(a) == ("a", date(2008, 5, 1), None, None, None, 3, 4, 1, date(2008, 1, 1))
+    assert tuple(b) == ("b", date(2008, 5, 1), 0, 9.0, None, 1, 0, 0, None)
