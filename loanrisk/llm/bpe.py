@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from loanrisk.session import ship_package
 
@@ -42,16 +43,26 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def character_blocks() -> Iterator[str]:
+    """All characters in order, without surrogates."""
+    return ("".join(map(chr, range(i, i + 0x800))) for i in range(0, 0x110000, 0x800) if i != 0xD800)
+
+
 def letter_class(kind: str) -> str:
-    """Ranges of all characters whose Unicode category starts with ``kind``."""
-    runs: list[list[int]] = []
-    for i in range(0x110000):
-        if unicodedata.category(chr(i))[0] == kind:
-            if runs and runs[-1][1] == i - 1:
-                runs[-1][1] = i
-            else:
-                runs.append([i, i])
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in runs)
+    """The characters of a Unicode category, as ranges for a regular expression.
+
+    The tables are those of the tokenizers library, not Python's, which may be older.
+    """
+    runs = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True)
+    return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}"
+                   for block in character_blocks() for run, _ in runs.pre_tokenize_str(block))
+
+
+def newer_capitals() -> dict[int, str]:
+    """Small letters of the capitals that Python's tables do not know."""
+    lower = normalizers.Lowercase().normalize_str
+    unknown = ("".join(c for c in block if unicodedata.category(c) == "Cn") for block in character_blocks())
+    return {ord(c): small for chars in unknown for c, small in zip(chars, lower(chars)) if small != c}
 
 
 class PairTree:
@@ -97,8 +108,9 @@ class Codec:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         split = next(p for p in told["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         pattern = split["pattern"]["Regex"].replace(r"\s", SPACE)
-        # the categories of Python's Unicode tables, which the vocabulary's own tokenizer shares
         self.piece = re.compile(pattern.replace(r"\p{L}", letter_class("L")).replace(r"\p{N}", letter_class("N")))
+        self.capitals = newer_capitals()
+        self.compose = normalizers.NFC().normalize_str
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.words: dict[str, bytes] = {}
@@ -139,13 +151,15 @@ class Codec:
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
         known, new = self.pieces, self._piece
-        self.words[word] = out = b"".join([known.get(p) or new(p) for p in self.piece.findall(word)])
+        small = word if word.isascii() else word.translate(self.capitals)
+        self.words[word] = out = b"".join([known.get(p) or new(p) for p in self.piece.findall(small)])
         return out
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
-            # lower() would turn a sigma at a word's end into another letter
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            if not unicodedata.is_normalized("NFC", text):
+                text = self.compose(text)
+            text = text.replace("Σ", "σ")  # lower() would write one at a word's end differently
         text = text.lower()
         words = _SPACES.split(text) if _ONLY_PYTHON.search(text) else text.split()
         known, new = self.words, self._word

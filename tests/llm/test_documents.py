@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanrisk.llm import jaccard_join, suffix_sort
-from loanrisk.llm.bpe import Codec, default_vocabulary, encode_texts, round_trip_digests
+from loanrisk.llm.bpe import Codec, character_blocks, default_vocabulary, encode_texts, round_trip_digests
 from loanrisk.llm.decontaminate import drop_contaminated, find_benchmark_text
 from loanrisk.llm.jaccard_join import InvertedIndex, jaccard_groups
 from loanrisk.llm.language_model import score_texts
@@ -222,6 +223,18 @@ def test_encoding_equals_the_tokenizers_library(spark, texts):
         assert r.decoded_sha256 == sha(library.decode(ids, skip_special_tokens=False))
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    with open(default_vocabulary(), encoding="utf-8") as f:
+        codec = Codec(f.read())
+    library = Tokenizer.from_file(default_vocabulary())
+    blocks = [b for b in character_blocks() if b[0] < "\U00033800" or "\U000e0000" <= b[0] < "\U000e1000"]
+    marks = [c for b in blocks for c in b if unicodedata.combining(c) or unicodedata.decomposition(c)]
+    made_up = [" ".join(f"a{c}1{c}" for c in b) for b in blocks] + [
+        f"a{c}\u0323 a\u0301{c} a{c}\u0301 {unicodedata.normalize('NFD', c)}" for c in marks]
+    for text, want in zip(made_up, library.encode_batch(made_up, add_special_tokens=False)):
+        assert np.frombuffer(codec.encode(text), np.int32).tolist() == want.ids, ascii(text[:40])
+
+
 def test_merges_of_a_long_word():
     with open(default_vocabulary(), encoding="utf-8") as f:
         codec = Codec(f.read())
