@@ -6,8 +6,9 @@ documents.  Three steps keep the join exact without comparing all pairs:
 
 1. *Families.*  A set is cut into parts by hash range.  Linked sets differ in at
    most K elements, so of any K + 1 non-empty parts of one, the other has one
-   unchanged.  Documents that share such a part form a family; only members of
-   one family can link.
+   unchanged.  Each set keeps its K + 1 rarest parts, so that common passages do
+   not count.  Documents that share a kept part form a family; only members of one
+   family can link.
 2. *Hub.*  Each distinct set of a family is compared with one member, its hub.
    Members linked to the hub are connected already and need no further pairs.
 3. *T-occurrence search.*  Each member that the hub does not reach searches the
@@ -43,69 +44,77 @@ def _part_count(size: int, num: int, den: int) -> int:
     return 1 << (need - 1).bit_length()
 
 
-def part_keys(items: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of a sorted set of hashes; sets with Jaccard >= num/den share one.
+def part_keys(items: np.ndarray, num: int, den: int) -> list[tuple[int, np.ndarray]]:
+    """Keys of the parts of a sorted set of hashes, and how many of them it can spare.
 
-    The K + 1 largest non-empty parts are used (ties: smaller key), an order
-    that depends on the parts' content alone.  A set with fewer non-empty parts
-    adds its K + 1 smallest elements as keys, which linked sets share as well.
+    If sets with Jaccard >= num/den both leave out as many keys as they can spare, the
+    last ones in an order that is the same for all sets, they still share a key.  There is
+    one entry per number of parts, since linked sets can differ in size.  A set with
+    too few non-empty parts spares none and adds its K + 1 smallest elements as keys, which
+    linked sets share as well.
     """
     size = len(items)
     if not size:
-        return items
+        return []
     differ = (den - num) * size // num
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(items + np.uint64(1)), out=sums[1:])
     keys = []
-    for parts in {_part_count(size, num, den), _part_count(size * den // num, num, den)}:
+    for parts in sorted({_part_count(size, num, den), _part_count(size * den // num, num, den)}):
         width = 64 - (parts.bit_length() - 1)
         cuts = (np.arange(1, parts, dtype=np.uint64) << np.uint64(width)) if parts > 1 else items[:0]
         at = np.concatenate(([0], np.searchsorted(items, cuts), [size]))
-        count = np.diff(at)
-        full = np.flatnonzero(count)
+        full = np.flatnonzero(np.diff(at))
         key = mix(sums[at[full + 1]] - sums[at[full]] + mix(full.astype(np.uint64) + np.uint64(parts << 32)))
-        if len(full) > differ:
-            keys.append(key[np.lexsort((key, -count[full]))[:differ + 1]])
-        else:
-            keys += [key, mix(items[:differ + 1] ^ np.uint64(parts))]
-    return np.unique(np.concatenate(keys))
+        if len(full) <= differ:
+            key = np.concatenate([key, mix(items[:differ + 1] ^ np.uint64(parts))])
+        keys.append((max(0, len(full) - differ - 1), np.unique(key)))
+    return keys
 
 
 def _scan(n_words: int, num: int, den: int):
     """Per document: set size, hash of the set, and its part keys.
 
-    Of the documents of a batch that share a key only the first keeps it; the
-    others point to that one, so a frequent key leaves a batch once.
+    Of the documents of a batch with equal sets only the first has keys; the others
+    point to it, so copies leave a batch once.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            size, whole, keys = [], [], []
+            ids = batch.column(0).to_pylist()
+            size, whole, near, spare, keys, at = [], [], [], [], [], [0]
+            first: dict[tuple[int, int], int] = {}
             for _, data, offsets in pieces(batch.column(1)):
                 for items in shingle_sets(words(data, offsets), n_words):
+                    doc = ids[len(size)]
                     size.append(len(items))
                     whole.append(int(mix(items + np.uint64(3)).sum(dtype=np.uint64).view(np.int64)))
-                    keys.append(part_keys(items, num, den))
-            owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            key = np.concatenate(keys) if keys else np.empty(0, np.uint64)
-            order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
-            new = np.ones(len(key), bool)
-            new[1:] = key[1:] != key[:-1]
-            hub = owner[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else owner
+                    same = first.setdefault((size[-1], whole[-1]), doc) if len(items) else doc
+                    near.append(None if same == doc else same)
+                    for left_out, key in part_keys(items, num, den) if same == doc else ():
+                        spare.append(left_out)
+                        keys.append(key.view(np.int64))
+                    at.append(len(keys))
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            parts = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
+            levels = pa.StructArray.from_arrays([pa.array(spare, pa.int32()), parts], ["spare", "keys"])
             yield pa.record_batch([
-                batch.column(0), pa.array(size, pa.int64()), pa.array(whole, pa.int64()),
-                _lists(owner[new], key[new].view(np.int64), len(keys)),
-                _lists(*np.unique(np.stack([owner[~new], hub[~new]]), axis=1), len(keys), ids)],
-                names=["doc", "n_shingles", "whole", "parts", "near"])
+                batch.column(0), pa.array(size, pa.int64()), pa.array(whole, pa.int64()), pa.array(near, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(at, pa.int32()), levels)],
+                names=["doc", "n_shingles", "whole", "near", "levels"])
     return run
 
 
-def _lists(owner: np.ndarray, value: np.ndarray, rows: int, names: np.ndarray | None = None) -> pa.Array:
-    order = np.argsort(owner, kind="stable")
-    at = np.searchsorted(owner[order], np.arange(rows + 1)).astype(np.int32)
-    value = value[order] if names is None else names[value[order]]
-    return pa.ListArray.from_arrays(pa.array(at), pa.array(value, pa.int64()))
+def _family_edges(scan: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the documents which share a part after each has left
+    out the most frequent parts it can spare."""
+    parts = (scan.select("doc", F.posexplode("levels").alias("level", "l"))
+             .select("doc", "level", "l.spare", F.explode("l.keys").alias("part")))
+    shared = parts.withColumn("docs", F.count("*").over(Window.partitionBy("part"))).where("docs > 1")
+    place = F.row_number().over(Window.partitionBy("doc", "level").orderBy(F.desc("docs"), "part"))
+    kept = shared.withColumn("place", place).where("place > spare")
+    first = F.min("doc").over(Window.partitionBy("part"))
+    return (kept.select(F.col("doc").alias("a"), first.alias("b")).where("a != b")
+            .union(scan.where("near is not null").select("doc", "near")).distinct())
 
 
 def _sets(n_words: int):
@@ -206,12 +215,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = texts.where("doc is not null")
     scan = materialize(known.mapInArrow(
         _scan(n_words, num, den),
-        "doc long, n_shingles long, whole long, parts array<long>, near array<long>"), "shingles")
-
-    parts = scan.select("doc", F.explode("parts").alias("part"))
-    first = F.min("doc").over(Window.partitionBy("part"))
-    shared = parts.select(F.col("doc").alias("a"), first.alias("b")).where("a != b")
-    families = components(shared.union(scan.select("doc", F.explode("near"))).distinct())
+        "doc long, n_shingles long, whole long, near long, levels array<struct<spare: int, keys: array<long>>>"), "shingles")
+    families = components(_family_edges(scan))
 
     member = scan.select("doc", "n_shingles", "whole").join(families.withColumnRenamed("node", "doc"), "doc")
     first = member.groupBy("whole", "n_shingles").agg(F.min("doc").alias("rep"), F.first("component").alias("family"))

@@ -25,6 +25,7 @@ from loanrisk.llm.language_model import score_texts
 from loanrisk.llm.repeats import cut_repeats, remove_repeats
 from loanrisk.llm.site_quality import fit_quality, rate_quality
 from loanrisk.llm.toxicity import drop_toxic, fit_severity, score_toxicity
+from loanrisk.session import materialize
 
 #: Other columns carry the names that operators use themselves.
 KIND = "doc_id long, text string, family string, n_words string, items string"
@@ -76,6 +77,22 @@ def test_similarity_groups(spark, texts, n, num, den):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(texts, n, num, den)
 
 
+def test_a_common_passage_makes_no_family(spark, monkeypatch):
+    """Texts that share one passage but are not similar are never compared."""
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [(i, " ".join(f"own{i}n{j}" for j in range(200)) + " " + common) for i in range(40)]
+    stored = {}
+
+    def keep(df, name="stored"):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(jaccard_join, "materialize", keep)
+    found = jaccard_groups(_frame(spark, texts), n_words=5, similarity=(8, 10))
+    assert all(r.doc_id == r.component_id for r in found.collect())
+    assert stored["candidates"].count() == 0
+
+
 def test_similarity_of_an_empty_table(spark):
     assert jaccard_groups(_frame(spark, [])).count() == 0
 
