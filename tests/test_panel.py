@@ -7,6 +7,7 @@ import pytest
 from loanrisk.operators import panel as P
 from loanrisk.operators.features import loan_features
 from loanrisk.plans import loans, quality
+from loanrisk.sources import tables
 from loanrisk.sources.tables import PANEL_SCHEMA
 
 
@@ -106,3 +107,15 @@ def test_panel_is_scanned_and_shuffled_once(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("loan_months.parquet") == 1, job
         assert plan.count("hashpartitioning(loan_id") == 1, job
+
+
+def test_panel_is_scanned_in_small_parts(spark, tmp_out, monkeypatch):
+    """The part size bounds the rows that one task folds; the caller's own setting stays."""
+    rows = [_row(str(i), 1 + i % 3, channel="R") for i in range(160)]
+    _panel(spark, rows).repartition(16).write.parquet(f"{tmp_out}/loan_months.parquet")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(tables, "PANEL_PART_BYTES", 2**20)
+    panel = tables.read_panel(spark, tmp_out)
+    assert panel.rdd.getNumPartitions() == 16
+    assert sorted(map(str, panel.collect())) == sorted(map(str, _panel(spark, rows).collect()))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
