@@ -122,8 +122,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         if pd.api.types.is_datetime64_any_dtype(df[c]):
-            df[c] = df[c].dt.strftime("%Y-%m-%d")
-        elif df[c].dtype == object:
+            df[c] = df[c].dt.strftime("%Y-%m-%d").astype(object)
+        if df[c].dtype == object:
             df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
                               else str(v))
     return df
