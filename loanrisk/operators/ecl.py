@@ -86,10 +86,51 @@ def _np_balance(P, r, n, t):
     return np.maximum(b, 0.0)
 
 
+def _discounted_losses(P, r, n, age, pd_, lgd, d, seasoning, cap) -> np.ndarray:
+    """Σ h·S·LGD·B·discount over the months in which a loan still has a balance.
+
+    Loans run in order of their remaining months, so a month costs only the loans that
+    reach it.  The growth and discount factors advance by one product a month, in place.
+    """
+    ecl = np.zeros_like(P)
+    months = np.minimum(n - age - 1.0, len(seasoning))
+    live = np.flatnonzero((months > 0) & (pd_ > 0) & (lgd > 0) & (P > 0))
+    live = live[np.argsort(-months[live], kind="stable")]
+    if not len(live):
+        return ecl
+    P, r, n, age, pd_, lgd, d, months = (x[live] for x in (P, r, n, age, pd_, lgd, d, months))
+    straight = r == 0.0  # such a balance falls by the same amount every month
+    growth = 1.0 + r
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        end = np.where(straight, n, np.power(growth, n))
+        now = np.where(straight, age, np.power(growth, age))
+        share = P / np.where(straight, n, end - 1.0)  # B(t) = share · (end − now(t))
+    step, disc_step = straight.astype(np.float64), 1.0 / (1.0 + d)
+    surv, disc, total = np.ones_like(P), np.ones_like(P), np.zeros_like(P)
+    loss, left = np.empty_like(P), np.empty_like(P)
+    reach = np.searchsorted(-months, -np.arange(1.0, months[0] + 1.0), side="right")
+    some_straight = straight.any()
+    for k, s in zip(reach, seasoning):
+        h, w, alive, at, dt = loss[:k], left[:k], surv[:k], now[:k], disc[:k]
+        np.multiply(pd_[:k], s, out=h)
+        np.minimum(h, cap, out=h)
+        h *= alive
+        alive -= h
+        at *= growth[:k]
+        if some_straight:
+            at += step[:k]
+        dt *= disc_step[:k]
+        np.subtract(end[:k], at, out=w)
+        w *= dt
+        w *= h
+        total[:k] += w
+    ecl[live] = total * share * lgd
+    return ecl
+
+
 def _ecl_batches(batches: Iterator[pa.RecordBatch], curve: np.ndarray, cap: float,
                  discount: str | None) -> Iterator[pa.RecordBatch]:
-    horizon = len(curve)
-    norm = _first_year_sum(curve)
+    seasoning = curve / _first_year_sum(curve)
     for rb in batches:
         def arr(name):
             return rb.column(rb.schema.get_field_index(name)).to_numpy(
@@ -98,19 +139,7 @@ def _ecl_batches(batches: Iterator[pa.RecordBatch], curve: np.ndarray, cap: floa
                                      ("_bal", "_rate", "_term", "_age", "_pd", "_lgd"))
         d = arr(discount) if discount else rate
         r = rate / 1200.0
-        steps = np.minimum(n - age, horizon)
-        surv = np.ones_like(P)
-        disc_step = 1.0 / (1.0 + d / 1200.0)
-        disc = np.ones_like(P)
-        ecl = np.zeros_like(P)
-        max_steps = int(steps.max()) if len(steps) else 0
-        for t in range(1, max_steps + 1):
-            h = np.minimum(pd_ * curve[t - 1] / norm, cap)
-            disc = disc * disc_step
-            bal = _np_balance(P, r, n, age + t)
-            ecl = ecl + np.where(steps >= t, h * surv * lgd * bal * disc, 0.0)
-            surv = surv * (1.0 - h)
-        ecl = np.where((steps <= 0) | (pd_ <= 0) | (lgd <= 0), 0.0, ecl)
+        ecl = _discounted_losses(P, r, n, age, pd_, lgd, d / 1200.0, seasoning, cap)
         current = _np_balance(P, r, n, age)
         with np.errstate(divide="ignore", invalid="ignore"):
             rate_out = np.where(current > 0, ecl / current, 0.0)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,22 @@ def test_weighted_ecl(spark):
         "mean_pd double, mean_lgd double, mean_ecl double, median_ecl double")
     w = E.weighted_ecl(summary).filter(F.col("scenario") == "weighted").first()
     assert w["total_ecl"] == pytest.approx(158083164959.49, abs=0.01)
+
+
+def test_a_month_of_valuation_costs_no_powers(monkeypatch):
+    """Growth and discounts advance month by month; powers are taken once per batch."""
+    calls, power = [], np.power
+    monkeypatch.setattr(np, "power", lambda *a, **k: calls.append(1) or power(*a, **k))
+
+    def run(terms):
+        calls.clear()
+        n = len(terms)
+        batch = pa.record_batch({"_bal": [1000.0] * n, "_rate": [6.0] * n, "_term": terms, "_age": [0.0] * n,
+                                 "_pd": [0.1] * n, "_lgd": [0.4] * n})
+        (out,) = E._ecl_batches(iter([batch]), np.asarray(C.seasoning_curve(360)), 0.05, None)
+        return len(calls), out["ecl_dollars"].to_pylist()
+
+    short, _ = run([12.0])
+    long, mixed = run([24.0, 480.0, 361.0, 360.0, 1.0])
+    assert long == short
+    assert mixed == pytest.approx([run([t])[1][0] for t in (24.0, 480.0, 361.0, 360.0, 1.0)])
