@@ -43,6 +43,16 @@ def test_encode_outer_bins_null_and_unseen(spark):
     assert table.woe_of("x", 25.0) == 2.0 and table.woe_of("x", None) == 0.0
 
 
+def test_encode_compares_once_per_bound(spark):
+    """Bins that touch need one comparison each; a value between bins that do not has no evidence."""
+    touching = S.BinTable(tuple(("x", i + 1, float(i), i + 1.0, None, i / 10) for i in range(10)))
+    text = str(touching.encode("x", F.col("x"))).removeprefix("Column<'").removesuffix("'>")
+    assert text.count("<=") + text.count(">") == 9
+    gap = S.BinTable((("x", 1, 0.0, 1.0, None, -1.0), ("x", 3, 2.0, 3.0, None, 0.5), ("x", 4, 3.0, 4.0, None, 0.7)))
+    df = spark.createDataFrame([(v,) for v in (1.0, 1.5, 2.0, 2.5, 3.0, 9.0, None)], "x double")
+    assert [r[0] for r in df.select(gap.encode("x", F.col("x"))).collect()] == [-1.0, 0.0, 0.0, 0.5, 0.5, 0.7, 0.0]
+
+
 def _newton(X, y, lam):
     Xb = np.column_stack([np.ones(len(X)), X])
     w = np.zeros(Xb.shape[1])
