@@ -231,8 +231,16 @@ def pd_term_structure(loans: DataFrame, horizon: int = C.ECL.horizon,
                       hazard_cap: float = C.ECL.hazard_cap, seasoning: Mapping[int, float] | None = None,
                       **inputs) -> DataFrame:
     """Per loan and remaining month: hazard, survival and marginal PD.  ``seasoning``
-    replaces months of the fixed seasoning curve."""
+    replaces months of the fixed seasoning curve.
+
+    Loans come in order of their PD: those with the same PD share their curves, which
+    columnar files then store once, not once for each loan.
+    """
     x = sanitize_ecl_inputs(loans, **inputs).select("loan_id", "_pd", "_term", "_age")
+    # a fixed number of parts, since each grows by up to ``horizon`` rows a loan
+    parts = int(loans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ("_pd", "_term", "loan_id")
+    x = x.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     schema = "loan_id string, month int, hazard double, survival double, marginal_pd double"
     ship_package(loans.sparkSession)
     curve = _curve(horizon, seasoning)

@@ -110,3 +110,11 @@ def test_a_month_of_valuation_costs_no_powers(monkeypatch):
     long, mixed = run([24.0, 480.0, 361.0, 360.0, 1.0])
     assert long == short
     assert mixed == pytest.approx([run([t])[1][0] for t in (24.0, 480.0, 361.0, 360.0, 1.0)])
+
+
+def test_loans_with_equal_pds_share_their_curves_in_order(spark):
+    pds = [0.03, 0.01, 0.02, 0.01, 0.03, 0.02] * 20
+    loans = _loans(spark, [(f"l{i}", 1000.0, 6.0, 24.0, p, 0.4) for i, p in enumerate(pds)])
+    rows = E.pd_term_structure(loans.repartition(4)).where("month = 1").collect()
+    assert len(rows) == len(pds)
+    assert [r.hazard for r in rows] == sorted(r.hazard for r in rows)
