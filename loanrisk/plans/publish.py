@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.stress import stress_loss_path, stress_multipliers, stress_summary
+from ..operators.tail import macro_sensitivity, portfolio_base, scenario_losses, tail_risk
 from ..session import fresh_path, materialize
 from ..sources.csv_files import read_csv, write_csv
-from . import reserves, stress, tail
+from ..sources.tables import read_table
+from . import inputs, reserves, stress, tail
 
 
 def publish_result_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -18,14 +21,20 @@ def publish_result_files(spark: SparkSession, data_dir: str, folder: str | None
     its header and the sum of its main figure.
     """
     folder = folder or fresh_path(spark, "published")
-    path = materialize(stress.stress_loss_path(spark, data_dir), "loss_path")
-    files = {"ecl_summary.csv": (reserves.scenario_weighted_ecl(spark, data_dir), "total_ecl"),
-             "stress_test_summary.csv": (stress.stress_summary(spark, data_dir).orderBy("scenario"), "total_loss"),
-             "mc_risk_metrics.csv": (tail.tail_risk(spark, data_dir), "mean"),
-             "mc_sensitivity.csv": (tail.macro_sensitivity(spark, data_dir).orderBy("variable", "value"), "loss")}
+    # every summary reads these loans
+    loans = materialize(inputs.rule_scored_loans(spark, data_dir).select(
+        "original_upb", "original_interest_rate", "original_loan_term", "pd_12m", "lgd_predicted"), "scored_loans")
+    path = materialize(stress_loss_path(loans, stress_multipliers(stress.paths(spark, data_dir))), "loss_path")
+    base = materialize(portfolio_base(loans), "portfolio_base")
+    draws = read_table(spark, data_dir, "macro_draws")
+    files = {"ecl_summary.csv": (reserves.scenario_summary(loans), "total_ecl"),
+             "stress_test_summary.csv": (stress_summary(path, loans).orderBy("scenario"), "total_loss"),
+             "mc_risk_metrics.csv": (tail_risk(scenario_losses(draws, base)), "mean"),
+             "mc_sensitivity.csv": (macro_sensitivity(spark, tail.macro_moments(spark, data_dir), base)
+                                    .orderBy("variable", "value"), "loss")}
     for scenario in sorted(r[0] for r in path.select("scenario").distinct().collect()):
         files[f"stress_{scenario.replace('/', '_')}_quarterly.csv"] = (
-            path.where(F.col("scenario") == scenario).orderBy("quarter"), "quarterly_loss")
+            path.where(F.col("scenario") == scenario).select(*stress.PATH_COLUMNS).orderBy("quarter"), "quarterly_loss")
     held = []
     for name, (result, figure) in files.items():
         write_csv(result, f"{folder}/{name}")

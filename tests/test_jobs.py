@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.operators.ecl import weighted_ecl
 from loanrisk.operators.models import LinearLgd, Scorecard
 from loanrisk.operators.scorecard import BinTable
-from loanrisk.plans import loans, models, reserves, stress, tail
+from loanrisk.plans import inputs, loans, models, publish, reserves, stress, tail
 from loanrisk.sources.csv_files import read_csv
 
 
@@ -85,6 +85,22 @@ def test_runs_leave_readable_summaries(spark, small_dir, model_paths, tmp_out):
         assert sorted(read_csv(spark, tmp_out + path + ".csv", table.schema).collect()) == sorted(table.collect()) and table.count() == rows
 
 
+def test_published_files_hold_the_single_results_from_one_read_of_the_panel(spark, small_dir, monkeypatch):
+    reads, read = [], inputs.panel
+    monkeypatch.setattr(inputs, "panel", lambda *args: reads.append(args) or read(*args))
+    files = {r.file_name: (r.data_rows, r.total) for r in publish.publish_result_files(spark, small_dir).collect()}
+    assert len(reads) == 1
+    path = stress.stress_loss_path(spark, small_dir)
+    alone = {"ecl_summary.csv": (reserves.scenario_weighted_ecl(spark, small_dir), "total_ecl"),
+             "stress_test_summary.csv": (stress.stress_summary(spark, small_dir), "total_loss"),
+             "mc_risk_metrics.csv": (tail.tail_risk(spark, small_dir), "mean"),
+             "mc_sensitivity.csv": (tail.macro_sensitivity(spark, small_dir), "loss"),
+             "stress_baseline_quarterly.csv": (path.where("scenario = 'baseline'"), "quarterly_loss")}
+    for name, (result, figure) in alone.items():
+        assert files[name] == pytest.approx(tuple(result.agg(F.count("*"), F.sum(figure)).first())), name
+    assert len(files) == 4 + path.select("scenario").distinct().count()
+
+
 def test_weights_that_do_not_sum_to_one_warn(spark):
     summary = spark.createDataFrame([("baseline", 1, 10.0, 2.0, 0.2, 0.1, 0.1, 2.0, 2.0)],
                                     "scenario string, loans long, total_balance double, total_ecl double, ecl_rate double, mean_pd double, "
