@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 #: Bits in a map, and the blocks that it is put together from.
 MAP_BITS = 1 << 27
 BLOCKS = 64
-#: Words of 64 bits in a map of ids.
+#: Words of 64 bits in a map of ids, at most.
 ID_WORDS = 1 << 20
+#: Bits for each id that a smaller map keeps, at least.
+BITS_AN_ID = 32
 #: Counts by bit, in one row for each block.
 BY_BLOCK = "block int, bit array<int>, n array<int>"
 
@@ -64,6 +66,15 @@ def is_in(found: np.ndarray, code: np.ndarray) -> np.ndarray:
     return found[bit >> 3] << (bit & 7) & 0x80 != 0
 
 
+def fold_words(words: np.ndarray) -> np.ndarray:
+    """The map of few ids in as few words as they need: word i then stands for all words whose
+    number has the remainder i.  Spark's driver holds several copies of a map."""
+    n = int(np.bitwise_count(words.view(np.uint64)).sum())
+    while len(words) > 1 and 64 * (len(words) // 2) >= BITS_AN_ID * n:
+        words = words[:len(words) // 2] | words[len(words) // 2:]
+    return words
+
+
 def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose id may be in the only column of ``ids``, and rows whose id is not.
 
@@ -77,7 +88,8 @@ def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFram
     known = known.groupBy(F.expr(word.format("id")).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit.format('id')}))").alias("bits")).toArrow()
     words = np.zeros(ID_WORDS, np.int64)
     words[known["word"].to_numpy()] = known["bits"].to_numpy()
+    words = fold_words(words)
     shared = F.broadcast(spark.createDataFrame(pa.table({"words": pa.array([words])})))
     place = f"CAST({id_col} AS BIGINT)"
-    found = F.expr(f"{id_col} IS NOT NULL AND getbit(words[{word.format(place)}], {bit.format(place)}) = 1")
+    found = F.expr(f"{id_col} IS NOT NULL AND getbit(words[{word.format(place)} % {len(words)}], {bit.format(place)}) = 1")
     return rows.join(shared, found, "left_semi"), rows.join(shared, found, "left_anti")

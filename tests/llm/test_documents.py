@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanrisk.llm import jaccard_join, suffix_sort
+from loanrisk.llm.bitmap import ID_WORDS, fold_words, split_by_ids
 from loanrisk.llm.bpe import Codec, character_blocks, default_vocabulary, encode_texts, round_trip_digests
 from loanrisk.llm.decontaminate import drop_contaminated, find_benchmark_text
 from loanrisk.llm.jaccard_join import InvertedIndex, jaccard_groups
@@ -313,3 +314,15 @@ def test_quality_on_texts_held_out(spark, labelled):
 
 def test_environment_names_the_vocabulary():
     assert os.path.exists(default_vocabulary())
+
+
+def test_few_ids_need_a_small_map(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    known = rows.where("doc % 20 = 0")
+    found, others = (sorted(r.doc for r in part.where("doc IS NOT NULL").collect()) for part in split_by_ids(rows, "doc", known))
+    assert sorted(found + others) == list(range(20_000))
+    assert set(range(0, 20_000, 20)) <= set(found) and len(found) < 2_500
+    words = np.zeros(ID_WORDS, np.int64)
+    words[::1024] = 1
+    assert len(fold_words(words)) <= 1024
+    assert len(fold_words(np.full(ID_WORDS, -1))) == ID_WORDS
