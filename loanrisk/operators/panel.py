Count rows, loans and defaults of a load in one pass (raw_files_to_loans_run)

Symptom: After storing the panel and the loan table, the load scanned the whole panel again for its row counts and once more for each use of its default labels.
Evidence: Over 1.35 million lines the job read 10,803,528 rows, with 22 exchanges in its last plan; only two scans of the panel are needed, one for the loan table and one for the counts by vintage.
Fix: The default labels by vintage and loan also count their panel rows, the counts of each vintage are stored once as a small table, and the total of loans comes from the stored loan table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1618 -> 1146 s, shuffle 3.39 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.00 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 7306 -> 4832 s, shuffle 21.70 -> 19.31 GB, spill 5.97 -> 5.91 GB, read 38.11 -> 36.61 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 1577 -> 1242 MB; with hot keys, at 1 GB of input CPU 1509 -> 1211 s, shuffle 3.39 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.00 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -59,12 +59,14 @@ def origination_snapshot(panel: DataFrame) -> DataFrame:
 
 
 def default_labels(panel: DataFrame, threshold: int = C.DEFAULT_DELINQUENCY_THRESHOLD,
-                   codes=C.DEFAULT_EXIT_CODES, by: Sequence[str] = ("loan_id",)) -> DataFrame:
-    """Worst delinquency (0 when always unknown) and the ever-defaulted flag."""
+                   codes=C.DEFAULT_EXIT_CODES, by: Sequence[str] = ("loan_id",),
+                   also: Sequence[Column] = ()) -> DataFrame:
+    """Worst delinquency (0 when always unknown) and the ever-defaulted flag; ``also``
+    names further aggregates to take in the same pass."""
     return panel.groupBy(*by).agg(
         F.expr("CAST(COALESCE(MAX(current_loan_delinquency_status), 0) AS INT) "
                "AS max_delinquency_status"),
-        F.expr(f"CAST(MAX({_flag_sql(default_sql(threshold, codes))}) AS INT) AS default_flag"))
+        F.expr(f"CAST(MAX({_flag_sql(default_sql(threshold, codes))}) AS INT) AS default_flag"), *also)
 
 
 def _loan_aggregates() -> list[Column]:

@@ -68,9 +68,10 @@ def load_raw_files(spark: SparkSession, paths: Sequence[str], data_dir: str, out
 
     Writes under ``output``: what each file holds (``files``: lines, over-long ones that are
     dropped, violations of the layout), the violations over all files (``layout``), the typed
-    panel by vintage (``panel``) and the loan table (``loans``) with macro values from
-    ``data_dir``.  Returns, for each vintage and for all (``TOTAL``), files, lines, over-long
-    lines, panel rows, loans and defaults; a loan in two vintages counts once in the total.
+    panel by vintage (``panel``), the loan table (``loans``) with macro values from
+    ``data_dir`` and the counts of each vintage (``vintages``).  Returns, for each vintage and
+    for all (``TOTAL``), files, lines, over-long lines, panel rows, loans and defaults; a loan
+    in two vintages counts once in the total.
     """
     root = output or fresh_path(spark, "raw_files")
     lines = perf.read_performance_text(spark, paths)
@@ -83,13 +84,15 @@ def load_raw_files(spark: SparkSession, paths: Sequence[str], data_dir: str, out
 
     read = files.groupBy("vintage_quarter").agg(
         F.count("*").alias("files"), F.sum("lines").alias("lines"), F.sum("dropped_over_long").alias("overlong_lines"))
-    stored = panel.groupBy("vintage_quarter").agg(F.count("*").alias("panel_rows"))
-    labelled = default_labels(panel.where("loan_id IS NOT NULL"), by=("vintage_quarter", "loan_id"))
-    outcome = [F.count("*").alias("loans"), F.sum("default_flag").alias("defaults")]
-    by_vintage = read.join(stored, "vintage_quarter", "left").join(
-        labelled.groupBy("vintage_quarter").agg(*outcome), "vintage_quarter", "left").na.fill(0)
+    # One pass over the panel counts its rows, loans and defaults; rows without a loan id are no loan.
+    labelled = default_labels(panel, by=("vintage_quarter", "loan_id"), also=[F.count("*").alias("panel_rows")])
+    outcome = [F.count("loan_id").alias("loans"),
+               F.expr("count_if(loan_id IS NOT NULL AND default_flag = 1)").alias("defaults")]
+    stored = labelled.groupBy("vintage_quarter").agg(F.sum("panel_rows").alias("panel_rows"), *outcome)
+    read.join(stored, "vintage_quarter", "left").na.fill(0).write.parquet(f"{root}/vintages")
+    by_vintage = spark.read.parquet(f"{root}/vintages")
     sums = by_vintage.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("files", "lines", "overlong_lines", "panel_rows")))
-    once = labelled.groupBy("loan_id").agg(F.max("default_flag").alias("default_flag")).agg(*outcome).na.fill(0)
+    once = spark.read.parquet(f"{root}/loans").agg(*outcome).na.fill(0)
     total = attach_one_row(sums, once).select(F.lit("TOTAL").alias("vintage_quarter"), "*")
     return by_vintage.unionByName(total)
 

@@ -71,3 +71,15 @@ def test_counts_follow_from_text_to_loans(spark, tmp_out):
     assert layout["loan_id_digits"] == (9, 1) and layout["channel_code"] == (9, 0)
     dropped = {r.source_file.rsplit("/", 2)[-1]: r.dropped_over_long for r in spark.read.parquet(tmp_out + "/out/files").where("vintage_quarter = '2006Q1'").collect()}
     assert dropped == {"a.txt": 0, "b.txt": 1}
+
+
+def test_counts_of_a_load_come_from_its_stored_tables(spark, tmp_out):
+    """A default without a loan id is a panel row, but no loan; counting reads the panel once, within the load."""
+    _write(f"{tmp_out}/performance/2006Q1/a.txt", "\n".join([_line("", "022006", "05"), _line("11111111", "022006")]) + "\n")
+    os.makedirs(f"{tmp_out}/empty")
+    macro = [("unemployment_rate", None, None)]
+    spark.createDataFrame(macro, TABLE_SCHEMAS["macro_observations"]).where("series_id IS NULL").write.parquet(tmp_out + "/macro_observations.parquet")
+    found = load_raw_files(spark, [f"{tmp_out}/performance"], tmp_out, tmp_out + "/out")
+    assert {tuple(r) for r in found.collect()} == {("2006Q1", 1, 2, 0, 2, 1, 0), ("TOTAL", 1, 2, 0, 2, 1, 0)}
+    assert {f.split("/out/")[1].split("/")[0] for f in found.inputFiles()} == {"vintages", "loans"}
+    assert [tuple(r) for r in load_raw_files(spark, [f"{tmp_out}/empty"], tmp_out).collect()] == [("TOTAL", 0, 0, 0, 0, 0, 0)]
