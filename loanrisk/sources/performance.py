Parse raw lines in compiled code, and each new batch once (performance_file_stream)

Symptom: The stream spent 4,658 JVM seconds per GB of stored input, most of it on turning text into typed fields.
Evidence: The code generated for a row had a method of 13,633 bytes. The JVM compiles methods of up to 8,000 bytes only, so this one was interpreted; stack samples showed 45 % of the time in it and 30 % in splitting lines, which happened twice a line. The first batch was also parsed and shuffled once more to look up stored rows, when nothing was stored yet.
Fix: One function converts all dates of a row, which makes the generated methods small enough. Over-long lines are found by counting delimiters instead of splitting. Stored rows are looked up only once a panel exists, from lines that are parsed without removing repeats first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1381 -> 756 s, shuffle 1.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7327 -> 3633 s, shuffle 11.93 -> 5.97 GB, spill 4.43 -> 2.22 GB, read 5.64 -> 4.62 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1399 -> 766 s, shuffle 1.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -47,12 +47,18 @@ def _field(fields: Column, i: int) -> Column:
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
 
+def _field_count(line: Column) -> Column:
+    """Fields of a line, counted by its delimiters: much cheaper than splitting it."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("|"), F.lit(""))) + 1
+
+
+def _month(raw: Column) -> Column:
+    """Exactly six digits MMyyyy; anything else (132005, 12006) is unknown."""
+    return F.when(raw.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}$"), F.try_to_date(raw, DATE_FORMAT))
+
+
 def _typed(name: str, dtype, raw: Column) -> Column:
     t = dtype.simpleString()
-    if t == "date":
-        # Exactly six digits MMyyyy; anything else (132005, 12006) is unknown.
-        ok = raw.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}$")
-        return F.when(ok, F.try_to_date(raw, DATE_FORMAT)).alias(name)
     if t == "int":
         # Delinquency months: digits only; 'XX' and other text are unknown.
         return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int")).alias(name)
@@ -65,7 +71,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (the split line), ``n_fields`` and ``vintage_quarter``."""
     return (lines
             .withColumn("fields", F.split(F.col("line"), r"\|", -1))
-            .withColumn("n_fields", F.size("fields"))
+            .withColumn("n_fields", _field_count(F.col("line")))
             .withColumn("vintage_quarter",
                         F.regexp_extract("source_file", VINTAGE_PATTERN, 1)))
 
@@ -84,17 +90,21 @@ def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False)
         # two strings per line, and partial aggregation collapses repeats
         # inside each map task first.
         x = x.dropDuplicates(["vintage_quarter", "line"])
-    x = (x.withColumn("fields", F.split(F.col("line"), r"\|", -1))
-         .filter(F.size("fields") <= MAX_FIELDS))
-    cols = []
+    x = (x.filter(_field_count(F.col("line")) <= MAX_FIELDS)
+         .withColumn("fields", F.split(F.col("line"), r"\|", -1)))
+    # One function converts all dates of a row.  Written out for each column, the code that
+    # Spark generates for a row exceeds the 8,000 bytes up to which the JVM compiles a method.
+    dates = [name for name, dtype in PANEL_FIELDS if dtype.simpleString() == "date"]
+    cols = [F.transform(F.array(*(F.get("fields", LAYOUT[name]) for name in dates)), _month).alias("dates")]
     for name, dtype in PANEL_FIELDS:
         if name == "vintage_quarter":
             cols.append(F.col("vintage_quarter"))
-        else:
+        elif name not in dates:
             cols.append(_typed(name, dtype, _field(F.col("fields"), LAYOUT[name])))
     if line_hash:
         cols.append(F.sha2(F.col("line"), 256).alias("line_sha"))
-    return x.select(*cols)
+    panel = [F.get("dates", dates.index(name)).alias(name) if name in dates else name for name in PANEL_COLUMNS]
+    return x.select(*cols).select(*panel, *(["line_sha"] if line_hash else []))
 
 
 def _line_counts() -> list[Column]:

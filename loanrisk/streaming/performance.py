@@ -21,8 +21,9 @@ from ..sources.tables import PANEL_SCHEMA, stream_table
 def ingest_batch(spark: SparkSession, batch: DataFrame, panel: str, rejects: str) -> None:
     rows = perf.parse_lines(batch, line_hash=True)
     # equal lines have equal vintages and reporting periods: only those are looked up
-    touched = rows.select("vintage_quarter", "monthly_reporting_period").distinct().collect()
-    if touched and path_exists(spark, panel):
+    touched = path_exists(spark, panel) and (
+        perf.parse_lines(batch, dedupe=False).select("vintage_quarter", "monthly_reporting_period").distinct().collect())
+    if touched:
         periods = {r[1] for r in touched}
         period = F.col("monthly_reporting_period")
         known = period.isin([p for p in periods if p is not None])

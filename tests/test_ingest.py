@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,30 @@ def test_parse_edge_cases(spark):
     assert counts["dropped_over_long"] == 1
 
 
+def test_parser_is_small_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, however often they run."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = perf.parse_lines(_lines(spark, [("performance/2006Q1/a.txt", _line())]).repartition(2), line_hash=True)
+        generated = spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", generated)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_odd_lines_and_dates(spark):
+    """Made-up lines: empty, unknown, blank, or with one field more or less than the layout."""
+    src = "performance/2006Q1/a.txt"
+    lines = ["", None, _line(f13="012006\n", f14="0120O6"), _line(f13=" 012006", f14="122005"), _line() + "|", "é|" * 109, "é|" * 110]
+    panel = perf.parse_lines(_lines(spark, [(src, x) for x in lines]))
+    found = panel.select("loan_id", "origination_date", "first_payment_date").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, None, None), ("123456789012", None, None), ("123456789012", None, dt.date(2005, 12, 1)), ("é", None, None)], key=str)
+    counts = perf.over_long_counts(_lines(spark, [(src, x) for x in lines])).first()
+    assert (counts["lines"], counts["dropped_over_long"], counts["padded_short"]) == (7, 2, 1)
+
+
 def test_layout_violations(spark):
     rows = [("performance/2006Q1/a.txt", _line()), ("performance/2006Q1/a.txt", _line(f3="r")),
             ("performance/2006Q1/a.txt", _line(f1="ABC12", f23="", f12="36O")),
