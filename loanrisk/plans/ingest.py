Gather lines by vintage before parsing them (ingest_performance)

Symptom: The ingest wrote 151 MB of shuffle for 0.02 GB of stored input, and 85 MB of it were typed rows on their way to the files of their vintage.
Evidence: The typed rows of 1.35 million lines took 85 MB in the shuffle, against 66 MB for the same lines as text. They reached the files in random order, so the months of a loan lay apart.
Fix: Lines are brought together by vintage and sorted while they are still text, and parsed by the task that writes them. Repeats are still folded before the first shuffle. raw_files_to_loans_run and resume_ingest_vintages write the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 708 s, shuffle 2.31 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.48 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4627 -> 3495 s, shuffle 13.84 -> 12.02 GB, spill 2.22 -> 2.22 GB, read 4.31 -> 3.53 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1016 -> 820 s, shuffle 2.31 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.48 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -51,7 +51,7 @@ def ingest_performance(spark: SparkSession, data_dir: str, target: str | None =
     source file written to ``<target>_rejects``.  Returns the stored panel."""
     lines = raw_lines(spark, data_dir) if lines is None else lines
     target = target or fresh_path(spark, "panel")
-    panel = perf.parse_lines(lines)
+    panel = perf.parse_lines(lines, gather=True)
     perf.write_by_vintage(panel, target)
     perf.over_long_counts(lines).coalesce(1).write.parquet(f"{target}_rejects")
     return perf.read_vintages(spark, target)
@@ -78,7 +78,7 @@ def load_raw_files(spark: SparkSession, paths: Sequence[str], data_dir: str, out
     perf.file_report(lines).coalesce(1).write.parquet(f"{root}/files")
     files = spark.read.parquet(f"{root}/files")
     perf.violations_in_all(files).coalesce(1).write.parquet(f"{root}/layout")
-    perf.write_by_vintage(perf.parse_lines(lines), f"{root}/panel")
+    perf.write_by_vintage(perf.parse_lines(lines, gather=True), f"{root}/panel")
     panel = perf.read_vintages(spark, f"{root}/panel")
     build_loan_table(panel, inputs.macro(spark, data_dir)).write.parquet(f"{root}/loans")
 

@@ -76,12 +76,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
                         F.regexp_extract("source_file", VINTAGE_PATTERN, 1)))
 
 
-def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False, gather: bool = False) -> DataFrame:
     """Typed panel rows from raw lines (``source_file``, ``line``).
 
     One row per distinct line within its vintage; short lines are padded
     with NULL; lines with more than 110 fields are dropped (see
-    :func:`over_long_counts`).  Strings are kept as written.
+    :func:`over_long_counts`).  Strings are kept as written.  ``gather`` brings the
+    rows of a vintage together, those of a loan side by side, to be written by vintage.
     """
     x = lines.select(
         "line", F.regexp_extract("source_file", VINTAGE_PATTERN, 1).alias("vintage_quarter"))
@@ -90,6 +91,10 @@ def parse_lines(lines: DataFrame, dedupe: bool = True, line_hash: bool = False)
         # two strings per line, and partial aggregation collapses repeats
         # inside each map task first.
         x = x.dropDuplicates(["vintage_quarter", "line"])
+    if gather:
+        # Move and sort lines while they are text, which takes less room than typed rows.  Rebalancing
+        # splits large vintages over several tasks; side by side, the months of a loan take little space.
+        x = x.hint("rebalance", "vintage_quarter").sortWithinPartitions("vintage_quarter", "line")
     x = (x.filter(_field_count(F.col("line")) <= MAX_FIELDS)
          .withColumn("fields", F.split(F.col("line"), r"\|", -1)))
     # One function converts all dates of a row.  Written out for each column, the code that
@@ -217,9 +222,9 @@ def completed_vintages(spark: SparkSession, target: str) -> set[str]:
 
 
 def write_by_vintage(panel: DataFrame, path: str) -> None:
-    """Write the panel in one folder per vintage.  Rebalancing first splits large
-    vintages over several files and keeps small ones in one."""
-    panel.hint("rebalance", "vintage_quarter").write.partitionBy("vintage_quarter").parquet(path)
+    """Write the panel in one folder per vintage.  Its rows should be gathered by vintage,
+    or every task writes a file for each."""
+    panel.write.partitionBy("vintage_quarter").parquet(path)
 
 
 def ingest_vintages(spark: SparkSession, lines: DataFrame, target: str,
@@ -244,7 +249,7 @@ def ingest_vintages(spark: SparkSession, lines: DataFrame, target: str,
     run = uuid.uuid4().hex[:12]
     if pending:
         staging = f"{target.rstrip('/')}/_staging/{run}"
-        panel = parse_lines(lines.filter(vintage.isin(pending)))
+        panel = parse_lines(lines.filter(vintage.isin(pending)), gather=True)
         write_by_vintage(panel, staging)
         stored = spark.read.schema(panel.schema).parquet(staging).groupBy("vintage_quarter").count()
         written = {r[0]: r[1] for r in stored.collect()}

@@ -1,9 +1,11 @@
 """Raw line parsing, layout checks and the restartable vintage ingest."""
 
 import datetime as dt
+import glob
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,17 @@ def test_vintage_of_over_long_lines_only_is_reported(spark, tmp_out):
     assert second == {("2005Q1", "skipped", 0), ("2007Q4", "skipped", 0)}
 
 
+def test_stored_vintages_keep_the_rows_of_a_loan_together(spark, tmp_out):
+    rows = [(f"performance/{q}/{q}.txt", _line(f1=f"{10**11 + loan}", f2=f"{month:02d}2006"))
+            for q in ("2005Q1", "2006Q1") for month in range(1, 13) for loan in range(9)]
+    ingest.ingest_performance(spark, "", tmp_out + "/panel", _lines(spark, rows + rows[:50]).repartition(4))
+    for q in ("2005Q1", "2006Q1"):
+        files = glob.glob(f"{tmp_out}/panel/vintage_quarter={q}/*.parquet")
+        assert len(files) == 1
+        loans = pq.ParquetFile(files[0]).read(["loan_id"])["loan_id"].to_pylist()
+        assert len(loans) == 9 * 12 and loans == sorted(loans)
+
+
 def test_ingest_of_text_files(spark, tmp_out):
     for vintage, lines in {"2005Q1": [_line(), _line()], "2006Q1": [_line(f2="022006"), _line(f2="032006")]}.items():
         os.makedirs(f"{tmp_out}/performance/{vintage}")
